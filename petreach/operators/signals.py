@@ -110,7 +110,8 @@ def email_winners(signals: DataFrame, id_map: DataFrame, rules: Rules = DEFAULT_
     """Per normalised email: the winning (negated score, category) of each kind over all its ids."""
     per_id = signal_winners(signals, rules)
     mapped = per_id.join(id_map.filter(F.col("email").isNotNull()), "customer_id", "inner")
-    return mapped.groupBy("email").agg(*[F.min(k).alias(k) for k in KINDS])
+    pooled = mapped.groupBy("email").agg(*[F.min(k).alias(k) for k in KINDS])
+    return pooled.filter(F.col(KINDS[0]).isNotNull() | F.col(KINDS[1]).isNotNull())
 
 
 def best_signal_per_email(signals: DataFrame, id_map: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
