@@ -14,7 +14,7 @@ from petreach.functions.text import normalize_email
 from petreach.operators.activity import unique_messages
 
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most count / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
