@@ -1 +1,200 @@
-"""Streaming jobs taking a session and the folder holding the source tables."""
+"""Structured Streaming jobs over the message log and the order lines.
+
+Each job reads its table as a file stream with the declared schema, keeps its
+progress and operator state in a checkpoint, removes copies of a message (or
+order line) with event-time-bounded deduplication, and either upserts
+per-key state into a versioned table (``upsert``) or appends to a partitioned
+file sink.  A restart resumes from the checkpoint; replayed micro-batches
+are recognised by batch id, so nothing is lost or counted twice.
+
+Spark's watermark needs a zoned timestamp, so the zone-less event times are
+cast to the session zone only for the watermark and the hourly windows.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from petreach.config import DEFAULT_RULES, Rules
+from petreach.functions.ids import id_text_of
+from petreach.schemas import INPUT_SCHEMAS
+from petreach.session import work_path
+from petreach.streaming.upsert import read_latest, upsert
+
+# Rows arrive up to five days after their event time; seven days of lateness are accepted.
+LATENESS = "7 days"
+
+
+def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a file stream with its declared schema.
+
+    ``path`` is the table's folder, where new files land; a single-file table
+    is streamed from its parent folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
+
+
+def _dedup(stream: DataFrame, key: str, time_col: str) -> DataFrame:
+    return (
+        stream.withColumn("_event_ts", F.col(time_col).cast("timestamp"))
+        .withWatermark("_event_ts", LATENESS)
+        .dropDuplicatesWithinWatermark([key])
+    )
+
+
+def _run(query_df: DataFrame, checkpoint: str, target: str, keys: list[str], mode: str = "update") -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, batch_id, target, keys)
+
+    q = (
+        query_df.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def last_contact_state(stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per customer: latest counted send and distinct counted messages, from a message stream."""
+    t = F.col("template_name")
+    rows = _dedup(stream, "message_id", "sent_at").filter(
+        F.col("customer_id").isNotNull() & (t.isNull() | ~t.isin(*rules.exempt_templates))
+    )
+    return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(
+        F.max("sent_at").alias("last_sent_at"), F.count("*").alias("messages")
+    )
+
+
+def failed_template_state(stream: DataFrame) -> DataFrame:
+    """Per failing template: first and last failure and distinct failed messages."""
+    t = F.col("template_name")
+    rows = _dedup(stream, "message_id", "sent_at").filter(
+        F.col("failed_at").isNotNull() & t.isNotNull() & (F.trim(t) != "")
+    )
+    return rows.groupBy("template_name").agg(
+        F.min("failed_at").alias("first_failed_at"), F.max("failed_at").alias("last_failed_at"),
+        F.count("*").alias("failures"),
+    )
+
+
+def last_purchase_state(stream: DataFrame) -> DataFrame:
+    """Per buyer: latest valid purchase and distinct valid lines, from an order-line stream."""
+    rows = _dedup(stream, "line_id", "created_at").filter(
+        (F.col("line_item_status") == "Valid") & F.col("customer_id").isNotNull()
+    )
+    return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(
+        F.max("created_at").alias("last_purchase_at"), F.count("*").alias("valid_lines")
+    )
+
+
+def hourly_volume_state(stream: DataFrame) -> DataFrame:
+    """Per event-time hour: messages, distinct recipients and failures."""
+    rows = _dedup(stream, "message_id", "sent_at")
+    return rows.groupBy(F.window("_event_ts", "1 hour").alias("w")).agg(
+        F.count("*").alias("messages"),
+        F.size(F.collect_set("customer_id")).cast("long").alias("customers"),
+        F.count_if(F.col("failed_at").isNotNull()).alias("failed"),
+    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "messages", "customers", "failed")
+
+
+def run_state_job(spark: SparkSession, source: str, name: str, build, keys: list[str], out_dir: str,
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Run a stateful stream to the end of its input, upserting into ``out_dir/table``; return the table."""
+    stream = read_stream(spark, source, name, files_per_trigger)
+    state = build(stream)
+    target = os.path.join(out_dir, "table")
+    _run(state, os.path.join(out_dir, "checkpoint"), target, keys)
+    return read_latest(spark, target, state.schema)
+
+
+def land_messages(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Append each message once to a table partitioned by send date; return the landed table."""
+    stream = read_stream(spark, source, "message_log", files_per_trigger)
+    clean = _dedup(stream, "message_id", "sent_at").drop("_event_ts").withColumn("sent_date", F.to_date("sent_at"))
+    table = os.path.join(out_dir, "table")
+    q = (
+        clean.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+        .partitionBy("sent_date")
+        .trigger(availableNow=True)
+        .start(table)
+    )
+    q.awaitTermination()
+    return spark.read.schema(INPUT_SCHEMAS["message_log"]).parquet(table).select(*INPUT_SCHEMAS["message_log"].names)
+
+
+def _source(folder: str, name: str) -> str:
+    return os.path.join(folder, f"{name}.parquet")
+
+
+def last_contact_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live per-customer last contact from the message log read as a stream."""
+    out = work_path(spark, "streams", "last_contact", os.urandom(6).hex())
+    return run_state_job(spark, _source(folder, "message_log"), "message_log", last_contact_state,
+                         ["customer_id"], out)
+
+
+def failed_templates_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live list of failing templates with first and last failure and count."""
+    out = work_path(spark, "streams", "failed_templates", os.urandom(6).hex())
+    return run_state_job(spark, _source(folder, "message_log"), "message_log", failed_template_state,
+                         ["template_name"], out)
+
+
+def last_purchase_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Live latest valid purchase per customer from the order-line stream."""
+    out = work_path(spark, "streams", "last_purchase", os.urandom(6).hex())
+    return run_state_job(spark, _source(folder, "order_lines"), "order_lines", last_purchase_state,
+                         ["customer_id"], out)
+
+
+def hourly_send_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly message volume by event time, tolerating rows up to seven days late."""
+    out = work_path(spark, "streams", "hourly_volume", os.urandom(6).hex())
+    return run_state_job(spark, _source(folder, "message_log"), "message_log", hourly_volume_state,
+                         ["window_start"], out)
+
+
+def message_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log landed as a stream, each message once, partitioned by send date."""
+    out = work_path(spark, "streams", "message_log_clean", os.urandom(6).hex())
+    return land_messages(spark, _source(folder, "message_log"), out)
+
+
+# --- Reference SQL for the final state of each stream (DuckDB, views named after the tables) -----
+
+_EXEMPT = "(" + ", ".join("'" + t + "'" for t in DEFAULT_RULES.exempt_templates) + ")"
+
+LAST_CONTACT_STREAM_SQL = f"""SELECT CAST(customer_id AS VARCHAR) AS customer_id, max(sent_at) AS last_sent_at,
+  count(DISTINCT message_id) AS messages
+FROM message_log
+WHERE customer_id IS NOT NULL AND (template_name IS NULL OR template_name NOT IN {_EXEMPT})
+GROUP BY 1"""
+
+FAILED_TEMPLATES_STREAM_SQL = """SELECT template_name, min(failed_at) AS first_failed_at, max(failed_at) AS last_failed_at,
+  count(DISTINCT message_id) AS failures
+FROM message_log
+WHERE failed_at IS NOT NULL AND template_name IS NOT NULL AND trim(template_name) <> ''
+GROUP BY 1"""
+
+LAST_PURCHASE_STREAM_SQL = """SELECT CAST(customer_id AS VARCHAR) AS customer_id, max(created_at) AS last_purchase_at,
+  count(DISTINCT line_id) AS valid_lines
+FROM order_lines WHERE line_item_status = 'Valid' AND customer_id IS NOT NULL GROUP BY 1"""
+
+HOURLY_SEND_VOLUME_STREAM_SQL = """SELECT date_trunc('hour', sent_at) AS window_start, count(DISTINCT message_id) AS messages,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT message_id) FILTER (WHERE failed_at IS NOT NULL) AS failed
+FROM message_log GROUP BY 1"""
+
+MESSAGE_LOG_DEDUP_STREAM_SQL = """SELECT DISTINCT message_id, customer_id, template_name, sent_at, delivered_at, failed_at
+FROM message_log"""

@@ -1,0 +1,60 @@
+"""Idempotent upserts of micro-batch results into a versioned key-value table.
+
+A table is a folder of snapshots ``v=<n>`` plus commit markers under
+``_commits``.  Each micro-batch writes the next snapshot (previous snapshot
+minus the updated keys, plus the updated rows) and then its commit marker, so
+a batch replayed after a failure is recognised by its id and skipped, and a
+half-written snapshot without a marker is simply overwritten.  Readers always
+see the latest committed snapshot.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
+    path = os.path.join(target, "_commits")
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def committed_versions(spark: SparkSession, target: str) -> list[int]:
+    commits = _commits(spark, target)
+    if commits is None:
+        return []
+    return sorted(r["version"] for r in commits.select("version").distinct().collect())
+
+
+def read_latest(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The latest committed snapshot, or an empty table of ``schema``."""
+    versions = committed_versions(spark, target)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(target, f"v={versions[-1]}"))
+
+
+def upsert(updates: DataFrame, version: int, target: str, keys: list[str], combine=None) -> bool:
+    """Merge ``updates`` (one row per key) into ``target`` as snapshot ``version``.
+
+    ``combine(old, new)`` may fold an existing row into its update (for
+    additive state); by default an update replaces the stored row.  Returns
+    False when ``version`` was already committed.
+    """
+    spark = updates.sparkSession
+    done = committed_versions(spark, target)
+    if version in done:
+        return False
+    previous = read_latest(spark, target, updates.schema)
+    if combine is not None:
+        merged = combine(previous, updates)
+    else:
+        merged = previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(os.path.join(target, f"v={version}"))
+    spark.createDataFrame([(version,)], "version LONG").write.mode("append").parquet(os.path.join(target, "_commits"))
+    return True
