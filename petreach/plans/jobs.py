@@ -485,3 +485,13 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate delivery delay percentiles per template."""
     return approx.approx_delivery_latency(_tables(spark, folder).message_log)
+
+
+# --- Identity resolution -------------------------------------------------------------------------
+
+
+def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids grouped into people or households through shared addresses and phone numbers."""
+    from petreach.operators.clusters import identity_clusters as clusters
+
+    return clusters(_tables(spark, folder).identities)
