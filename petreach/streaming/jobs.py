@@ -198,3 +198,22 @@ FROM message_log GROUP BY 1"""
 
 MESSAGE_LOG_DEDUP_STREAM_SQL = """SELECT DISTINCT message_id, customer_id, template_name, sent_at, delivered_at, failed_at
 FROM message_log"""
+
+
+def contact_state_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the log day by day into a contact-state table, rerunning half the days to show idempotency."""
+    from petreach.sources.tables import read_table
+    from petreach.streaming import merge
+
+    log = read_table(spark, _source(folder, "message_log"), "message_log")
+    target = work_path(spark, "state", "contact", os.urandom(6).hex())
+    days = merge.log_days(log)
+    merge.merge_days(log, target, days[1::2])
+    merge.merge_days(log, target, days)
+    merge.merge_days(log, target, days[::3])
+    return merge.read_state(spark, target)
+
+
+CONTACT_STATE_MERGE_SQL = """SELECT CAST(customer_id AS VARCHAR) AS customer_id, max(sent_at) AS last_sent_at,
+  max(delivered_at) AS last_delivered_at, max(failed_at) AS last_failed_at, count(DISTINCT message_id) AS messages
+FROM message_log WHERE customer_id IS NOT NULL GROUP BY 1"""
