@@ -495,3 +495,15 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from petreach.operators.clusters import identity_clusters as clusters
 
     return clusters(_tables(spark, folder).identities)
+
+
+# --- Ingest validation ---------------------------------------------------------------------------
+
+
+def source_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-breaking rows of every source, quarantined per table and rule, with their counts."""
+    from petreach.operators.ingest import quarantine
+    from petreach.schemas import SOURCE_TABLES
+
+    out = work_path(spark, "quarantine", _run_id())
+    return quarantine(_tables(spark, folder), SOURCE_TABLES, out, STANDARD_REQUEST.as_of)

@@ -568,3 +568,35 @@ LEFT JOIN lc ON lc.customer_id = m.customer_id
 LEFT JOIN lp ON lp.customer_id = m.customer_id
 LEFT JOIN coupons cp ON cp.customer_id = m.customer_id
 LEFT JOIN contact ct ON ct.customer_id = m.customer_id"""
+
+
+_INGEST_COUNTS = """SELECT 'identities' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM identities WHERE customer_id IS NULL
+UNION ALL SELECT 'identities' AS "table", 'blank_email' AS rule, count(*) AS bad_rows FROM identities WHERE {NORM} = ''
+UNION ALL SELECT 'identities', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM identities)) AS BIGINT) FROM identities
+UNION ALL SELECT 'profiles' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM profiles WHERE customer_id IS NULL
+UNION ALL SELECT 'profiles', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM profiles)) AS BIGINT) FROM profiles
+UNION ALL SELECT 'pets' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM pets WHERE customer_id IS NULL
+UNION ALL SELECT 'pets', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pets)) AS BIGINT) FROM pets
+UNION ALL SELECT 'customer_tags' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM customer_tags WHERE customer_id IS NULL
+UNION ALL SELECT 'customer_tags', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_tags)) AS BIGINT) FROM customer_tags
+UNION ALL SELECT 'segment_candidates' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM segment_candidates WHERE email IS NULL
+UNION ALL SELECT 'segment_candidates' AS "table", 'blank_email' AS rule, count(*) AS bad_rows FROM segment_candidates WHERE {NORM} = ''
+UNION ALL SELECT 'segment_candidates', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM segment_candidates)) AS BIGINT) FROM segment_candidates
+UNION ALL SELECT 'category_signals' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM category_signals WHERE customer_id IS NULL OR isnan(customer_id)
+UNION ALL SELECT 'category_signals', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM category_signals)) AS BIGINT) FROM category_signals
+UNION ALL SELECT 'monthly_cohorts' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM monthly_cohorts WHERE email IS NULL
+UNION ALL SELECT 'monthly_cohorts' AS "table", 'blank_email' AS rule, count(*) AS bad_rows FROM monthly_cohorts WHERE {NORM} = ''
+UNION ALL SELECT 'monthly_cohorts' AS "table", 'bad_month' AS rule, count(*) AS bad_rows FROM monthly_cohorts WHERE month IS NULL OR NOT regexp_full_match(month, '[0-9]{6}')
+UNION ALL SELECT 'monthly_cohorts', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM monthly_cohorts)) AS BIGINT) FROM monthly_cohorts
+UNION ALL SELECT 'message_log' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM message_log WHERE customer_id IS NULL
+UNION ALL SELECT 'message_log' AS "table", 'future_time' AS rule, count(*) AS bad_rows FROM message_log WHERE sent_at > TIMESTAMP '2025-06-30 23:59:59.999999'
+UNION ALL SELECT 'message_log' AS "table", 'delivered_before_sent' AS rule, count(*) AS bad_rows FROM message_log WHERE delivered_at < sent_at
+UNION ALL SELECT 'message_log', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM message_log)) AS BIGINT) FROM message_log
+UNION ALL SELECT 'order_lines' AS "table", 'null_key' AS rule, count(*) AS bad_rows FROM order_lines WHERE customer_id IS NULL
+UNION ALL SELECT 'order_lines' AS "table", 'unknown_status' AS rule, count(*) AS bad_rows FROM order_lines WHERE line_item_status IS NULL OR line_item_status NOT IN ('Valid', 'Returned', 'Cancelled', 'Refunded')
+UNION ALL SELECT 'order_lines' AS "table", 'future_time' AS rule, count(*) AS bad_rows FROM order_lines WHERE created_at > TIMESTAMP '2025-06-30 23:59:59.999999'
+UNION ALL SELECT 'order_lines', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)) AS BIGINT) FROM order_lines
+UNION ALL SELECT 'products', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM products)) AS BIGINT) FROM products
+UNION ALL SELECT 'variants', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM variants)) AS BIGINT) FROM variants"""
+
+SOURCE_INGEST_VALIDATION_SQL = "SELECT * FROM (" + _INGEST_COUNTS.replace("{NORM}", NORM_EMAIL("email")) + ") c WHERE bad_rows > 0"
