@@ -600,3 +600,36 @@ UNION ALL SELECT 'products', 'repeated_row', CAST(count(*) - (SELECT count(*) FR
 UNION ALL SELECT 'variants', 'repeated_row', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM variants)) AS BIGINT) FROM variants"""
 
 SOURCE_INGEST_VALIDATION_SQL = "SELECT * FROM (" + _INGEST_COUNTS.replace("{NORM}", NORM_EMAIL("email")) + ") c WHERE bad_rows > 0"
+
+AUDIENCE_HISTORY_APPEND_SQL = f"""WITH {CTE_CAPPED},\n{_enriched('capped')}
+SELECT DATE '2025-06-30' AS as_of, customer_id, email, comms_label, comms_cohort, comms_cohort1, campaign_id, sku, coupon
+FROM enriched"""
+
+
+def _sweep_sql() -> str:
+    parts = []
+    for ev in ("sent", "delivered", "failed"):
+        for d in (1, 3, 7, 14, 30):
+            exempt = "" if ev == "failed" else f" AND (m.template_name IS NULL OR m.template_name NOT IN {EXEMPT})"
+            parts.append(
+                f"""SELECT '{ev}' AS event_type, CAST({d} AS INTEGER) AS days, count(*) AS pool FROM labeled l
+  WHERE l.customer_id IN (SELECT customer_id FROM buyers)
+    AND NOT EXISTS (SELECT 1 FROM message_log m WHERE CAST(m.customer_id AS VARCHAR) = l.customer_id
+                    AND m.{ev}_at >= TIMESTAMP '2025-06-30' - INTERVAL {d} DAY{exempt})"""
+            )
+    return f"WITH {CTE_LABELED},\n{CTE_BUYERS}\n" + "\nUNION ALL ".join(parts)
+
+
+SUPPRESSION_WINDOW_SWEEP_SQL = _sweep_sql()
+
+AUDIENCE_BACKFILL_SQL = f"""WITH {CTE_LABELED},
+days AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2025-06-01', DATE '2025-07-01', INTERVAL 1 DAY) t(d)),
+pool AS (
+  SELECT d.as_of, l.comms_label, l.priority_rank, l.email FROM days d, labeled l
+  WHERE NOT EXISTS (SELECT 1 FROM message_log m WHERE CAST(m.customer_id AS VARCHAR) = l.customer_id
+                    AND m.sent_at >= d.as_of - INTERVAL 7 DAY
+                    AND (m.template_name IS NULL OR m.template_name NOT IN {EXEMPT}))
+    AND EXISTS (SELECT 1 FROM order_lines o WHERE CAST(o.customer_id AS VARCHAR) = l.customer_id
+                AND o.line_item_status = 'Valid' AND o.created_at >= d.as_of - INTERVAL 365 DAY)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY priority_rank, email) AS rn FROM pool)
+SELECT as_of, comms_label, count(*) AS kept FROM ranked WHERE rn <= {TARGET} GROUP BY ALL"""
