@@ -47,10 +47,14 @@ def _run_id() -> str:
 
 
 def _export(plan: AudiencePlan, name: str) -> DataFrame:
-    """Checkpoint the ordered audience, write it as CSV with a header, and return it."""
-    audience = checkpoint_frame(plan.audience)
+    """Write the audience as CSV with a header, in label-rank then email order, and return it.
+
+    The capped selection is already checkpointed, so the returned frame only
+    repeats the (small, key-restricted) enrichment.
+    """
+    audience = plan.audience
     path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
-    sinks.export_csv(audience.select(*AUDIENCE_COLUMNS, "priority_rank"), path, order=["priority_rank", "email"], single_file=True)
+    sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS), single_file=True)
     return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
 
 

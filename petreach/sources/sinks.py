@@ -20,19 +20,26 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, order: list[str] | None = None, single_file: bool = False) -> int:
+def export_csv(df: DataFrame, path: str, order: list[str] | None = None, columns: list[str] | None = None,
+               single_file: bool = False) -> int:
     """Write ``df`` as CSV with a header at ``path`` and return the number of rows written.
 
-    ``order`` sorts the output globally (range-partitioned, so files are in
-    order too).  ``single_file`` merges into one part file; use it only for a
-    bounded result such as a capped daily audience.
+    ``order`` sorts the output globally (range-partitioned, so part files are
+    in order too); ``columns`` picks the written columns after sorting.
+    ``single_file`` sorts inside one task and writes one part file: use it only
+    for a bounded result such as a capped daily audience.  The count is read
+    back from the written files.
     """
-    out = df.orderBy(*order) if order else df
     if single_file:
-        out = out.coalesce(1)
+        out = df.coalesce(1)
+        out = out.sortWithinPartitions(*order) if order else out
+    else:
+        out = df.orderBy(*order) if order else df
+    if columns:
+        out = out.select(*columns)
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    written = out.sparkSession.read.options(**CSV_OPTIONS).schema(df.schema).csv(path).count()
-    log.info("wrote %d audience rows to %s", written, path)
+    written = df.sparkSession.read.options(**CSV_OPTIONS).schema(out.schema).csv(path).count()
+    log.info("wrote %d rows to %s", written, path)
     return written
 
 
