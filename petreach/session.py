@@ -42,3 +42,24 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared folder, cutting its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input so
+    each task's sort and aggregation buffers fit in executor memory; adaptive
+    execution then coalesces small partitions, splits skewed join partitions
+    (a hot account or SKU) and turns joins against small measured sides into
+    broadcasts.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
