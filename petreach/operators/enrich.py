@@ -103,31 +103,44 @@ def product_links(labeled: DataFrame, products: DataFrame, rules: Rules = DEFAUL
     )
 
 
+# Largest selection whose key sets are broadcast into the enrichment scans.
+BROADCAST_KEY_ROWS = 1_000_000
+
+
 def enrich_payload(
     selected: DataFrame,
     tables,
     request: AudienceRequest,
     rules: Rules = DEFAULT_RULES,
     restrict: bool = True,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add the twelve message columns to labelled rows, keeping every row exactly once.
 
     ``restrict`` cuts each source to the selection's ids, emails or SKUs first
     (right for a daily selection far smaller than the tables); without it the
     lookups are built over whole tables, as for the uncapped candidate list.
+    ``max_rows`` is a proven upper bound on the selection (the daily target):
+    within ``BROADCAST_KEY_ROWS`` the key sets are broadcast, so the large
+    tables are filtered in their scan tasks with no shuffle of their own.
     """
     ids = selected.select("customer_id")
     identities, profiles, pets, tags = tables["identities"], tables["profiles"], tables["pets"], tables["customer_tags"]
     variants, products, cohorts = tables["variants"], tables["products"], tables["monthly_cohorts"]
+    small = max_rows is not None and max_rows <= BROADCAST_KEY_ROWS
+
+    def keys(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df.distinct()
+
     if restrict:
-        id_keys = ids.distinct()
+        id_keys = keys(ids)
 
         def _cut(df: DataFrame) -> DataFrame:
             return df.join(id_keys, df["customer_id"].cast("string") == id_keys["customer_id"], "left_semi")
 
         identities, profiles, pets, tags = _cut(identities), _cut(profiles), _cut(pets), _cut(tags)
-        variants = variants.join(selected.select("sku").distinct(), "sku", "left_semi")
-        emails = selected.select("email").distinct()
+        variants = variants.join(keys(selected.select("sku")), "sku", "left_semi")
+        emails = keys(selected.select("email"))
         cohorts = cohorts.join(emails, normalize_email(cohorts["email"]) == emails["email"], "left_semi")
 
     sku_products = product_by_sku(variants, products)

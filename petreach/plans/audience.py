@@ -70,7 +70,9 @@ class AudiencePlan:
     @cached_property
     def audience(self) -> DataFrame:
         """The 22 audience columns plus ``priority_rank`` for ordering."""
-        return enrich.enrich_payload(self.capped, self.tables, self.request, self.rules, restrict=True)
+        return enrich.enrich_payload(
+            self.capped, self.tables, self.request, self.rules, restrict=True, max_rows=self.request.daily_target
+        )
 
     def final(self) -> DataFrame:
         """The audience in label-rank then email order, 22 columns."""

@@ -49,10 +49,10 @@ def _run_id() -> str:
 def _export(plan: AudiencePlan, name: str) -> DataFrame:
     """Write the audience as CSV with a header, in label-rank then email order, and return it.
 
-    The capped selection is already checkpointed, so the returned frame only
-    repeats the (small, key-restricted) enrichment.
+    The enriched audience (at most the daily target) is checkpointed once, so
+    the CSV and the returned frame read the same materialised rows.
     """
-    audience = plan.audience
+    audience = checkpoint_frame(plan.audience)
     path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
     sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS), single_file=True)
     return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
