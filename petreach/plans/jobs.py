@@ -170,12 +170,16 @@ def normalize_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_category_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-read the warehouse scores, type them and write the staging table."""
-    from petreach.sources.tables import read_warehouse
+    from petreach.sources.tables import run_with_read_retry
 
-    raw = read_warehouse(spark, f"{folder}/category_signals.parquet", "category_signals",
-                         options={"mergeSchema": "false"})
     path = work_path(spark, "staging", f"category_signals_{_run_id()}")
-    signals.stage_category_signals(raw).write.mode("overwrite").parquet(path)
+
+    def stage(raw: DataFrame) -> None:
+        signals.stage_category_signals(raw).write.mode("overwrite").parquet(path)
+
+    # Bulk read with the vectorised reader's large batches; the retry falls back to defaults.
+    run_with_read_retry(spark, f"{folder}/category_signals.parquet", "category_signals", stage,
+                        options={"mergeSchema": "false", "columnarReaderBatchSize": "16384"})
     return spark.read.parquet(path)
 
 

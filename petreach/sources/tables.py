@@ -77,6 +77,21 @@ def read_warehouse(spark: SparkSession, path: str, name: str, fmt: str = "parque
         return read_table(spark, path, name, fmt, None)
 
 
+def run_with_read_retry(spark: SparkSession, path: str, name: str, action, fmt: str = "parquet",
+                        options: Mapping | None = None):
+    """Run ``action(df)`` over a bulk warehouse read; when it fails, rerun once with default read settings.
+
+    The retry covers failures that only show once data is read (a tuned batch
+    size or reader option the files do not support), not just opening errors.
+    """
+    try:
+        return action(read_table(spark, path, name, fmt, options))
+    except Exception:
+        if not options:
+            raise
+        return action(read_table(spark, path, name, fmt, None))
+
+
 class SourceTables:
     """Lazy, typed access to the eleven inputs stored as ``<root>/<name>.parquet``."""
 

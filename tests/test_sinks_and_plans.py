@@ -63,3 +63,19 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = recent_purchasers(t.order_lines, STANDARD_REQUEST)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(line_item_status), IsNotNull(customer_id), IsNotNull(created_at), EqualTo(line_item_status,Valid)" in plan or "EqualTo(line_item_status,Valid)" in plan
     assert "quantity" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_warehouse_read_retries_with_defaults(spark, small_dir):
+    from petreach.sources.tables import run_with_read_retry
+
+    calls = []
+
+    def action(df):
+        calls.append(df)
+        if len(calls) == 1:
+            raise RuntimeError("simulated failed bulk read")
+        return df.count()
+
+    n = run_with_read_retry(spark, os.path.join(small_dir, "category_signals.parquet"), "category_signals", action,
+                            options={"mergeSchema": "false"})
+    assert n > 0 and len(calls) == 2
