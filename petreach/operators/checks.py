@@ -22,10 +22,14 @@ class CheckFailed(RuntimeError):
 
 
 def strict(violations: DataFrame, what: str) -> DataFrame:
-    """Fail when the check result has any row; otherwise return it unchanged."""
-    sample = violations.limit(5).collect()
-    if sample:
-        raise CheckFailed(f"{what}: {len(sample)}+ violations, e.g. {sample[0].asDict()}")
+    """Fail when the check result has any row; otherwise return it unchanged.
+
+    One counting job decides; only a failing check fetches a sample row.
+    """
+    n = violations.agg(F.count("*").alias("n")).collect()[0]["n"]
+    if n:
+        sample = violations.limit(1).collect()
+        raise CheckFailed(f"{what}: {n} violations, e.g. {sample[0].asDict() if sample else None}")
     return violations
 
 

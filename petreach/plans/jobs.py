@@ -52,7 +52,18 @@ def _export(plan: AudiencePlan, name: str) -> DataFrame:
     The enriched audience (at most the daily target) is checkpointed once, so
     the CSV and the returned frame read the same materialised rows.
     """
-    audience = checkpoint_frame(plan.audience)
+    # The collapses feed both the uniqueness check and the cap, so they are computed once and cached.
+    collapses = {"eligible_customers": plan.eligible, "collapse_segments": plan.collapsed,
+                 "customer_signals": plan.signals}
+    for df in collapses.values():
+        df.persist()
+    try:
+        checks.strict(checks.check_unique({**collapses, "labeled_base": plan.labeled}, "email", "relation", "email"),
+                      "emails must be unique after each collapse")
+        audience = checkpoint_frame(plan.audience)
+    finally:
+        for df in collapses.values():
+            df.unpersist()
     path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
     sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS), single_file=True)
     return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
