@@ -3,7 +3,8 @@
 Ids and their link keys (normalised email, last ten phone digits) form a
 bipartite graph.  Labels start as each id and propagate as minima through the
 keys until nothing changes: each round is two aggregations (min label per key,
-then min over an id's keys) and one join, all partitioned by key or id, so a
+then min over an id's keys), a join, and a pointer jump (an id takes the label
+of its label), all partitioned by key or id, so a
 key shared by a third of all ids is reduced map-side instead of being
 expanded into pairs.  Every round is checkpointed to the shared folder,
 keeping the lineage and the plan size constant however many rounds run.
@@ -56,8 +57,15 @@ def identity_clusters(identities: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
                 (F.coalesce("best", "label") < F.col("label")).alias("_changed"),
             )
         )
+        # Pointer jumping: a node's label is an id whose own label may already be smaller.
+        hop = updated.select(F.col("customer_id").alias("label"), F.col("label").alias("_hop"))
+        updated = updated.join(hop, "label", "left").select(
+            "customer_id",
+            F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            (F.col("_changed") | (F.coalesce("_hop", "label") < F.col("label"))).alias("_changed"),
+        )
         updated = checkpoint_frame(updated)
-        changed = updated.filter("_changed").limit(1).count()
+        changed = updated.agg(F.count_if("_changed").alias("n")).collect()[0]["n"]
         labels = updated.drop("_changed")
         if not changed:
             break

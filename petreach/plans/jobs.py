@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,18 @@ def _export(plan: AudiencePlan, name: str) -> DataFrame:
     The enriched audience (at most the daily target) is checkpointed once, so
     the CSV and the returned frame read the same materialised rows.
     """
-    # The collapses feed both the uniqueness check and the cap, so they are computed once and cached.
+    # The collapses feed both the uniqueness check and the cap: cached once, and the check runs
+    # as a concurrent job while the audience is built; nothing is written unless it passes.
     collapses = {"eligible_customers": plan.eligible, "collapse_segments": plan.collapsed,
                  "customer_signals": plan.signals}
     for df in collapses.values():
         df.persist()
     try:
-        checks.strict(checks.check_unique({**collapses, "labeled_base": plan.labeled}, "email", "relation", "email"),
-                      "emails must be unique after each collapse")
-        audience = checkpoint_frame(plan.audience)
+        violations = checks.check_unique({**collapses, "labeled_base": plan.labeled}, "email", "relation", "email")
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(checks.strict, violations, "emails must be unique after each collapse")
+            audience = checkpoint_frame(plan.audience)
+            pending.result()
     finally:
         for df in collapses.values():
             df.unpersist()

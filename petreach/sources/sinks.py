@@ -62,13 +62,22 @@ def append_history(df: DataFrame, path: str, partition_col: str = "as_of") -> No
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write a table partitioned by one column (for example the label of each candidate)."""
-    df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    """Write a table partitioned by one column (for example the label of each candidate).
+
+    No shuffle on the partition column: with a handful of distinct values that
+    would funnel the whole table through as many tasks.  Each task writes its
+    own file per value instead.
+    """
+    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
-def write_sorted_by_key(df: DataFrame, path: str, key: str, buckets: int = 8) -> None:
-    """Write a table range-partitioned and sorted by ``key`` so lookups and merges by key prune files."""
-    df.repartitionByRange(buckets, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+def write_sorted_by_key(df: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
+    """Write a table range-partitioned and sorted by ``key`` so lookups and merges by key prune files.
+
+    ``buckets`` defaults to the session's shuffle partition count.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 def json_records(df: DataFrame) -> DataFrame:

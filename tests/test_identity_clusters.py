@@ -70,3 +70,13 @@ def test_chain_through_phone_and_email(spark):
     ident = spark.createDataFrame(rows, INPUT_SCHEMAS["identities"])
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(ident).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_long_chain_converges(spark):
+    # Made-up identities: id i shares an address with id i+1, forming one chain of 40 ids,
+    # listed in reverse so the smallest id starts at the far end.
+    rows = [(i, f"k{i}@x", None, None, None) for i in range(40, 0, -1)]
+    rows += [(i, f"k{i + 1}@x", None, None, None) for i in range(1, 40)]
+    ident = spark.createDataFrame(rows, INPUT_SCHEMAS["identities"])
+    got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(ident).collect()}
+    assert got == {i: (1, 40) for i in range(1, 41)}
