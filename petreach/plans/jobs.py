@@ -530,3 +530,19 @@ def source_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
 
     out = work_path(spark, "quarantine", _run_id())
     return quarantine(_tables(spark, folder), SOURCE_TABLES, out, STANDARD_REQUEST.as_of)
+
+
+# --- Further audience reports --------------------------------------------------------------------
+
+
+def audience_household_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """People or households (linked ids) that today's audience would message more than once."""
+    from petreach.operators.clusters import identity_clusters as clusters
+
+    plan = _plan(spark, folder)
+    return reports.household_duplicates(plan.audience, clusters(plan.tables["identities"]))
+
+
+def audience_stockout_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, selected rows that promote a SKU with zero, negative or unknown stock."""
+    return reports.stockout_promotions(_plan(spark, folder).audience)

@@ -633,3 +633,8 @@ pool AS (
                 AND o.line_item_status = 'Valid' AND o.created_at >= d.as_of - INTERVAL 365 DAY)),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY as_of ORDER BY priority_rank, email) AS rn FROM pool)
 SELECT as_of, comms_label, count(*) AS kept FROM ranked WHERE rn <= {TARGET} GROUP BY ALL"""
+
+AUDIENCE_STOCKOUT_PROMOTIONS_SQL = f"""WITH {CTE_CAPPED}
+SELECT comms_label, count(*) AS with_sku, count(*) FILTER (WHERE total_inventory <= 0) AS out_of_stock,
+  count(*) FILTER (WHERE total_inventory IS NULL) AS unknown_stock
+FROM capped WHERE sku IS NOT NULL GROUP BY comms_label"""

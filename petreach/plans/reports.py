@@ -250,3 +250,29 @@ def customer_profile_wide(plan: AudiencePlan) -> DataFrame:
         F.coalesce("coupon", F.lit(rules.default_coupon)).alias("coupon"),
         "bank", "final_phone",
     )
+
+
+def household_duplicates(audience: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Identity clusters (people or households) that receive more than one message today."""
+    ids = clusters.select(F.col("customer_id").cast("string").alias("customer_id"), "cluster_id", "cluster_size")
+    joined = audience.join(ids, "customer_id", "left")
+    return (
+        joined.filter(F.col("cluster_id").isNotNull())
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_distinct("email").alias("emails"),
+            F.min("email").alias("first_email"),
+        )
+        .filter(F.col("rows") > 1)
+    )
+
+
+def stockout_promotions(audience: DataFrame) -> DataFrame:
+    """Per label: audience rows that promote a SKU whose candidate stock is zero or negative."""
+    inv = F.col("total_inventory")
+    return audience.filter(F.col("sku").isNotNull()).groupBy("comms_label").agg(
+        F.count("*").alias("with_sku"),
+        F.count_if(inv <= 0).alias("out_of_stock"),
+        F.count_if(inv.isNull()).alias("unknown_stock"),
+    )

@@ -202,3 +202,20 @@ def test_monthly_cohort_collapses_case_variants(spark):
             ("d@x", "S", "2025-06")]
     out = labels.monthly_cohort_by_email(_df(spark, "monthly_cohorts", rows), STANDARD_REQUEST).collect()
     assert sorted((r.email, r.customer_cohort) for r in out) == [("a@x", "P"), ("c@x", "BF")]
+
+
+def test_household_duplicates_found_through_shared_phone(spark):
+    from petreach.operators.clusters import identity_clusters
+    from petreach.plans import reports
+
+    # Made-up customers: 1 and 2 have different addresses but one phone; 3 stands alone.
+    ident = _df(spark, "identities", [(1, "a@x", "999 12345 67890", None, None),
+                                      (2, "b@x", "+999-1234567890", None, None),
+                                      (3, "c@x", "999 00000 00000", None, None)])
+    prof = _df(spark, "profiles", [(i, dt.date(2020, 1, 1), None) for i in (1, 2, 3)])
+    lines = _df(spark, "order_lines", [(i, i, i, dt.datetime(2025, 6, 1), "Valid", "s", 1) for i in (1, 2, 3)])
+    frames = {n: spark.createDataFrame([], INPUT_SCHEMAS[n]) for n in INPUT_SCHEMAS}
+    frames.update({"identities": ident, "profiles": prof, "order_lines": lines})
+    plan = AudiencePlan(FrameTables(spark, frames), STANDARD_REQUEST)
+    out = reports.household_duplicates(plan.audience, identity_clusters(ident)).collect()
+    assert [(r.cluster_id, r.cluster_size, r.rows, r.emails, r.first_email) for r in out] == [(1, 2, 2, 2, "a@x")]
