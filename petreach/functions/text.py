@@ -23,7 +23,19 @@ def strip(c) -> Column:
     Spark's ``trim`` removes only the space character, so tabs, newlines and
     no-break spaces would survive and split one address into two keys.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    return F.btrim(_col(c), _literal(("whitespace",), lambda: F.lit(WHITESPACE)))
+
+
+# Constant columns are immutable expressions; building them once saves a JVM
+# round trip per entry each time a plan uses a rule table.
+_LITERALS: dict = {}
+
+
+def _literal(key, build) -> Column:
+    col = _LITERALS.get(key)
+    if col is None:
+        col = _LITERALS[key] = build()
+    return col
 
 
 def normalize_email(c) -> Column:
@@ -38,10 +50,14 @@ def normalize_segment(c) -> Column:
 
 def map_literal(mapping: Mapping) -> Column:
     """A constant ``MapType`` column from a Python dict."""
-    items = []
-    for k, v in mapping.items():
-        items.extend([F.lit(k), F.lit(v)])
-    return F.create_map(*items)
+
+    def build() -> Column:
+        items = []
+        for k, v in mapping.items():
+            items.extend([F.lit(k), F.lit(v)])
+        return F.create_map(*items)
+
+    return _literal(("map", tuple(mapping.items())), build)
 
 
 def lookup(mapping: Mapping, c) -> Column:

@@ -156,17 +156,19 @@ def enrich_payload(
     )
     coupon = F.coalesce("coupon", F.lit(rules.default_coupon))
     discount = F.coalesce("coupon_discount", F.lit(rules.default_discount))
-    out = (
-        out.withColumn("customer_cohort", F.coalesce("customer_cohort", F.lit(rules.default_customer_cohort)))
-        .withColumn("handle", offers.landing_url("_product_handle", "comms_cohort", rules))
-        .withColumn("product_name", offers.product_name("comms_label", "title", rules))
-        .withColumn("comms_cohort1", offers.campaign_key("comms_cohort", rules))
-        .withColumn("campaign_id", offers.campaign_id("comms_cohort1", rules))
-        .withColumn("coupon", coupon)
-        .withColumn("coupon_discount", discount)
-        .withColumn("pet_name", F.coalesce("pet_name", F.lit(rules.default_pet_name)))
-        .withColumn("copy_3", F.coalesce("copy_3", F.lit(rules.default_delivery_copy)))
-        .withColumn("copy_2", offers.offer_copy(coupon, discount, F.col("bank")))
-    )
-    keep = [c for c in AUDIENCE_COLUMNS] + (["priority_rank"] if "priority_rank" in selected.columns else [])
-    return out.select(*keep)
+    key = offers.campaign_key("comms_cohort", rules)
+    values = {
+        "customer_cohort": F.coalesce("customer_cohort", F.lit(rules.default_customer_cohort)),
+        "handle": offers.landing_url("_product_handle", "comms_cohort", rules),
+        "product_name": offers.product_name("comms_label", "title", rules),
+        "comms_cohort1": key,
+        "campaign_id": offers.campaign_id(key, rules),
+        "coupon": coupon,
+        "coupon_discount": discount,
+        "pet_name": F.coalesce("pet_name", F.lit(rules.default_pet_name)),
+        "copy_3": F.coalesce("copy_3", F.lit(rules.default_delivery_copy)),
+        "copy_2": offers.offer_copy(coupon, discount, F.col("bank")),
+    }
+    out = out.select(*[values[c].alias(c) if c in values else F.col(c) for c in AUDIENCE_COLUMNS],
+                     *(["priority_rank"] if "priority_rank" in selected.columns else []))
+    return out

@@ -15,10 +15,11 @@ from petreach.schemas import LABELED_COLUMNS
 def label_rows(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``comms_label``, ``comms_cohort`` and ``priority_rank`` to rows with segment and categories."""
     label = offers.comms_label("segment", "recency_category", "behavior_category")
-    return (
-        df.withColumn("comms_label", label)
-        .withColumn("comms_cohort", offers.comms_cohort("comms_label", "recency_category", "behavior_category"))
-        .withColumn("priority_rank", lookup(rules.label_ranks, F.col("comms_label")).cast("int"))
+    labelled = df.select("*", label.alias("comms_label"))
+    return labelled.select(
+        "*",
+        offers.comms_cohort("comms_label", "recency_category", "behavior_category").alias("comms_cohort"),
+        lookup(rules.label_ranks, F.col("comms_label")).cast("int").alias("priority_rank"),
     )
 
 
