@@ -26,15 +26,86 @@ def product_by_sku(variants: DataFrame, products: DataFrame) -> DataFrame:
     return top1(joined, ["sku"], [F.col("product_id").asc()])
 
 
+def customer_attributes(identities: DataFrame, profiles: DataFrame, pets: DataFrame, tags: DataFrame,
+                        keys: DataFrame | None = None) -> DataFrame:
+    """Per customer id (text), every per-id attribute the message needs, in one aggregation.
+
+    The four id-keyed sources are projected to one shape and stacked, so a
+    single shuffle on ``customer_id`` replaces four aggregations and three
+    joins.  Each attribute is a minimum over its own source's rows (NULLs
+    ignored): the best identity row as (phone, delivery flag) with NULLs last,
+    the smallest card issuer, the smallest first-pet name and the smallest tags
+    value.  ``has_identity`` and ``has_tags`` say which sources know the id.
+    ``keys`` (a one-column ``customer_id`` text frame) limits the stacked rows
+    to those ids with one semi join before the shuffle.
+    """
+    def shape(df: DataFrame, kind: str, ident=None, issuer=None, pet=None, tag=None) -> DataFrame:
+        null_s = F.lit(None).cast("string")
+        return df.select(
+            id_text_of(df).alias("customer_id"),
+            F.lit(kind).alias("kind"),
+            (ident if ident is not None else F.lit(None).cast(_IDENT_TYPE)).alias("ident"),
+            (issuer if issuer is not None else null_s).alias("issuer"),
+            (pet if pet is not None else null_s).alias("pet"),
+            (tag if tag is not None else null_s).alias("tag"),
+        )
+
+    phone = F.coalesce("crm_phone", "phone")
+    ident = F.struct(
+        phone.isNull().alias("p_null"), phone.alias("final_phone"),
+        F.col("delivery_flag").isNull().alias("d_null"), F.col("delivery_flag").alias("delivery_flag"),
+    )
+    stacked = (
+        shape(identities, "i", ident=ident)
+        .unionByName(shape(profiles, "p", issuer=F.col("payment_card_issuer")))
+        .unionByName(shape(pets.filter(F.col("pet_number") == 1), "q", pet=F.col("pet_name")))
+        .unionByName(shape(tags, "t", tag=F.col("tags")))
+    )
+    if keys is not None:
+        stacked = stacked.join(keys, "customer_id", "left_semi")
+    return stacked.groupBy("customer_id").agg(
+        F.min("ident").alias("ident"),
+        F.min("issuer").alias("payment_card_issuer"),
+        F.min("pet").alias("pet_name"),
+        F.min("tag").alias("tags"),
+        (F.count_if(F.col("kind") == "i") > 0).alias("has_identity"),
+        (F.count_if(F.col("kind") == "t") > 0).alias("has_tags"),
+    )
+
+
+_IDENT_TYPE = "struct<p_null:boolean,final_phone:string,d_null:boolean,delivery_flag:string>"
+
+
+def _contact_columns(attrs: DataFrame, rules: Rules) -> list:
+    return [
+        F.col("ident.final_phone").alias("final_phone"),
+        F.col("payment_card_issuer"),
+        F.coalesce("pet_name", F.lit(rules.default_pet_name)).alias("pet_name"),
+        offers.delivery_copy(F.col("ident.delivery_flag"), rules).alias("copy_3"),
+        offers.bank_from_issuer("payment_card_issuer", rules).alias("bank"),
+    ]
+
+
+def _coupon_columns(rules: Rules) -> list:
+    coupon = offers.coupon_from_tags("tags", rules)
+    return [coupon.alias("coupon"), offers.coupon_discount(coupon, rules).alias("coupon_discount")]
+
+
+def people_offers(attrs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Contact, coupon (defaulted when the id has no tag row), discount, bank and offer copy per id."""
+    coupon, discount = _coupon_columns(rules)
+    with_coupon = attrs.select(
+        "customer_id", "has_identity", *_contact_columns(attrs, rules),
+        F.coalesce(F.when(F.col("has_tags"), coupon), F.lit(rules.default_coupon)).alias("coupon"),
+        F.coalesce(F.when(F.col("has_tags"), discount), F.lit(rules.default_discount)).alias("coupon_discount"),
+    )
+    return with_coupon.select("*", offers.offer_copy("coupon", "coupon_discount", F.col("bank")).alias("copy_2"))
+
+
 def coupon_by_customer(tags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per tagged id: smallest tags value, the coupon it earns and the coupon's discount text."""
     per_id = tags.groupBy(id_text_of(tags).alias("customer_id")).agg(F.min("tags").alias("tags"))
-    return per_id.select(
-        "customer_id",
-        "tags",
-        offers.coupon_from_tags("tags", rules).alias("coupon"),
-        offers.coupon_discount(offers.coupon_from_tags("tags", rules), rules).alias("coupon_discount"),
-    )
+    return per_id.select("customer_id", "tags", *_coupon_columns(rules))
 
 
 def contact_bundle(identities: DataFrame, profiles: DataFrame, pets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -46,51 +117,16 @@ def contact_bundle(identities: DataFrame, profiles: DataFrame, pets: DataFrame,
     the best identity row, the smallest issuer and the smallest first-pet name
     taken separately, so no per-id product of rows is ever formed.
     """
-    ident = identities.select(
-        id_text_of(identities).alias("customer_id"),
-        F.coalesce("crm_phone", "phone").alias("final_phone"),
-        "delivery_flag",
-    )
-    best_ident = ident.groupBy("customer_id").agg(
-        F.min(
-            F.struct(
-                F.col("final_phone").isNull().alias("p_null"),
-                F.col("final_phone").alias("final_phone"),
-                F.col("delivery_flag").isNull().alias("d_null"),
-                F.col("delivery_flag").alias("delivery_flag"),
-            )
-        ).alias("best")
-    )
-    issuer = profiles.groupBy(id_text_of(profiles).alias("customer_id")).agg(
-        F.min("payment_card_issuer").alias("payment_card_issuer")
-    )
-    first_pets = pets.filter(F.col("pet_number") == 1)
-    pet = first_pets.groupBy(id_text_of(first_pets).alias("customer_id")).agg(F.min("pet_name").alias("pet_name"))
-    joined = best_ident.join(issuer, "customer_id", "left").join(pet, "customer_id", "left")
-    return joined.select(
-        "customer_id",
-        F.col("best.final_phone").alias("final_phone"),
-        "payment_card_issuer",
-        F.coalesce("pet_name", F.lit(rules.default_pet_name)).alias("pet_name"),
-        offers.delivery_copy(F.col("best.delivery_flag"), rules).alias("copy_3"),
-        offers.bank_from_issuer("payment_card_issuer", rules).alias("bank"),
-    )
+    no_tags = identities.sparkSession.createDataFrame([], "customer_id BIGINT, tags STRING")
+    attrs = customer_attributes(identities, profiles, pets, no_tags).filter("has_identity")
+    return attrs.select("customer_id", *_contact_columns(attrs, rules))
 
 
-def offer_lines(ids: DataFrame, coupons: DataFrame, contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Coupon, discount, bank and offer copy for each id of ``ids``."""
-    joined = ids.join(coupons.select("customer_id", "coupon", "coupon_discount"), "customer_id", "left").join(
-        contacts.select("customer_id", "bank"), "customer_id", "left"
-    )
-    coupon = F.coalesce("coupon", F.lit(rules.default_coupon))
-    discount = F.coalesce("coupon_discount", F.lit(rules.default_discount))
-    return joined.select(
-        "customer_id",
-        coupon.alias("coupon"),
-        discount.alias("coupon_discount"),
-        "bank",
-        offers.offer_copy(coupon, discount, F.col("bank")).alias("copy_2"),
-    )
+def offer_lines(identities: DataFrame, profiles: DataFrame, pets: DataFrame, tags: DataFrame,
+                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Coupon, discount, bank and offer copy for every identity id, from one attribute aggregation."""
+    people = people_offers(customer_attributes(identities, profiles, pets, tags), rules)
+    return people.filter("has_identity").select("customer_id", "coupon", "coupon_discount", "bank", "copy_2")
 
 
 def product_links(labeled: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -132,27 +168,27 @@ def enrich_payload(
     def keys(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df.distinct()
 
+    id_keys = keys(ids) if restrict else None
     if restrict:
-        id_keys = keys(ids)
-
-        def _cut(df: DataFrame) -> DataFrame:
-            return df.join(id_keys, df["customer_id"].cast("string") == id_keys["customer_id"], "left_semi")
-
-        identities, profiles, pets, tags = _cut(identities), _cut(profiles), _cut(pets), _cut(tags)
         variants = variants.join(keys(selected.select("sku")), "sku", "left_semi")
         emails = keys(selected.select("email"))
         cohorts = cohorts.join(emails, normalize_email(cohorts["email"]) == emails["email"], "left_semi")
 
     sku_products = product_by_sku(variants, products)
-    coupons = coupon_by_customer(tags, rules)
-    contacts = contact_bundle(identities, profiles, pets, rules)
+    attrs = customer_attributes(identities, profiles, pets, tags, id_keys)
+    coupon, discount = _coupon_columns(rules)
+    people = attrs.select(
+        "customer_id", *_contact_columns(attrs, rules),
+        # Coupons come only from tag rows; an id without one gets the defaults below.
+        F.when(F.col("has_tags"), coupon).alias("coupon"),
+        F.when(F.col("has_tags"), discount).alias("coupon_discount"),
+    )
     month = monthly_cohort_by_email(cohorts, request, rules)
 
     out = (
         selected.join(month, "email", "left")
         .join(sku_products.select("sku", "title", F.col("handle").alias("_product_handle")), "sku", "left")
-        .join(coupons.select("customer_id", "coupon", "coupon_discount"), "customer_id", "left")
-        .join(contacts, "customer_id", "left")
+        .join(people, "customer_id", "left")
     )
     coupon = F.coalesce("coupon", F.lit(rules.default_coupon))
     discount = F.coalesce("coupon_discount", F.lit(rules.default_discount))

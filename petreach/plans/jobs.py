@@ -91,7 +91,7 @@ def audience_failed(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Size of today's audience and its first 50 rows in label-rank, email order."""
-    return reports.audience_preview(_plan(spark, folder).audience)
+    return _plan(spark, folder).preview()
 
 
 def audience_history_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,13 +398,7 @@ def contact_bundle(spark: SparkSession, folder: str) -> DataFrame:
 def offer_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Coupon, discount, bank and offer line per customer."""
     t = _tables(spark, folder)
-    ids = t.identities.select(id_text_of(t.identities).alias("customer_id")).distinct()
-    return enrich.offer_lines(
-        ids,
-        enrich.coupon_by_customer(t.customer_tags, RULES),
-        enrich.contact_bundle(t.identities, t.profiles, t.pets, RULES),
-        RULES,
-    )
+    return enrich.offer_lines(t.identities, t.profiles, t.pets, t.customer_tags, RULES)
 
 
 def product_links(spark: SparkSession, folder: str) -> DataFrame:

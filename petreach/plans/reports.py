@@ -176,12 +176,10 @@ def signal_coverage(labeled: DataFrame) -> DataFrame:
 def coupon_mix(plan: AudiencePlan) -> DataFrame:
     """Coupon and bank offer mix over all eligible ids."""
     t, rules = plan.tables, plan.rules
-    coupons = enrich.coupon_by_customer(t["customer_tags"], rules)
-    contacts = enrich.contact_bundle(t["identities"], t["profiles"], t["pets"], rules)
-    ids = plan.eligible.select("customer_id")
-    joined = ids.join(coupons.select("customer_id", "coupon"), "customer_id", "left").join(
-        contacts.select("customer_id", "bank"), "customer_id", "left"
+    people = enrich.people_offers(
+        enrich.customer_attributes(t["identities"], t["profiles"], t["pets"], t["customer_tags"]), rules
     )
+    joined = plan.eligible.select("customer_id").join(people.select("customer_id", "coupon", "bank"), "customer_id", "left")
     return joined.groupBy(F.coalesce("coupon", F.lit(rules.default_coupon)).alias("coupon"), "bank").agg(
         F.count("*").alias("customers")
     )
@@ -203,11 +201,15 @@ def audience_missing_contact(audience: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
-def audience_preview(audience: DataFrame, limit: int = 50) -> DataFrame:
-    """First ``limit`` audience rows by label rank then email, numbered, with the audience size."""
+def audience_preview(audience: DataFrame, limit: int = 50, total: int | None = None) -> DataFrame:
+    """First ``limit`` audience rows by label rank then email, numbered, with the audience size.
+
+    ``total`` may be passed when the size is already known (the capped count).
+    """
     from petreach.schemas import PREVIEW_COLUMNS
 
-    total = audience.count()
+    if total is None:
+        total = audience.count()
     head = audience.orderBy("priority_rank", "email").limit(limit)
     # At most ``limit`` rows reach this window, so one ordered partition is fine.
     pos = F.row_number().over(Window.orderBy("priority_rank", "email")).cast("int")
@@ -231,17 +233,15 @@ def customer_profile_wide(plan: AudiencePlan) -> DataFrame:
     labels = plan.labeled.select("customer_id", "email", "comms_label")
     contact = activity.last_contact(t["message_log"], rules).select("customer_id", "last_sent_at")
     buys = selection.last_purchase(t["order_lines"]).select("customer_id", "last_purchase_at")
-    coupons = enrich.coupon_by_customer(t["customer_tags"], rules).select("customer_id", "coupon")
-    contacts = enrich.contact_bundle(t["identities"], t["profiles"], t["pets"], rules).select(
-        "customer_id", "bank", "final_phone"
-    )
+    people = enrich.people_offers(
+        enrich.customer_attributes(t["identities"], t["profiles"], t["pets"], t["customer_tags"]), rules
+    ).select("customer_id", "coupon", "bank", "final_phone")
     out = (
         ids.join(kept, ["customer_id", "email"], "left")
         .join(labels, ["customer_id", "email"], "left")
         .join(contact, "customer_id", "left")
         .join(buys, "customer_id", "left")
-        .join(coupons, "customer_id", "left")
-        .join(contacts, "customer_id", "left")
+        .join(people, "customer_id", "left")
     )
     return out.select(
         "customer_id", "email",
