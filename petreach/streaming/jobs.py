@@ -22,7 +22,7 @@ from petreach.config import DEFAULT_RULES, Rules
 from petreach.functions.ids import id_text_of
 from petreach.schemas import INPUT_SCHEMAS
 from petreach.session import work_path
-from petreach.streaming.upsert import read_latest, upsert
+from petreach.streaming.upsert import read_table, upsert
 
 # Rows arrive up to five days after their event time; seven days of lateness are accepted.
 LATENESS = "7 days"
@@ -53,7 +53,7 @@ def _dedup(stream: DataFrame, key: str, time_col: str) -> DataFrame:
 
 def _run(query_df: DataFrame, checkpoint: str, target: str, keys: list[str], mode: str = "update") -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id, target, keys)
+        upsert(batch, target, keys)
 
     q = (
         query_df.writeStream.outputMode(mode)
@@ -115,7 +115,7 @@ def run_state_job(spark: SparkSession, source: str, name: str, build, keys: list
     state = build(stream)
     target = os.path.join(out_dir, "table")
     _run(state, os.path.join(out_dir, "checkpoint"), target, keys)
-    return read_latest(spark, target, state.schema)
+    return read_table(spark, target, state.schema)
 
 
 def land_messages(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Idempotent upserts of micro-batch results into a versioned key-value table.
-
-A table is a folder of snapshots ``v=<n>`` plus commit markers under
-``_commits``.  Each micro-batch writes the next snapshot (previous snapshot
-minus the updated keys, plus the updated rows) and then its commit marker, so
-a batch replayed after a failure is recognised by its id and skipped, and a
-half-written snapshot without a marker is simply overwritten.  Readers always
-see the latest committed snapshot.
+"""Upserts of micro-batch results into a key-value table stored as hash-bucketed Parquet.
+
+The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.  A
+micro-batch reads only the buckets its updated keys fall in (partition
+pruning), replaces the updated keys there, and writes those buckets back
+with dynamic partition overwrite, so untouched buckets are never rewritten.
+Updates carry each key's full current value (the stream's aggregation state
+holds the totals), so replaying a batch after a failure writes the same rows
+again: the upsert is idempotent without a transaction log.
 """
 
 from __future__ import annotations
@@ -15,46 +16,53 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petreach.session import checkpoint_frame
 
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
-    path = os.path.join(target, "_commits")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
-    commits = _commits(spark, target)
-    if commits is None:
-        return []
-    return sorted(r["version"] for r in commits.select("version").distinct().collect())
+def _bucket_of(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_latest(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The latest committed snapshot, or an empty table of ``schema``."""
-    versions = committed_versions(spark, target)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(target, f"v={versions[-1]}"))
+def _exists(spark: SparkSession, target: str) -> bool:
+    try:
+        spark.read.parquet(target).schema
+        return True
+    except Exception:
+        return False
+
 
+def read_table(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The table's rows (without the bucket column), or an empty table of ``schema``."""
+    if not _exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(target).select(*[f.name for f in schema.fields])
 
-def upsert(updates: DataFrame, version: int, target: str, keys: list[str], combine=None) -> bool:
-    """Merge ``updates`` (one row per key) into ``target`` as snapshot ``version``.
 
-    ``combine(old, new)`` may fold an existing row into its update (for
-    additive state); by default an update replaces the stored row.  Returns
-    False when ``version`` was already committed.
-    """
+def upsert(updates: DataFrame, target: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> int:
+    """Replace or insert ``updates`` (one row per key) in ``target``; returns the buckets rewritten."""
     spark = updates.sparkSession
-    done = committed_versions(spark, target)
-    if version in done:
-        return False
-    previous = read_latest(spark, target, updates.schema)
-    if combine is not None:
-        merged = combine(previous, updates)
+    new = checkpoint_frame(updates.withColumn(BUCKET, _bucket_of(keys, buckets)))
+    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+    if not touched:
+        return 0
+    if _exists(spark, target):
+        old = spark.read.parquet(target).filter(F.col(BUCKET).isin(*touched))
+        kept = old.join(new.select(*keys), keys, "left_anti").select(*new.columns)
+        # Cut the lineage to the files about to be replaced before overwriting them.
+        merged = checkpoint_frame(kept.unionByName(new))
     else:
-        merged = previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(os.path.join(target, f"v={version}"))
-    spark.createDataFrame([(version,)], "version LONG").write.mode("append").parquet(os.path.join(target, "_commits"))
-    return True
+        merged = new
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target)
+    )
+    return len(touched)
+
+
+def table_path(out_dir: str) -> str:
+    return os.path.join(out_dir, "table")

@@ -71,3 +71,20 @@ def test_contact_state_merge_is_idempotent(spark, small_dir):
     assert merge.merge_days(log, b, days) == []
     cols = ["customer_id", "last_sent_at", "last_delivered_at", "last_failed_at", "messages"]
     assert _rows(merge.read_state(spark, a), cols) == _rows(merge.read_state(spark, b), cols)
+
+
+def test_upsert_rewrites_only_touched_buckets_and_replays_cleanly(spark):
+    from petreach.streaming.upsert import read_table, upsert
+
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    first = spark.createDataFrame([(f"c{i}", i) for i in range(200)], "customer_id STRING, n LONG")
+    upsert(first, target, ["customer_id"], buckets=16)
+    before = {d: os.path.getmtime(os.path.join(target, d)) for d in os.listdir(target) if d.startswith("_bucket=")}
+    change = spark.createDataFrame([("c7", 700), ("new", 1)], "customer_id STRING, n LONG")
+    touched = upsert(change, target, ["customer_id"], buckets=16)
+    upsert(change, target, ["customer_id"], buckets=16)
+    after = {d: os.path.getmtime(os.path.join(target, d)) for d in os.listdir(target) if d.startswith("_bucket=")}
+    assert touched <= 2
+    assert sum(1 for d in before if before[d] != after.get(d)) <= 2
+    rows = dict(tuple(r) for r in read_table(spark, target, first.schema).collect())
+    assert len(rows) == 201 and rows["c7"] == 700 and rows["new"] == 1 and rows["c8"] == 8
