@@ -19,6 +19,20 @@ def top1(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFra
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose keys are all present; an empty string is a valid key and stays."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return df.filter(cond) if cond is not None else df
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact duplicate rows removed (NULLs compare equal)."""
+    return df.distinct()
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL values of one key column."""
     return df.select(key).filter(F.col(key).isNotNull()).distinct()

@@ -42,10 +42,15 @@ def best_label_per_email(labeled: DataFrame) -> DataFrame:
     return top1(labeled, ["email"], [F.col("priority_rank").asc_nulls_last(), F.col("customer_id").asc_nulls_last()])
 
 
+def filter_month_snapshot(cohorts: DataFrame, request: AudienceRequest) -> DataFrame:
+    """Cohort rows of the run's month (key ``yyyyMM``; other spellings do not match)."""
+    return cohorts.filter(F.col("month") == F.lit(request.month_key))
+
+
 def monthly_cohort_by_email(cohorts: DataFrame, request: AudienceRequest, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """This month's lifecycle cohort per normalised email: smallest non-NULL value, else the default."""
     return (
-        cohorts.filter((F.col("month") == F.lit(request.month_key)) & F.col("email").isNotNull())
+        filter_month_snapshot(cohorts, request).filter(F.col("email").isNotNull())
         .groupBy(normalize_email("email").alias("email"))
         .agg(F.coalesce(F.min("cohort"), F.lit(rules.default_customer_cohort)).alias("customer_cohort"))
     )

@@ -19,6 +19,16 @@ def message_window(log: DataFrame, request: AudienceRequest) -> DataFrame:
     return log.filter(ts >= F.lit(request.message_cutoff).cast("timestamp_ntz"))
 
 
+def filter_non_exempt_templates(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Messages whose template may suppress: not on the exempt list, NULL templates included."""
+    return log.filter(_not_exempt(rules))
+
+
+def filter_selected_templates(log: DataFrame, selected) -> DataFrame:
+    """Messages of the selected templates (exact names); an empty selection keeps all."""
+    return log.filter(F.col("template_name").isin(*selected)) if selected else log
+
+
 def _not_exempt(rules: Rules) -> Column:
     t = F.col("template_name")
     return t.isNull() | ~t.isin(*rules.exempt_templates)
@@ -27,7 +37,7 @@ def _not_exempt(rules: Rules) -> Column:
 def contacted_customers(log: DataFrame, request: AudienceRequest, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ids with a non-exempt (or NULL-template) message in the window, with latest time and count."""
     ts = _event_col(request.event_type)
-    rows = message_window(log, request).filter(F.col("customer_id").isNotNull() & _not_exempt(rules))
+    rows = filter_non_exempt_templates(message_window(log, request), rules).filter(F.col("customer_id").isNotNull())
     return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(
         F.max(ts).alias(f"last_{ts}"), F.count("*").alias("messages")
     )
@@ -36,9 +46,8 @@ def contacted_customers(log: DataFrame, request: AudienceRequest, rules: Rules =
 def failed_contact_customers(log: DataFrame, request: AudienceRequest) -> DataFrame:
     """Ids with a failure of a selected template in the window; an empty selection counts every failure."""
     failed = request.with_(event_type="failed")
-    rows = message_window(log, failed).filter(F.col("customer_id").isNotNull())
-    if request.selected_templates:
-        rows = rows.filter(F.col("template_name").isin(*request.selected_templates))
+    rows = filter_selected_templates(message_window(log, failed), request.selected_templates)
+    rows = rows.filter(F.col("customer_id").isNotNull())
     return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(F.count("*").alias("failures"))
 
 
