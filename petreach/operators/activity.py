@@ -13,12 +13,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petreach.functions.times import midnight, ntz
 from petreach.config import DEFAULT_RULES, AudienceRequest, Rules
 from petreach.functions.ids import id_text_of
 
 
 def _midnight(d: _dt.date, days_back: int):
-    return F.lit(_dt.datetime.combine(d - _dt.timedelta(days=days_back), _dt.time())).cast("timestamp_ntz")
+    return midnight(d, days_back)
 
 
 def unique_messages(log: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def suppression_impact_by_template(log: DataFrame, eligible: DataFrame, request:
     """Per non-exempt template: eligible ids it suppresses today, and those it alone suppresses."""
     window = log.filter(
         F.col("customer_id").isNotNull() & not_exempt(rules)
-        & (F.col("sent_at") >= F.lit(request.message_cutoff).cast("timestamp_ntz"))
+        & (F.col("sent_at") >= ntz(request.message_cutoff))
     )
     pairs = (
         window.select(id_text_of(window).alias("customer_id"), "template_name")

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petreach.functions.times import ntz
 from petreach.functions.text import normalize_email
 
 VALID_STATUSES = ("Valid", "Returned", "Cancelled", "Refunded")
@@ -40,9 +41,9 @@ def row_rules(name: str, df: DataFrame, end_of_day: _dt.datetime) -> dict[str, C
     if name == "order_lines":
         st = F.col("line_item_status")
         rules["unknown_status"] = st.isNull() | ~st.isin(*VALID_STATUSES)
-        rules["future_time"] = F.col("created_at") > F.lit(end_of_day).cast("timestamp_ntz")
+        rules["future_time"] = F.col("created_at") > ntz(end_of_day)
     if name == "message_log":
-        rules["future_time"] = F.col("sent_at") > F.lit(end_of_day).cast("timestamp_ntz")
+        rules["future_time"] = F.col("sent_at") > ntz(end_of_day)
         rules["delivered_before_sent"] = F.col("delivered_at") < F.col("sent_at")
     return rules
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petreach.functions.times import ntz
 from petreach.config import DEFAULT_RULES, AudienceRequest, Rules
 from petreach.functions.ids import id_text_of
 
@@ -16,7 +17,7 @@ def _event_col(event_type: str) -> str:
 def message_window(log: DataFrame, request: AudienceRequest) -> DataFrame:
     """Messages whose chosen event time is at or after the lookback midnight; no upper bound."""
     ts = F.col(_event_col(request.event_type))
-    return log.filter(ts >= F.lit(request.message_cutoff).cast("timestamp_ntz"))
+    return log.filter(ts >= ntz(request.message_cutoff))
 
 
 def filter_non_exempt_templates(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,7 +83,7 @@ def recent_purchasers(order_lines: DataFrame, request: AudienceRequest) -> DataF
     ``max(created_at) >= cutoff`` equals "some valid line is at or after the
     cutoff", so the filter runs at the scan and no per-customer maximum is kept.
     """
-    lines = valid_lines(order_lines).filter(F.col("created_at") >= F.lit(request.purchase_cutoff).cast("timestamp_ntz"))
+    lines = valid_lines(order_lines).filter(F.col("created_at") >= ntz(request.purchase_cutoff))
     return lines.select(id_text_of(lines).alias("customer_id")).distinct()
 
 

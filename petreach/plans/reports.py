@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petreach.functions.times import midnight, ntz
 from petreach.config import DEFAULT_RULES, AudienceRequest, Rules
 from petreach.functions.ids import id_text_of
 from petreach.operators import activity, enrich, selection
@@ -108,12 +109,12 @@ def suppression_window_sweep(plan: AudiencePlan, event_types=("sent", "delivered
     """Pool size for each event type and lookback, in one aggregation over the labelled rows."""
     rows = _latest_times(plan)
     as_of = plan.request.as_of
-    purchase_cut = F.lit(plan.request.purchase_cutoff).cast("timestamp_ntz")
+    purchase_cut = ntz(plan.request.purchase_cutoff)
     buyer = F.col("last_purchase_at") >= purchase_cut
     pairs = []
     for ev in event_types:
         for d in days:
-            cut = F.lit(_dt.datetime.combine(as_of - _dt.timedelta(days=d), _dt.time())).cast("timestamp_ntz")
+            cut = midnight(as_of, d)
             last = F.col(f"last_{ev}")
             kept = buyer & (last.isNull() | (last < cut))
             pairs.append((f"{ev}|{d}", F.count_if(kept)))

@@ -99,13 +99,20 @@ def last_purchase_state(stream: DataFrame) -> DataFrame:
 
 
 def hourly_volume_state(stream: DataFrame) -> DataFrame:
-    """Per event-time hour: messages, distinct recipients and failures."""
+    """Per event-time hour: messages, distinct recipients and failures.
+
+    Hours are cut on the zone-less send time itself, so no session zone (or
+    daylight-saving fold) can merge or split an hour; the hourly state is one
+    row per hour.
+    """
     rows = _dedup(stream, "message_id", "sent_at")
-    return rows.groupBy(F.window("_event_ts", "1 hour").alias("w")).agg(
+    t = F.col("sent_at")
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return rows.groupBy(hour.alias("window_start")).agg(
         F.count("*").alias("messages"),
         F.size(F.collect_set("customer_id")).cast("long").alias("customers"),
         F.count_if(F.col("failed_at").isNotNull()).alias("failed"),
-    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "messages", "customers", "failed")
+    )
 
 
 def run_state_job(spark: SparkSession, source: str, name: str, build, keys: list[str], out_dir: str,

@@ -219,3 +219,20 @@ def test_household_duplicates_found_through_shared_phone(spark):
     plan = AudiencePlan(FrameTables(spark, frames), STANDARD_REQUEST)
     out = reports.household_duplicates(plan.audience, identity_clusters(ident)).collect()
     assert [(r.cluster_id, r.cluster_size, r.rows, r.emails, r.first_email) for r in out] == [(1, 2, 2, 2, "a@x")]
+
+
+def test_cutoffs_do_not_move_with_the_session_zone(spark, small_dir):
+    from petreach.plans import jobs
+    from petreach.streaming import jobs as stream_jobs
+
+    base = sorted(tuple(r) for r in jobs.contacted_customers(spark, small_dir).collect())
+    hours = stream_jobs.hourly_send_volume_stream
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = sorted(tuple(r) for r in jobs.contacted_customers(spark, small_dir).collect())
+        schema = dict(hours(spark, small_dir).dtypes)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == base
+    assert schema["window_start"] == "timestamp_ntz"
