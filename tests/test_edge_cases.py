@@ -236,3 +236,16 @@ def test_cutoffs_do_not_move_with_the_session_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert shifted == base
     assert schema["window_start"] == "timestamp_ntz"
+
+
+def test_preview_counts_the_capped_audience_and_shows_fifty(spark, data_root):
+    import os
+
+    from petreach.sources.tables import SourceTables
+
+    plan = AudiencePlan(SourceTables(spark, os.path.join(data_root, "sf0.01")), STANDARD_REQUEST.with_(daily_target=60))
+    assert plan.pool.count() > 60
+    rows = plan.preview().orderBy("position").collect()
+    assert len(rows) == 50 and {r.total_rows for r in rows} == {60}
+    full = plan.final().limit(50).collect()
+    assert [r.email for r in rows] == [r.email for r in full]
