@@ -30,6 +30,8 @@ from petreach.sources.tables import SourceTables
 
 RULES = DEFAULT_RULES
 FAILED_MODE_TEMPLATES = ("promo_weekend_sale", "journey_cart")
+# Largest audience written as a single CSV file.
+SINGLE_FILE_ROWS = 1_000_000
 
 
 def _tables(spark: SparkSession, folder: str) -> SourceTables:
@@ -69,7 +71,9 @@ def _export(plan: AudiencePlan, name: str) -> DataFrame:
         for df in collapses.values():
             df.unpersist()
     path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
-    sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS), single_file=True)
+    # One ordered file for a daily-sized audience; range-ordered part files beyond that.
+    single = plan.request.daily_target <= SINGLE_FILE_ROWS
+    sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS), single_file=single)
     return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
 
 

@@ -44,24 +44,28 @@ def read_table(spark: SparkSession, target: str, schema) -> DataFrame:
 def upsert(updates: DataFrame, target: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> int:
     """Replace or insert ``updates`` (one row per key) in ``target``; returns the buckets rewritten."""
     spark = updates.sparkSession
-    new = checkpoint_frame(updates.withColumn(BUCKET, _bucket_of(keys, buckets)))
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
-    if _exists(spark, target):
-        old = spark.read.parquet(target).filter(F.col(BUCKET).isin(*touched))
-        kept = old.join(new.select(*keys), keys, "left_anti").select(*new.columns)
-        # Cut the lineage to the files about to be replaced before overwriting them.
-        merged = checkpoint_frame(kept.unionByName(new))
-    else:
-        merged = new
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
-    return len(touched)
+    # The micro-batch is read several times below; cache it for the length of the upsert.
+    new = updates.withColumn(BUCKET, _bucket_of(keys, buckets)).persist()
+    try:
+        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            return 0
+        if _exists(spark, target):
+            old = spark.read.parquet(target).filter(F.col(BUCKET).isin(*touched))
+            kept = old.join(new.select(*keys), keys, "left_anti").select(*new.columns)
+            # Cut the lineage to the files about to be replaced before overwriting them.
+            merged = checkpoint_frame(kept.unionByName(new))
+        else:
+            merged = new
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(target)
+        )
+        return len(touched)
+    finally:
+        new.unpersist()
 
 
 def table_path(out_dir: str) -> str:
