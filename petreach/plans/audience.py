@@ -18,7 +18,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from petreach.config import DEFAULT_RULES, AudienceRequest, Rules
 from petreach.operators import cap, customers, enrich, labels, segments, selection, signals
