@@ -13,17 +13,24 @@ cast to the session zone only for the watermark and the hourly windows.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import _parse_datatype_string
 from pyspark.sql import functions as F
 
 from petreach.config import DEFAULT_RULES, Rules
 from petreach.functions.ids import id_text_of
 from petreach.schemas import INPUT_SCHEMAS
-from petreach.session import work_path
+from petreach.functions.times import ntz
+from petreach.session import checkpoint_frame, work_path
 from petreach.streaming.upsert import read_table, upsert
 
+def _struct(ddl: str):
+    return _parse_datatype_string(ddl)
+
+
 # Rows arrive up to five days after their event time; seven days of lateness are accepted.
 LATENESS = "7 days"
 
@@ -51,9 +58,12 @@ def _dedup(stream: DataFrame, key: str, time_col: str) -> DataFrame:
     )
 
 
-def _run(query_df: DataFrame, checkpoint: str, target: str, keys: list[str], mode: str = "update") -> None:
+def _run(query_df: DataFrame, checkpoint: str, target: str, keys: list[str], mode: str = "update",
+         after=None) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, target, keys)
+        if after is not None:
+            after(batch.sparkSession, batch_id)
 
     q = (
         query_df.writeStream.outputMode(mode)
@@ -116,15 +126,45 @@ def hourly_volume_state(stream: DataFrame) -> DataFrame:
 
 
 def run_state_job(spark: SparkSession, source: str, name: str, build, keys: list[str], out_dir: str,
-                  files_per_trigger: int | None = None) -> DataFrame:
-    """Run a stateful stream to the end of its input, upserting into ``out_dir/table``; return the table."""
+                  files_per_trigger: int | None = None, after=None) -> DataFrame:
+    """Run a stateful stream to the end of its input, upserting into ``out_dir/table``; return the table.
+
+    ``after(spark, batch_id)`` runs once each micro-batch is merged.
+    """
     stream = read_stream(spark, source, name, files_per_trigger)
     state = build(stream)
     target = os.path.join(out_dir, "table")
-    _run(state, os.path.join(out_dir, "checkpoint"), target, keys)
+    _run(state, os.path.join(out_dir, "checkpoint"), target, keys, after=after)
     return read_table(spark, target, state.schema)
 
 
+HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, messages BIGINT, customers BIGINT, failed BIGINT"
+
+
+def emit_closed_hours(live: str, closed: str, lateness_days: int = 7):
+    """A per-batch step that appends, once, every hour no later row can still change.
+
+    The send-time watermark trails the latest hour seen by the lateness bound;
+    hours ending at or before it are final.  Each is appended to ``closed`` the
+    first time it qualifies (an anti join on ``window_start`` keeps replays from
+    appending it twice).
+    """
+
+    def step(spark: SparkSession, batch_id: int) -> None:
+        table = read_table(spark, live, _struct(HOURLY_SCHEMA))
+        latest = table.agg(F.max("window_start").alias("m")).collect()[0]["m"]
+        if latest is None:
+            return
+        # Never ahead of the stream's own watermark (latest event time minus the lateness).
+        watermark = ntz(latest - _dt.timedelta(days=lateness_days))
+        final = table.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
+        done = read_table(spark, closed, _struct(HOURLY_SCHEMA))
+        fresh = checkpoint_frame(final.join(done.select("window_start"), "window_start", "left_anti"))
+        fresh.write.mode("append").parquet(closed)
+
+    return step
+
+
 def land_messages(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append each message once to a table partitioned by send date; return the landed table."""
     stream = read_stream(spark, source, "message_log", files_per_trigger)
@@ -167,10 +207,15 @@ def last_purchase_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_send_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly message volume by event time, tolerating rows up to seven days late."""
+    """Hourly message volume by event time, tolerating rows up to seven days late.
+
+    The live table holds every hour's current counts; ``closed/`` receives each
+    hour once, when the watermark has passed it and it can no longer change.
+    """
     out = work_path(spark, "streams", "hourly_volume", os.urandom(6).hex())
+    step = emit_closed_hours(os.path.join(out, "table"), os.path.join(out, "closed"))
     return run_state_job(spark, _source(folder, "message_log"), "message_log", hourly_volume_state,
-                         ["window_start"], out)
+                         ["window_start"], out, after=step)
 
 
 def message_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:

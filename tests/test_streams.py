@@ -88,3 +88,19 @@ def test_upsert_rewrites_only_touched_buckets_and_replays_cleanly(spark):
     assert sum(1 for d in before if before[d] != after.get(d)) <= 2
     rows = dict(tuple(r) for r in read_table(spark, target, first.schema).collect())
     assert len(rows) == 201 and rows["c7"] == 700 and rows["new"] == 1 and rows["c8"] == 8
+
+
+def test_closed_hours_are_emitted_once_with_final_counts(spark, small_dir):
+    src, log = _split_log(spark, small_dir, 4)
+    out = tempfile.mkdtemp(prefix="stream-hours-")
+    step = sj.emit_closed_hours(os.path.join(out, "table"), os.path.join(out, "closed"))
+    live = sj.run_state_job(spark, src, "message_log", sj.hourly_volume_state, ["window_start"], out,
+                            files_per_trigger=1, after=step)
+    closed = spark.read.parquet(os.path.join(out, "closed"))
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    cols = ["window_start", "messages", "customers", "failed"]
+    live_rows = {r[0]: tuple(r) for r in live.select(*cols).collect()}
+    for r in closed.select(*cols).collect():
+        assert live_rows[r[0]] == tuple(r)
+    latest = max(live_rows)
+    assert all(r[0] <= latest for r in closed.select("window_start").collect())
