@@ -57,8 +57,9 @@ def upsert(updates: DataFrame, target: str, keys: list[str], buckets: int = DEFA
             merged = checkpoint_frame(kept.unionByName(new))
         else:
             merged = new
+        # One writer per bucket, so each bucket holds one file per version.
         (
-            merged.write.mode("overwrite")
+            merged.repartition(F.col(BUCKET)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(target)
