@@ -15,15 +15,35 @@ from pyspark.sql import types as T
 _WHOLE_TEXT = r"^(-*[0-9]+)[.]0$"
 
 
-def double_id_text(c: Column) -> Column:
-    """Decimal text of a double id, without fraction or exponent when it is whole."""
-    whole = c.try_cast(T.DecimalType(38, 0)).cast("string")
-    fraction = F.regexp_replace(c.try_cast(T.DecimalType(38, 18)).cast("string"), r"0+$", "")
-    return (
-        F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string"))
-        .when(c == F.floor(c), whole)
-        .otherwise(fraction)
+def plain_decimal(c: Column) -> Column:
+    """Shortest decimal text of a double with no exponent: ``1.2345678E7`` gives ``'12345678'``.
+
+    Spark prints large and tiny doubles in scientific form; the mantissa
+    digits are shifted by the exponent with string functions, so the result is
+    exact at any magnitude.  Whole values carry no fraction.
+    """
+    s = c.cast("string")
+    body = F.regexp_replace(s, "^-", "")
+    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    parts = F.split(F.regexp_extract(body, r"^([0-9.]+)E", 1), r"[.]")
+    exp = F.regexp_extract(body, r"E(-?[0-9]+)$", 1).cast("int")
+    digits = F.concat(parts[0], F.regexp_replace(F.coalesce(parts[1], F.lit("")), "0+$", ""))
+    point = exp + F.lit(1)
+    large = F.when(F.length(digits) <= point, F.rpad(digits, point, "0")).otherwise(
+        F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
     )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    scientific = F.when(exp >= 0, large).otherwise(small)
+    plain = F.regexp_replace(body, r"[.]0$", "")
+    return F.concat(sign, F.when(body.contains("E"), scientific).otherwise(plain))
+
+
+def double_id_text(c: Column) -> Column:
+    """Decimal text of a double id, without fraction or exponent when it is whole; NaN, infinities and NULL give NULL."""
+    finite = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    # Fast path for ordinary ids: whole values that fit a long print through the long.
+    long_whole = (c == F.floor(c)) & (F.abs(c) < F.lit(9.0e18))
+    return F.when(finite & long_whole, c.cast("long").cast("string")).when(finite, plain_decimal(c))
 
 
 def string_id_text(c: Column) -> Column:

@@ -29,9 +29,12 @@ def test_normalize_email(spark):
 
 
 def test_double_ids(spark):
-    df = spark.createDataFrame([(12345678.0,), (1.5,), (6000000012345.0,), (float("nan"),), (None,)], "d DOUBLE")
+    rows = [(12345678.0,), (1.5,), (6000000012345.0,), (float("nan"),), (None,), (1e20,), (1.5e-7,), (-2.5,),
+            (float("inf"),), (-0.0,), (123456789.125,)]
+    df = spark.createDataFrame(rows, "d DOUBLE")
     got = [r[0] for r in df.select(customer_id_text("d", T.DoubleType())).collect()]
-    assert got == ["12345678", "1.5", "6000000012345", None, None]
+    assert got == ["12345678", "1.5", "6000000012345", None, None, "100000000000000000000", "0.00000015", "-2.5",
+                   None, "0", "123456789.125"]
 
 
 def test_text_ids(spark):
