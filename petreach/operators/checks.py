@@ -43,25 +43,35 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def check_unique(relations: Mapping[str, DataFrame], key: str, name_col: str, key_col: str) -> DataFrame:
-    """``duplicate_keys`` over several named relations, stacked into one result."""
+def check_unique(relations: Mapping[str, DataFrame], key: str, name_col: str, key_col: str,
+                 strict_mode: bool = False) -> DataFrame:
+    """``duplicate_keys`` over several named relations, stacked into one result.
+
+    ``strict_mode`` fails when any relation repeats a key.
+    """
     out = None
     for name, df in relations.items():
         part = duplicate_keys(df, key).select(
             F.lit(name).alias(name_col), F.col(key).cast("string").alias(key_col), "count"
         )
         out = part if out is None else out.unionByName(part)
-    return out
+    return strict(out, f"{key} must be unique") if strict_mode else out
 
 
-def check_segment_domain(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Normalised segments without a raw rank, split by whether the row has an email."""
+def check_segment_domain(candidates: DataFrame, rules: Rules = DEFAULT_RULES, strict_mode: bool = False) -> DataFrame:
+    """Normalised segments without a raw rank, split by whether the row has an email.
+
+    ``strict_mode`` fails when a row with an email has an unknown segment.
+    """
     seg = normalize_segment("segment")
     unknown = candidates.filter(lookup(rules.raw_segment_ranks, seg).isNull())
-    return unknown.groupBy(seg.alias("segment")).agg(
+    out = unknown.groupBy(seg.alias("segment")).agg(
         F.count_if(F.col("email").isNotNull()).alias("with_email"),
         F.count_if(F.col("email").isNull()).alias("without_email"),
     )
+    if strict_mode:
+        strict(out.filter(F.col("with_email") > 0), "segments with an email must have a rank")
+    return out
 
 
 def check_signal_email_not_null(recency: DataFrame, behavior: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -86,11 +96,17 @@ def check_signal_email_not_null(recency: DataFrame, behavior: DataFrame, id_map:
     ).select("r.*")
 
 
-def check_row_cap(audience: DataFrame, target: int) -> DataFrame:
-    """One row: audience size, the target and whether the size is over it."""
-    return audience.agg(F.count("*").alias("rows")).select(
+def check_row_cap(audience: DataFrame, target: int, strict_mode: bool = False) -> DataFrame:
+    """One row: audience size, the target and whether the size is over it.
+
+    ``strict_mode`` fails when the audience is over the target.
+    """
+    out = audience.agg(F.count("*").alias("rows")).select(
         "rows", F.lit(target).cast("long").alias("daily_target"), (F.col("rows") > F.lit(target)).alias("over")
     )
+    if strict_mode:
+        strict(out.filter("over"), "the audience must not exceed the daily target")
+    return out
 
 
 def audience_quality_report(identities: DataFrame, profiles: DataFrame, candidates: DataFrame, signals: DataFrame,

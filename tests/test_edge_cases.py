@@ -252,3 +252,20 @@ def test_preview_counts_the_capped_audience_and_shows_fifty(spark, data_root):
     assert len(rows) == 50 and {r.total_rows for r in rows} == {60}
     full = plan.final().limit(50).collect()
     assert [r.email for r in rows] == [r.email for r in full]
+
+
+def test_strict_checks_fail_only_on_violations(spark):
+    from petreach.operators import checks
+
+    cands = _df(spark, "segment_candidates", [(None, "winback_test", "S", 1), ("a@x", "major_sku", "S", 1)])
+    assert checks.check_segment_domain(cands, strict_mode=True).count() == 1
+    bad = _df(spark, "segment_candidates", [("a@x", "winback_test", "S", 1)])
+    with pytest.raises(checks.CheckFailed):
+        checks.check_segment_domain(bad, strict_mode=True)
+    aud = spark.createDataFrame([("a",), ("b",)], "email STRING")
+    assert checks.check_row_cap(aud, 2, strict_mode=True).collect()[0].over is False
+    with pytest.raises(checks.CheckFailed):
+        checks.check_row_cap(aud, 1, strict_mode=True)
+    dup = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "email STRING")
+    with pytest.raises(checks.CheckFailed):
+        checks.check_unique({"r": dup}, "email", "relation", "email", strict_mode=True)
