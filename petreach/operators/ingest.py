@@ -18,6 +18,9 @@ from petreach.functions.times import ntz
 
 VALID_STATUSES = ("Valid", "Returned", "Cancelled", "Refunded")
 
+# Tables whose rows sharing this key are exact copies: repeats are found by the key alone.
+COPY_KEYS = {"message_log": ["message_id"], "order_lines": ["line_id"]}
+
 
 def _null_id(df: DataFrame) -> Column:
     c = df["customer_id"]
@@ -57,9 +60,14 @@ def bad_rows(name: str, df: DataFrame, as_of: _dt.date) -> DataFrame:
         F.explode(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()])).alias("rule"),
     ).filter(F.col("rule").isNotNull())
     # Copies beyond the first of each group of identical rows.
-    repeats = (
-        df.groupBy(*df.columns).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
-        .select(*df.columns, F.explode(F.array_repeat(F.lit("repeated_row"), (F.col("_n") - 1).cast("int"))).alias("rule"))
+    key = COPY_KEYS.get(name)
+    if key:
+        groups = df.groupBy(*key).agg(F.first(F.struct(*df.columns)).alias("_row"), F.count("*").alias("_n"))
+        groups = groups.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns], "_n")
+    else:
+        groups = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    repeats = groups.filter(F.col("_n") > 1).select(
+        *df.columns, F.explode(F.array_repeat(F.lit("repeated_row"), (F.col("_n") - 1).cast("int"))).alias("rule")
     )
     return flagged.unionByName(repeats)
 
