@@ -70,10 +70,11 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 def write_sorted_by_key(df: DataFrame, path: str, key: str, buckets: int | None = None) -> None:
     """Write a table range-partitioned and sorted by ``key`` so lookups and merges by key prune files.
 
-    ``buckets`` defaults to the session's shuffle partition count.
+    Without ``buckets`` the range count is left to adaptive execution, which
+    coalesces small ranges so file sizes follow the data.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(buckets, key) if buckets else df.repartitionByRange(key)
+    ranged.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 def json_records(df: DataFrame) -> DataFrame:

@@ -58,21 +58,36 @@ def _dedup(stream: DataFrame, key: str, time_col: str) -> DataFrame:
     )
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None):
+    """Start a stream with ``state_partitions`` state-store partitions.
+
+    A stateful query fixes its partition count in the checkpoint at its first
+    start, taken from the session's shuffle partitions; the stream runs on a
+    cloned session, so the setting is restored right after the start.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _run(query_df: DataFrame, checkpoint: str, target: str, keys: list[str], mode: str = "update",
-         after=None) -> None:
+         after=None, state_partitions: int | None = None) -> None:
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, target, keys)
         if after is not None:
             after(batch.sparkSession, batch_id)
 
-    q = (
+    writer = (
         query_df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    _start(writer, query_df.sparkSession, state_partitions).awaitTermination()
 
 
 def last_contact_state(stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -170,14 +185,13 @@ def land_messages(spark: SparkSession, source: str, out_dir: str, files_per_trig
     stream = read_stream(spark, source, "message_log", files_per_trigger)
     clean = _dedup(stream, "message_id", "sent_at").drop("_event_ts").withColumn("sent_date", F.to_date("sent_at"))
     table = os.path.join(out_dir, "table")
-    q = (
+    writer = (
         clean.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .partitionBy("sent_date")
         .trigger(availableNow=True)
-        .start(table)
     )
-    q.awaitTermination()
+    _start(writer, spark, None, table).awaitTermination()
     return spark.read.schema(INPUT_SCHEMAS["message_log"]).parquet(table).select(*INPUT_SCHEMAS["message_log"].names)
 
 
