@@ -125,3 +125,30 @@ class FrameTables(SourceTables):
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._frames[name]
+
+
+class JdbcTables(SourceTables):
+    """The inputs read from an operational database over JDBC, each cast to its declared schema.
+
+    ``slices`` maps a table name to ``(dbtable, partition_column, lower, upper,
+    num_partitions)``; a table without an entry is read as ``dbtable = name``
+    in one connection.  Filters and projections of the jobs are pushed into
+    each slice's query.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, slices: Mapping[str, tuple] | None = None,
+                 properties: Mapping | None = None):
+        super().__init__(spark, root="")
+        self.url = url
+        self.slices = dict(slices or {})
+        self.properties = dict(properties or {})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in INPUT_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._frames:
+            dbtable, column, lower, upper, parts = self.slices.get(name, (name, None, None, None, None))
+            self._frames[name] = read_jdbc(
+                self.spark, self.url, name, dbtable, column, lower, upper, parts, self.properties
+            )
+        return self._frames[name]
