@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petreach.config import DEFAULT_RULES, Rules
 from petreach.functions.ids import double_id_text, id_text_of
@@ -31,6 +32,14 @@ def stage_category_signals(signals: DataFrame) -> DataFrame:
     )
 
 
+def _raw_id_present(signals: DataFrame) -> Column:
+    """The id is present before conversion (NaN and infinities count as missing), so the filter reaches the scan."""
+    c = signals["customer_id"]
+    if isinstance(signals.schema["customer_id"].dataType, (T.DoubleType, T.FloatType)):
+        return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return c.isNotNull()
+
+
 def _category_ok(rules: Rules) -> Column:
     cat = F.col("ah_category")
     return cat.isNotNull() & ~cat.isin(*rules.excluded_categories)
@@ -71,9 +80,8 @@ def signal_winners(signals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     Both kinds share one partial-then-final aggregate on ``customer_id``, so a
     customer with many score rows is reduced map-side before the shuffle.
     """
-    base = signals.select(id_text_of(signals).alias("customer_id"), "ah_category", "recency_score", "behavior_score").filter(
-        F.col("customer_id").isNotNull() & _category_ok(rules)
-    )
+    raw = signals.filter(_category_ok(rules) & _raw_id_present(signals))
+    base = raw.select(id_text_of(raw).alias("customer_id"), "ah_category", "recency_score", "behavior_score")
     return (
         base.groupBy("customer_id")
         .agg(*[_best(k, _score_ok(k)).alias(k) for k in KINDS])
