@@ -39,20 +39,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_frame(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the shared folder, cutting its lineage.
+    """Reliable, eager checkpoint of ``df`` in the shared folder, cutting its lineage.
 
-    The frame is persisted while the checkpoint is written: writing a reliable
-    checkpoint runs a second job over the same partitions, which then reads
-    the cached blocks instead of recomputing the plan.
+    The checkpoint files survive the loss of any executor, and the returned
+    frame reads them instead of recomputing the plan.
     """
-    from pyspark import StorageLevel
-
     checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
