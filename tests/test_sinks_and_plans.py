@@ -79,3 +79,12 @@ def test_warehouse_read_retries_with_defaults(spark, small_dir):
     n = run_with_read_retry(spark, os.path.join(small_dir, "category_signals.parquet"), "category_signals", action,
                             options={"mergeSchema": "false"})
     assert n > 0 and len(calls) == 2
+
+
+def test_history_job_reruns_leave_one_copy(spark, small_dir):
+    from petreach.plans import jobs
+
+    first = jobs.audience_history_append(spark, small_dir).count()
+    again = jobs.audience_history_append(spark, small_dir)
+    assert again.count() == first > 0
+    assert again.groupBy("email").count().filter("count > 1").count() == 0
