@@ -50,3 +50,13 @@ def test_repartitioned_inputs_change_nothing(spark, tables):
     a = AudiencePlan(tables, STANDARD_REQUEST).final().collect()
     b = AudiencePlan(FrameTables(spark, frames), STANDARD_REQUEST).final().collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+@pytest.mark.parametrize("target", [7, 60, 100000])
+def test_distributed_cap_equals_top_k(spark, tables, target):
+    from petreach.operators import cap
+
+    pool = AudiencePlan(tables, STANDARD_REQUEST).pool
+    top_k = cap.daily_cap(pool, target).collect()
+    distributed = cap.daily_cap(pool, target, merge_limit=0).collect()
+    assert sorted(tuple(r) for r in top_k) == sorted(tuple(r) for r in distributed)
