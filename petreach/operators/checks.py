@@ -45,16 +45,22 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 def check_unique(relations: Mapping[str, DataFrame], key: str, name_col: str, key_col: str,
                  strict_mode: bool = False) -> DataFrame:
-    """``duplicate_keys`` over several named relations, stacked into one result.
+    """Key values repeated within any of several named relations, in one aggregation.
 
+    The relations' keys are stacked with their names and counted together, so
+    the check is a single exchange however many relations it covers.
     ``strict_mode`` fails when any relation repeats a key.
     """
-    out = None
+    stacked = None
     for name, df in relations.items():
-        part = duplicate_keys(df, key).select(
-            F.lit(name).alias(name_col), F.col(key).cast("string").alias(key_col), "count"
-        )
-        out = part if out is None else out.unionByName(part)
+        part = df.select(F.lit(name).alias(name_col), F.col(key).cast("string").alias(key_col))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    out = (
+        stacked.filter(F.col(key_col).isNotNull())
+        .groupBy(name_col, key_col)
+        .agg(F.count("*").alias("count"))
+        .filter(F.col("count") > 1)
+    )
     return strict(out, f"{key} must be unique") if strict_mode else out
 
 
