@@ -94,20 +94,23 @@ def _moments(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
-def _squared_distance() -> Column:
-    """Squared Mahalanobis distance, by forward substitution in the Cholesky factor of the scatter."""
-    low: dict[tuple[int, int], Column] = {}
-    solved: list[Column] = []
+def _factored(estimates: DataFrame) -> DataFrame:
+    """``estimates`` with the Cholesky factor of each scatter, one column for each entry."""
     for i, a in enumerate(_STATISTICS):
-        rest = F.col(a) - F.col(f"m_{a}")
-        for j in range(i):
-            entry = F.col(f"c_{a}_{_STATISTICS[j]}") - sum((low[i, k] * low[j, k] for k in range(j)), F.lit(0.0))
-            low[i, j] = entry / low[j, j]
-            rest = rest - low[i, j] * solved[j]
-        left = F.col(f"c_{a}_{a}") + LEAST_VARIANCE - sum((low[i, k] * low[i, k] for k in range(i)), F.lit(0.0))
-        low[i, i] = F.sqrt(F.greatest(left, F.lit(LEAST_VARIANCE / 10)))
-        solved.append(rest / low[i, i])
-    return sum((z * z for z in solved), F.lit(0.0))
+        for j, b in enumerate(_STATISTICS[:i]):
+            rest = F.col(f"c_{a}_{b}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+            estimates = estimates.withColumn(f"l_{i}_{j}", rest / F.col(f"l_{j}_{j}"))
+        left = F.col(f"c_{a}_{a}") + LEAST_VARIANCE - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{i}_{k}") for k in range(i)), F.lit(0.0))
+        estimates = estimates.withColumn(f"l_{i}_{i}", F.sqrt(F.greatest(left, F.lit(LEAST_VARIANCE / 10))))
+    return estimates
+
+
+def _with_distance(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with their squared Mahalanobis distance, by forward substitution in the factor."""
+    for i, a in enumerate(_STATISTICS):
+        rest = F.col(a) - F.col(f"m_{a}") - sum((F.col(f"l_{i}_{j}") * F.col(f"z_{j}") for j in range(i)), F.lit(0.0))
+        rows = rows.withColumn(f"z_{i}", rest / F.col(f"l_{i}_{i}"))
+    return rows.withColumn(name, sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(_STATISTICS))), F.lit(0.0)))
 
 
 def _steadied(groups: DataFrame, whole: DataFrame) -> DataFrame:
@@ -133,16 +136,14 @@ def judged(documents: DataFrame, language: str = "lang", source: str = "source")
     sound = rows.filter("NOT base_failed").select("_group", *_STATISTICS)
     core = sound
     for step in range(STEPS):
-        estimates = stored(_steadied(_moments(core, "_group"), _moments(core)))
+        estimates = stored(_factored(_steadied(_moments(core, "_group"), _moments(core))))
         if step == STEPS - 1:
             break
-        measured = sound.join(estimates, "_group").withColumn("_distance", _squared_distance()).select("_group", "_distance", *_STATISTICS)
+        measured = _with_distance(sound.join(estimates, "_group"), "_distance").select("_group", "_distance", *_STATISTICS)
         border = measured.groupBy("_group").agg(F.percentile_approx("_distance", CORE, 1000).alias("_border"))
         core = measured.join(border, "_group").filter("_distance <= _border")
-    far = _squared_distance()
     return (
-        rows.join(estimates, "_group", "left")
-        .withColumn("distance", far)
+        _with_distance(rows.join(estimates, "_group", "left"), "distance")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
     )
