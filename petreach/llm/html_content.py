@@ -152,15 +152,22 @@ class ContentModel:
         features = [np.ones((n, 2)) for n in (4, 3, 2, 5)]
         for html in [_EXAMPLE, *pages]:
             page = Page(html)
-            label = [0]
+            label, buried = [0], [False]
+            # Alike texts of a page count once, so long comment lists do not make clutter of all paragraphs.
+            texts = set()
             for i in range(1, len(page.parent)):
                 label.append({-1: 0, 1: 1}.get(page.name[i], label[page.parent[i]]))
-                edges[label[page.parent[i]], label[i]] += 1
+                # What lies within named clutter is decided by the name.
+                buried.append(buried[page.parent[i]] or page.name[page.parent[i]] == -1)
+                if not buried[i]:
+                    edges[label[page.parent[i]], label[i]] += 1
                 if page.text[i] is None:
-                    names[page.name[i], label[i]] += 1
+                    names[page.name[i], label[i]] += not buried[i]
                 else:
-                    for table, value in zip(features, page.features[i], strict=True):
-                        table[value, label[i]] += 1
+                    texts.add((page.features[i], label[i]))
+            for found, kind in texts:
+                for table, value in zip(features, found, strict=True):
+                    table[value, kind] += 1
         names = names / names.sum(axis=0)
         self.names = [math.log(p[1] / p[0]) for p in names]
         self.names[-1] = -_CERTAIN
