@@ -90,8 +90,8 @@ def suppression_impact_by_template(log: DataFrame, eligible: DataFrame, request:
     )
     pairs = (
         window.select(id_text_of(window).alias("customer_id"), "template_name")
-        .join(eligible.select("customer_id"), "customer_id", "left_semi")
         .distinct()
+        .join(eligible.select("customer_id"), "customer_id", "left_semi")
     )
     per_customer = pairs.groupBy("customer_id").agg(F.count("*").alias("_n"))
     return (
@@ -130,7 +130,7 @@ def cohort_transitions(cohorts: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         .groupBy(normalize_email("email").alias("email"), "month")
         .agg(F.coalesce(F.min("cohort"), F.lit(rules.default_customer_cohort)).alias("cohort"))
     )
-    nxt = F.date_format(F.add_months(F.to_date(F.col("month"), "yyyyMM"), 1), "yyyyMM")
+    nxt = F.date_format(F.add_months(F.to_date(F.try_to_timestamp("month", F.lit("yyyyMM"))), 1), "yyyyMM")
     a = monthly.select("email", F.col("month").alias("from_month"), nxt.alias("_to"), F.col("cohort").alias("from_cohort"))
     b = monthly.select("email", F.col("month").alias("_to"), F.col("cohort").alias("to_cohort"))
     return a.join(b, ["email", "_to"]).groupBy("from_month", "from_cohort", "to_cohort").agg(

@@ -77,12 +77,10 @@ def quarantine(tables, names, out_dir: str, as_of: _dt.date) -> DataFrame:
     counts = None
     for name in names:
         path = os.path.join(out_dir, name)
-        bad_rows(name, tables[name], as_of).write.mode("overwrite").partitionBy("rule").parquet(path)
-        spark = tables[name].sparkSession
-        try:
-            written = spark.read.parquet(path)
-        except Exception:
-            continue
+        bad = bad_rows(name, tables[name], as_of)
+        bad.write.mode("overwrite").partitionBy("rule").parquet(path)
+        # A table without bad rows leaves no file to take the schema from.
+        written = bad.sparkSession.read.schema(bad.schema).parquet(path)
         part = written.groupBy("rule").agg(F.count("*").alias("bad_rows")).select(
             F.lit(name).alias("table"), "rule", "bad_rows"
         )

@@ -1,4 +1,4 @@
-"""Key handling shared by every job: top-1 per key, key sets and semi-join restriction."""
+"""The first row per key."""
 
 from __future__ import annotations
 
@@ -17,40 +17,3 @@ def top1(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFra
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows whose keys are all present; an empty string is a valid key and stays."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.filter(cond) if cond is not None else df
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact duplicate rows removed (NULLs compare equal)."""
-    return df.distinct()
-
-
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL values of one key column."""
-    return df.select(key).filter(F.col(key).isNotNull()).distinct()
-
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of a large table whose key occurs in ``keys``; the key set is never collected.
-
-    A left semi join keeps each left row at most once whatever the number of
-    matches, and adaptive execution broadcasts the key set when its measured
-    size is small.
-    """
-    return df.join(keys, on=on, how="left_semi")
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack same-schema slices by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -59,8 +59,7 @@ def collapse_segments(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def unmatched_segment_skus(candidates: DataFrame, variants: DataFrame) -> DataFrame:
     """Candidate SKUs that no variant carries exactly, with rows and distinct emails."""
-    rows = candidates.filter(F.col("sku").isNotNull())
-    unmatched = rows.join(variants.select("sku"), "sku", "left_anti")
-    return unmatched.groupBy("sku").agg(
+    counted = candidates.filter(F.col("sku").isNotNull()).groupBy("sku").agg(
         F.count("*").alias("rows"), F.count_distinct(normalize_email("email")).alias("emails")
     )
+    return counted.join(variants.select("sku"), "sku", "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("petreach")
@@ -27,8 +27,8 @@ def export_csv(df: DataFrame, path: str, order: list[str] | None = None, columns
     ``order`` sorts the output globally (range-partitioned, so part files are
     in order too); ``columns`` picks the written columns after sorting.
     ``single_file`` sorts inside one task and writes one part file: use it only
-    for a bounded result such as a capped daily audience.  The count is read
-    back from the written files.
+    for a bounded result such as a capped daily audience.  The rows are counted
+    as they are written, so a value with a line break counts once.
     """
     if single_file:
         out = df.coalesce(1)
@@ -37,8 +37,9 @@ def export_csv(df: DataFrame, path: str, order: list[str] | None = None, columns
         out = df.orderBy(*order) if order else df
     if columns:
         out = out.select(*columns)
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    written = df.sparkSession.read.options(**CSV_OPTIONS).schema(out.schema).csv(path).count()
+    counted = Observation()
+    out.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    written = counted.get["rows"]
     log.info("wrote %d rows to %s", written, path)
     return written
 
