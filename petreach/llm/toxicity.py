@@ -44,6 +44,8 @@ _NOT_LETTERS = re.compile(r"[\W_]+")
 _SENTENCE_END = re.compile(r"[.!?\n]+\s*")
 #: Words whose margins are remembered in a task before starting anew.
 _REMEMBERED = 200_000
+#: Words whose subsequences are in memory together.
+_WORDS_AT_ONCE = 4000
 
 
 class ToxicityModel(NamedTuple):
@@ -86,10 +88,12 @@ def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def margins(weights: np.ndarray, offset: float, words: list[str]) -> np.ndarray:
     """Signed distance of each word from the machine's border."""
-    if not words:
-        return np.zeros(0)
-    word, sub, value = _subsequences(words)
-    return np.bincount(word, weights[sub] * value, len(words)) + offset
+    out = np.full(len(words), offset)
+    for at in range(0, len(words), _WORDS_AT_ONCE):
+        part = words[at : at + _WORDS_AT_ONCE]
+        word, sub, value = _subsequences(part)
+        out[at : at + len(part)] += np.bincount(word, weights[sub] * value, len(part))
+    return out
 
 
 def _kernel_machine(positive: Counter, negative: Counter) -> tuple[np.ndarray, float]:
@@ -101,21 +105,28 @@ def _kernel_machine(positive: Counter, negative: Counter) -> tuple[np.ndarray, f
     cost[sign < 0] *= cost[sign > 0].sum() / cost[sign < 0].sum() * _CARE
     half = LANDMARKS // 2
     landmarks = [w for w, _ in positive.most_common(half)] + [w for w, _ in negative.most_common(LANDMARKS - half)]
-    base = np.zeros((len(landmarks), _LETTERS**3), dtype=np.float32)
     word, sub, value = _subsequences(landmarks)
-    np.add.at(base, (word, sub), value)
+    # Only subsequences of landmarks bear on any kernel value, so the others need no column.
+    known, column = np.unique(sub, return_inverse=True)
+    base = np.zeros((len(landmarks), len(known)), dtype=np.float32)
+    np.add.at(base, (word, column), value)
     size, vectors = np.linalg.eigh((base @ base.T).astype(float))
     keep = size > 1e-6 * size.max()
     root = vectors[:, keep] / np.sqrt(size[keep])
     folded = (base.T @ root).astype(np.float32)
+    place = np.full(_LETTERS**3, -1)
+    place[known] = np.arange(len(known))
     features = np.zeros((len(words), folded.shape[1] + 1))
     features[:, -1] = 1
-    for at in range(0, len(words), 2000):
-        word, sub, value = _subsequences(words[at : at + 2000])
+    for at in range(0, len(words), 200):
+        word, sub, value = _subsequences(words[at : at + 200])
+        shared = place[sub] >= 0
+        word, sub, value = word[shared], sub[shared], value[shared]
         order = np.argsort(word, kind="stable")
-        word, rows = word[order], folded[sub[order]] * value[order, None]
-        opening = np.flatnonzero(np.diff(word, prepend=-1))
-        features[at + word[opening], :-1] = np.add.reduceat(rows, opening)
+        word, rows = word[order], folded[place[sub[order]]] * value[order, None]
+        if len(word):
+            opening = np.flatnonzero(np.diff(word, prepend=-1))
+            features[at + word[opening], :-1] = np.add.reduceat(rows, opening)
     beta = np.zeros(features.shape[1])
     ridge = np.eye(len(beta)) * 0.5
     ridge[-1, -1] = 1e-6
@@ -127,7 +138,9 @@ def _kernel_machine(positive: Counter, negative: Counter) -> tuple[np.ndarray, f
         beta = new
         if done:
             break
-    return folded @ beta[:-1].astype(np.float32), float(beta[-1])
+    weights = np.zeros(_LETTERS**3, dtype=np.float32)
+    weights[known] = folded @ beta[:-1].astype(np.float32)
+    return weights, float(beta[-1])
 
 
 def _telling_words(texts: list[str], toxic: np.ndarray) -> tuple[Counter, Counter]:
