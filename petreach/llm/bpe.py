@@ -74,7 +74,7 @@ class WordEncoder:
         words = list(words)
         out: list[list[int]] = []
         for at in range(0, len(words), 10_000):
-            out += [e.ids for e in self._plain.encode_batch(words[at : at + 10_000], add_special_tokens=False)]
+            out += [e.ids for e in self._plain.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)]
         return out
 
     def ids(self, text: str) -> np.ndarray:
