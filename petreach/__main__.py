@@ -65,8 +65,7 @@ def main(argv=None) -> int:
         return 0
     plan = AudiencePlan(tables, _request(args))
     if args.command == "export":
-        n = export_csv(plan.audience, args.out, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS),
-                       single_file=args.target <= 1_000_000)
+        n = export_csv(plan.audience, args.out, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS))
         print(json.dumps({"rows": n, "path": args.out}))
     elif args.command == "preview":
         rows = preview_json(plan.preview()).orderBy("position").collect()

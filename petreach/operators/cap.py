@@ -1,12 +1,8 @@
 """The daily budget: fill tier by tier in label-rank order, cutting the tier where it runs out.
 
-One sort on ``(priority_rank, email)`` followed by a limit is exactly the
-tier-by-tier fill.  For a budget that is small next to the data the limit runs
-as a per-partition top-k merged in one task.  When ``target x partitions``
-would make that merge large, the exact distributed path counts the eight
-tiers, passes whole tiers with a filter and numbers only the cut tier through a
-range-partitioned sort whose partition sizes (one number per partition) are
-the only values that reach the driver.
+The eight tiers are counted, whole tiers pass with a filter, and only the cut
+tier is sorted by email and numbered.  Its partition sizes (one number per
+partition) are all that reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,27 +12,11 @@ from pyspark.sql import functions as F
 
 from petreach.session import checkpoint_frame
 
-# Largest ``target x input partitions`` merged by the single-task top-k.
-TOPK_MERGE_LIMIT = 5_000_000
 
-
-def _order():
-    return [F.col("priority_rank").asc(), F.col("email").asc()]
-
-
-def daily_cap(pool: DataFrame, target: int, merge_limit: int = TOPK_MERGE_LIMIT) -> DataFrame:
+def daily_cap(pool: DataFrame, target: int) -> DataFrame:
     """The first ``target`` rows by label rank then email; rows without a rank are dropped."""
-    ranked = pool.filter(F.col("priority_rank").isNotNull())
-    # Upper bound on the partitions that feed the top-k merge (the pool comes out of a shuffle).
-    partitions = max(1, int(pool.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if merge_limit is None or target * partitions <= merge_limit:
-        return ranked.orderBy(*_order()).limit(target)
-    return _distributed_cap(ranked, target)
-
-
-def _distributed_cap(ranked: DataFrame, target: int) -> DataFrame:
-    spark = ranked.sparkSession
-    stable = checkpoint_frame(ranked)
+    spark = pool.sparkSession
+    stable = checkpoint_frame(pool.filter(F.col("priority_rank").isNotNull()))
     tiers = stable.groupBy("priority_rank").agg(F.count("*").alias("n")).orderBy("priority_rank").collect()
     whole, remaining, cut_rank = [], target, None
     for row in tiers:

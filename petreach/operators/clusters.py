@@ -17,6 +17,7 @@ lineage, keeping the plan size constant however many rounds run.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 from petreach.functions.text import normalize_email
 from petreach.session import work_path
 
-MAX_ROUNDS = 100
-
 
 def phone_key(c) -> Column:
     """Last ten digits of a phone after removing every non-digit; NULL when fewer than ten remain."""
@@ -76,7 +75,7 @@ class _BucketedTables:
         self.names = [keep] if keep else []
 
 
-def identity_clusters(identities: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(identities: DataFrame) -> DataFrame:
     """Per id: the smallest id of its connected component and the component's size."""
     spark = identities.sparkSession
     tables = _BucketedTables(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -86,7 +85,7 @@ def identity_clusters(identities: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
     labels = tables.write(
         identities.select("customer_id").distinct().withColumn("label", F.col("customer_id")), "labels_0", "customer_id"
     )
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         key_min = links_by_id.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = links_by_key.join(key_min, "key").groupBy("customer_id").agg(F.min("key_label").alias("best"))
         stepped = labels.join(via_keys, "customer_id", "left").select(
@@ -106,8 +105,6 @@ def identity_clusters(identities: DataFrame, max_rounds: int = MAX_ROUNDS) -> Da
         labels = written.drop("_changed")
         if not changed:
             break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     tables.forget(keep=tables.names[-1])
     final = labels.select("customer_id", "label")
     sizes = final.groupBy("label").agg(F.count("*").alias("cluster_size"))

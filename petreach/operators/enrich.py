@@ -3,7 +3,7 @@
 Each enrichment side is reduced to one row per join key before it meets the
 audience, so enrichment never adds or drops audience rows.  When enriching a
 small selection, the large tables are first cut to the selection's keys with
-semi joins (the selection is broadcast when its measured size allows).
+semi joins; adaptive execution broadcasts the selection when its measured size allows.
 """
 
 from __future__ import annotations
@@ -129,9 +129,19 @@ def offer_lines(identities: DataFrame, profiles: DataFrame, pets: DataFrame, tag
     return people.filter("has_identity").select("customer_id", "coupon", "coupon_discount", "bank", "copy_2")
 
 
+def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """``rows`` (email, sku) with the columns of ``products`` (sku) for their SKU.
+
+    Rows without a SKU join on their email behind a zero character, which no SKU
+    has, so they spread over all tasks and match nothing.
+    """
+    key = F.coalesce("sku", F.concat(F.lit("\0"), F.col("email")))
+    return rows.withColumn("_sku", key).join(products.withColumnRenamed("sku", "_sku"), "_sku", "left").drop("_sku")
+
+
 def product_links(labeled: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per labelled email: product name to show and landing link."""
-    joined = labeled.join(products.select("sku", "title", "handle"), "sku", "left")
+    joined = with_product(labeled, products.select("sku", "title", "handle"))
     return joined.select(
         "email",
         offers.landing_url("handle", "comms_cohort", rules).alias("handle"),
@@ -139,39 +149,26 @@ def product_links(labeled: DataFrame, products: DataFrame, rules: Rules = DEFAUL
     )
 
 
-# Largest selection whose key sets are broadcast into the enrichment scans.
-BROADCAST_KEY_ROWS = 1_000_000
-
-
 def enrich_payload(
     selected: DataFrame,
     tables,
     request: AudienceRequest,
     rules: Rules = DEFAULT_RULES,
     restrict: bool = True,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Add the twelve message columns to labelled rows, keeping every row exactly once.
 
     ``restrict`` cuts each source to the selection's ids, emails or SKUs first
     (right for a daily selection far smaller than the tables); without it the
     lookups are built over whole tables, as for the uncapped candidate list.
-    ``max_rows`` is a proven upper bound on the selection (the daily target):
-    within ``BROADCAST_KEY_ROWS`` the key sets are broadcast, so the large
-    tables are filtered in their scan tasks with no shuffle of their own.
     """
-    ids = selected.select("customer_id")
     identities, profiles, pets, tags = tables["identities"], tables["profiles"], tables["pets"], tables["customer_tags"]
     variants, products, cohorts = tables["variants"], tables["products"], tables["monthly_cohorts"]
-    small = max_rows is not None and max_rows <= BROADCAST_KEY_ROWS
 
-    def keys(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df.distinct()
-
-    id_keys = keys(ids) if restrict else None
+    id_keys = selected.select("customer_id").distinct() if restrict else None
     if restrict:
-        variants = variants.join(keys(selected.select("sku")), "sku", "left_semi")
-        emails = keys(selected.select("email"))
+        variants = variants.join(selected.select("sku").distinct(), "sku", "left_semi")
+        emails = selected.select("email").distinct()
         cohorts = cohorts.join(emails, normalize_email(cohorts["email"]) == emails["email"], "left_semi")
 
     sku_products = product_by_sku(variants, products)
@@ -185,11 +182,8 @@ def enrich_payload(
     )
     month = monthly_cohort_by_email(cohorts, request, rules)
 
-    out = (
-        selected.join(month, "email", "left")
-        .join(sku_products.select("sku", "title", F.col("handle").alias("_product_handle")), "sku", "left")
-        .join(people, "customer_id", "left")
-    )
+    sku_products = sku_products.select("sku", "title", F.col("handle").alias("_product_handle"))
+    out = with_product(selected.join(month, "email", "left"), sku_products).join(people, "customer_id", "left")
     coupon = F.coalesce("coupon", F.lit(rules.default_coupon))
     discount = F.coalesce("coupon_discount", F.lit(rules.default_discount))
     key = offers.campaign_key("comms_cohort", rules)

@@ -69,33 +69,20 @@ class AudiencePlan:
     @cached_property
     def audience(self) -> DataFrame:
         """The 22 audience columns plus ``priority_rank`` for ordering."""
-        return enrich.enrich_payload(
-            self.capped, self.tables, self.request, self.rules, restrict=True, max_rows=self.request.daily_target
-        )
+        return enrich.enrich_payload(self.capped, self.tables, self.request, self.rules)
 
     def final(self) -> DataFrame:
         """The audience in label-rank then email order, 22 columns."""
         return self.audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
 
     def preview(self, limit: int = 50) -> DataFrame:
-        """Audience size and its first ``limit`` rows.
-
-        Enrichment keeps every row and never changes rank or email, so only the
-        first ``limit`` capped rows are enriched.
-        """
+        """Size of the whole enriched audience and its first ``limit`` rows."""
         from petreach.plans.reports import audience_preview
 
-        head = self.capped.orderBy("priority_rank", "email").limit(limit)
-        enriched = enrich.enrich_payload(head, self.tables, self.request, self.rules, restrict=True, max_rows=limit)
-        return audience_preview(enriched, limit, total=self.capped.count())
+        return audience_preview(checkpoint_frame(self.audience), limit)
 
     def enriched_candidates(self) -> DataFrame:
         """Every labelled email with all message columns: no suppression, purchase keep or cap."""
         return enrich.enrich_payload(self.labeled, self.tables, self.request, self.rules, restrict=False).select(
             *AUDIENCE_COLUMNS
         )
-
-
-def build_audience(tables, request: AudienceRequest, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Request in, ordered 22-column audience out (lazy)."""
-    return AudiencePlan(tables, request, rules).final()

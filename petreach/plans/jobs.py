@@ -24,14 +24,12 @@ from petreach.operators import activity, approx, checks, customers, enrich, labe
 from petreach.plans import reports
 from petreach.plans.audience import AudiencePlan
 from petreach.schemas import AUDIENCE_COLUMNS, LABELED_COLUMNS
-from petreach.session import checkpoint_frame, work_path
+from petreach.session import checkpoint_frame, state_path, work_path
 from petreach.sources import sinks
 from petreach.sources.tables import SourceTables
 
 RULES = DEFAULT_RULES
 FAILED_MODE_TEMPLATES = ("promo_weekend_sale", "journey_cart")
-# Largest audience written as a single CSV file.
-SINGLE_FILE_ROWS = 1_000_000
 
 
 def _tables(spark: SparkSession, folder: str) -> SourceTables:
@@ -71,9 +69,7 @@ def _export(plan: AudiencePlan, name: str) -> DataFrame:
         for df in collapses.values():
             df.unpersist()
     path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
-    # One ordered file for a daily-sized audience; range-ordered part files beyond that.
-    single = plan.request.daily_target <= SINGLE_FILE_ROWS
-    sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS), single_file=single)
+    sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS))
     return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
 
 
@@ -94,8 +90,11 @@ def audience_failed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audience_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Size of today's audience and its first 50 rows in label-rank, email order."""
-    return _plan(spark, folder).preview()
+    """Size of today's audience and its first 50 rows in label-rank, email order, written as JSON records."""
+    preview = _plan(spark, folder).preview()
+    path = work_path(spark, "previews", _run_id())
+    preview.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(preview.schema).json(path)
 
 
 def audience_history_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +102,7 @@ def audience_history_append(spark: SparkSession, folder: str) -> DataFrame:
     plan = _plan(spark, folder)
     cols = ["customer_id", "email", "comms_label", "comms_cohort", "comms_cohort1", "campaign_id", "sku", "coupon"]
     day = plan.audience.select(F.lit(plan.request.as_of).alias("as_of"), *cols)
-    path = work_path(spark, "history", "audience")
+    path = state_path(spark, "audience_history")
     sinks.append_history(day, path)
     return spark.read.parquet(path).filter(F.col("as_of") == F.lit(plan.request.as_of)).select("as_of", *cols)
 
@@ -144,7 +143,8 @@ def audience_missing_contact(spark: SparkSession, folder: str) -> DataFrame:
 def check_row_cap(spark: SparkSession, folder: str) -> DataFrame:
     """The audience size against the daily target."""
     plan = _plan(spark, folder)
-    return checks.check_row_cap(plan.audience, plan.request.daily_target)
+    # Counting the stored rows shows a lookup that doubles some; the optimiser would skip its join.
+    return checks.check_row_cap(checkpoint_frame(plan.audience), plan.request.daily_target)
 
 
 # --- Customers, segments and signals -------------------------------------------------------------

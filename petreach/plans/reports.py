@@ -10,6 +10,7 @@ predicate or a bounded day range over the same rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from petreach.config import DEFAULT_RULES, Rules
 from petreach.functions.ids import id_text_of
 from petreach.functions.times import midnight, ntz
-from petreach.operators import activity, enrich, selection
+from petreach.operators import activity, enrich, labels, selection
 from petreach.plans.audience import AudiencePlan
+from petreach.session import checkpoint_frame
 
 
 def _stack(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Column:
@@ -70,26 +72,22 @@ def label_tier_counts(plan: AudiencePlan) -> DataFrame:
 
 
 def audience_funnel(plan: AudiencePlan) -> DataFrame:
-    """Rows left after each stage of the run, plus the pool per label."""
-    tiers = tier_counts(plan)
-    totals = tiers.agg(
-        F.sum("labelled").alias("labelled"), F.sum("suppressed").alias("suppressed"),
-        F.sum("pool").alias("pool"), F.sum("kept").alias("kept"),
-    )
-    stages = totals.select(
-        _stack(
-            [
-                ("eligible", F.col("labelled")), ("labelled", F.col("labelled")), ("cohort", F.col("labelled")),
-                ("suppressed", F.col("suppressed")), ("purchasers", F.col("pool")), ("capped", F.col("kept")),
-            ],
-            "stage", "rows",
-        ).alias("r")
-    ).select("r.*")
-    signals = plan.signals.agg(F.count("*").alias("rows")).select(F.lit("signals").alias("stage"), "rows")
-    pools = tiers.filter(F.col("pool") > 0).select(
-        F.concat(F.lit("pool:"), F.col("comms_label")).alias("stage"), F.col("pool").alias("rows")
-    )
-    return signals.unionByName(stages).unionByName(pools).select("stage", F.col("rows").cast("long"))
+    """Rows left after each stage of the run, plus the pool per label.
+
+    Every stage's own rows are counted.  Those that later stages share are stored
+    first, so a lookup that doubles rows shows in the counts.
+    """
+    plan.labeled = checkpoint_frame(plan.labeled)
+    month = labels.monthly_cohort_by_email(plan.tables["monthly_cohorts"], plan.request, plan.rules)
+    plan.pool = checkpoint_frame(plan.pool)
+    stages = {
+        "signals": plan.signals, "eligible": plan.eligible, "labelled": plan.labeled,
+        "cohort": checkpoint_frame(plan.labeled.join(month, "email", "left")),
+        "suppressed": plan.suppressed, "purchasers": plan.pool, "capped": plan.capped,
+    }
+    counts = [rows.agg(F.count("*").alias("rows")).select(F.lit(stage).alias("stage"), "rows") for stage, rows in stages.items()]
+    pools = plan.pool.groupBy(F.concat(F.lit("pool:"), F.col("comms_label")).alias("stage")).agg(F.count("*").alias("rows"))
+    return reduce(DataFrame.unionByName, counts, pools)
 
 
 def _latest_times(plan: AudiencePlan) -> DataFrame:

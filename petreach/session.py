@@ -7,12 +7,16 @@ with no such setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The setting for durable state: histories, stream progress and merged tables.
+STATE_DIR = "spark.petreach.state.dir"
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; a local session without one gets a fresh private folder."""
@@ -38,6 +42,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else os.path.join(base, uuid.uuid4().hex)
 
 
+def state_path(spark: SparkSession, job: str, source: str = "") -> str:
+    """The folder of what ``job`` keeps from run to run for one source.
+
+    It lies in the folder that ``spark.petreach.state.dir`` names, and is the same
+    in every application.  Without that setting each call gets a fresh folder, so
+    the job starts anew.
+    """
+    base = spark.conf.get(STATE_DIR, None)
+    if base is None:
+        return os.path.join(work_path(spark), job)
+    return os.path.join(base, job, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint of ``df`` in the shared folder, cutting its lineage.
 

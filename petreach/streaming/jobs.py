@@ -1,198 +1,168 @@
 """Structured Streaming jobs over the message log and the order lines.
 
-Each job reads its table as a file stream with the declared schema, keeps its
-progress and operator state in a checkpoint, removes copies of a message (or
-order line) with event-time-bounded deduplication, and either upserts
-per-key state into a versioned table (``upsert``) or appends to a partitioned
-file sink.  A restart resumes from the checkpoint; replayed micro-batches
-are recognised by batch id, so nothing is lost or counted twice.
-
-Spark's watermark needs a zoned timestamp, so the zone-less event times are
-cast to the session zone only for the watermark and the hourly windows.
+Each job reads its table as a file stream and lands every message (or order
+line) once: a micro-batch keeps the rows whose id the landed table lacks on
+the same day, however late they come.  Only these new rows change the job's
+state.  Everything a micro-batch writes is a part of its own that a replay
+replaces, so a restart neither loses rows nor counts them twice.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from petreach.config import DEFAULT_RULES, Rules
 from petreach.functions.ids import id_text_of
-from petreach.schemas import INPUT_SCHEMAS
 from petreach.functions.times import ntz
-from petreach.session import checkpoint_frame, work_path
-from petreach.streaming.upsert import read_table, upsert
-
-def _struct(ddl: str):
-    return _parse_datatype_string(ddl)
-
+from petreach.schemas import INPUT_SCHEMAS
+from petreach.session import state_path
+from petreach.sources.tables import read_table
+from petreach.streaming import merge
+from petreach.streaming.state_table import read_parts, read_state, upsert, write_parts
 
-# Rows arrive up to five days after their event time; seven days of lateness are accepted.
-LATENESS = "7 days"
+#: Id and event time of the streamed tables; rows equal in the id are copies with the same time.
+STREAM_KEYS = {"message_log": ("message_id", "sent_at"), "order_lines": ("line_id", "created_at")}
+#: Hours count as final when the newest message is this much younger.
+FINAL_AFTER_DAYS = 7
+HOURLY_SCHEMA = StructType().add("window_start", "timestamp_ntz").add("messages", "long").add("customers", "long").add("failed", "long")
 
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a file stream with its declared schema.
 
-    ``path`` is the table's folder, where new files land; a single-file table
-    is streamed from its parent folder with a file-name filter.
+    ``path`` is the folder where files land, or a single file, which is streamed
+    from its parent folder by its name.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    folder, _, file = path.rstrip("/").rpartition("/")
+    if [f.rpartition("/")[2] for f in spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).inputFiles()] == [file]:
+        reader, path = reader.option("pathGlobFilter", file), folder
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
     return reader.parquet(path)
 
 
-def _dedup(stream: DataFrame, key: str, time_col: str) -> DataFrame:
-    return (
-        stream.withColumn("_event_ts", F.col(time_col).cast("timestamp"))
-        .withWatermark("_event_ts", LATENESS)
-        .dropDuplicatesWithinWatermark([key])
-    )
+def _landed(spark: SparkSession, table: str, name: str) -> DataFrame:
+    schema = StructType(list(INPUT_SCHEMAS[name].fields)).add("day", "date").add("batch", "long")
+    return read_parts(spark, table, schema)
+
 
+def _on(days: list[_dt.date | None]) -> Column:
+    """Rows of the given days, those without a time included."""
+    return F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
 
-def _start(writer, spark: SparkSession, state_partitions: int | None, path: str | None = None):
-    """Start a stream with ``state_partitions`` state-store partitions.
 
-    A stateful query fixes its partition count in the checkpoint at its first
-    start, taken from the session's shuffle partitions; the stream runs on a
-    cloned session, so the setting is restored right after the start.
+def land(batch: DataFrame, batch_id: int, table: str, name: str) -> list[_dt.date | None]:
+    """Append the rows of a micro-batch that ``table`` lacks; return the days that the batch has rows of.
+
+    Only those days of the table are read.
     """
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        return writer.start(path) if path else writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def _run(query_df: DataFrame, checkpoint: str, target: str, keys: list[str], mode: str = "update",
-         after=None, state_partitions: int | None = None) -> None:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, target, keys)
-        if after is not None:
-            after(batch.sparkSession, batch_id)
-
-    writer = (
-        query_df.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-    )
-    _start(writer, query_df.sparkSession, state_partitions).awaitTermination()
+    key, time = STREAM_KEYS[name]
+    rows = batch.withColumns({"day": F.to_date(time), "batch": F.lit(batch_id).cast("long")})
+    days = [r[0] for r in rows.select("day").distinct().collect()]
+    known = _landed(batch.sparkSession, table, name).filter(_on(days) & (F.col("batch") != batch_id)).select(key)
+    write_parts(rows.dropDuplicates([key]).join(known, key, "left_anti").hint("rebalance", "day"), table, "day", "batch")
+    return days
 
 
-def last_contact_state(stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per customer: latest counted send and distinct counted messages, from a message stream."""
+def _run(stream: DataFrame, out_dir: str, step: Callable[[DataFrame, int], None]) -> None:
+    """Pass all input that is new since the last run through ``step``, micro-batch by micro-batch."""
+    writer = stream.writeStream.option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+    writer.foreachBatch(step).trigger(availableNow=True).start().awaitTermination()
+
+
+def last_contact_state(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per customer: latest counted send and number of counted messages."""
     t = F.col("template_name")
-    rows = _dedup(stream, "message_id", "sent_at").filter(
-        F.col("customer_id").isNotNull() & (t.isNull() | ~t.isin(*rules.exempt_templates))
-    )
+    rows = rows.filter(F.col("customer_id").isNotNull() & (t.isNull() | ~t.isin(*rules.exempt_templates)))
     return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(
         F.max("sent_at").alias("last_sent_at"), F.count("*").alias("messages")
     )
 
 
-def failed_template_state(stream: DataFrame) -> DataFrame:
-    """Per failing template: first and last failure and distinct failed messages."""
+def failed_template_state(rows: DataFrame) -> DataFrame:
+    """Per failing template: first and last failure and number of failed messages."""
     t = F.col("template_name")
-    rows = _dedup(stream, "message_id", "sent_at").filter(
-        F.col("failed_at").isNotNull() & t.isNotNull() & (F.trim(t) != "")
-    )
-    return rows.groupBy("template_name").agg(
+    return rows.filter(F.col("failed_at").isNotNull() & t.isNotNull() & (F.trim(t) != "")).groupBy("template_name").agg(
         F.min("failed_at").alias("first_failed_at"), F.max("failed_at").alias("last_failed_at"),
         F.count("*").alias("failures"),
     )
 
 
-def last_purchase_state(stream: DataFrame) -> DataFrame:
-    """Per buyer: latest valid purchase and distinct valid lines, from an order-line stream."""
-    rows = _dedup(stream, "line_id", "created_at").filter(
-        (F.col("line_item_status") == "Valid") & F.col("customer_id").isNotNull()
-    )
+def last_purchase_state(rows: DataFrame) -> DataFrame:
+    """Per buyer: latest valid purchase and number of valid lines."""
+    rows = rows.filter((F.col("line_item_status") == "Valid") & F.col("customer_id").isNotNull())
     return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(
         F.max("created_at").alias("last_purchase_at"), F.count("*").alias("valid_lines")
     )
 
 
-def hourly_volume_state(stream: DataFrame) -> DataFrame:
-    """Per event-time hour: messages, distinct recipients and failures.
-
-    Hours are cut on the zone-less send time itself, so no session zone (or
-    daylight-saving fold) can merge or split an hour; the hourly state is one
-    row per hour.
-    """
-    rows = _dedup(stream, "message_id", "sent_at")
-    t = F.col("sent_at")
-    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    return rows.groupBy(hour.alias("window_start")).agg(
-        F.count("*").alias("messages"),
-        F.size(F.collect_set("customer_id")).cast("long").alias("customers"),
-        F.count_if(F.col("failed_at").isNotNull()).alias("failed"),
+def hourly_volume(rows: DataFrame) -> DataFrame:
+    """Per hour of the zone-less send time: messages, distinct recipients and failures."""
+    hour = F.date_trunc("hour", "sent_at").cast("timestamp_ntz")
+    per_customer = rows.groupBy("day", hour.alias("window_start"), "customer_id").agg(
+        F.count("*").alias("messages"), F.count("failed_at").alias("failed")
+    )
+    return per_customer.groupBy("day", "window_start").agg(
+        F.sum("messages").alias("messages"), F.count("customer_id").alias("customers"), F.sum("failed").alias("failed")
     )
 
 
-def run_state_job(spark: SparkSession, source: str, name: str, build, keys: list[str], out_dir: str,
-                  files_per_trigger: int | None = None, after=None) -> DataFrame:
-    """Run a stateful stream to the end of its input, upserting into ``out_dir/table``; return the table.
+def run_state_job(spark: SparkSession, source: str, name: str, build: Callable[[DataFrame], DataFrame], keys: list[str],
+                  out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Run a stream to the end of its input, upserting the state that ``build`` makes of new rows; return the state."""
+    landed, table = os.path.join(out_dir, "landed"), os.path.join(out_dir, "table")
 
-    ``after(spark, batch_id)`` runs once each micro-batch is merged.
-    """
-    stream = read_stream(spark, source, name, files_per_trigger)
-    state = build(stream)
-    target = os.path.join(out_dir, "table")
-    _run(state, os.path.join(out_dir, "checkpoint"), target, keys, after=after)
-    return read_table(spark, target, state.schema)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        days = land(batch, batch_id, landed, name)
+        new = _landed(batch.sparkSession, landed, name).filter(_on(days) & (F.col("batch") == batch_id))
+        upsert(build(new), table, keys, batch_id)
 
+    _run(read_stream(spark, source, name, files_per_trigger), out_dir, step)
+    schema = build(spark.createDataFrame([], INPUT_SCHEMAS[name])).schema
+    return read_state(spark, table, schema, keys)
 
-HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, messages BIGINT, customers BIGINT, failed BIGINT"
 
+def emit_closed_hours(spark: SparkSession, live: str, closed: str) -> None:
+    """Append to ``closed``, once, every hour that ended FINAL_AFTER_DAYS before the newest one."""
+    table = read_parts(spark, live, HOURLY_SCHEMA)
+    latest = table.agg(F.max("window_start")).collect()[0][0]
+    if latest is None:
+        return
+    border = ntz(latest - _dt.timedelta(days=FINAL_AFTER_DAYS))
+    final = table.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= border)
+    done = read_parts(spark, closed, HOURLY_SCHEMA).select("window_start")
+    final.join(done, "window_start", "left_anti").write.mode("append").parquet(closed)
 
-def emit_closed_hours(live: str, closed: str, lateness_days: int = 7):
-    """A per-batch step that appends, once, every hour no later row can still change.
 
-    The send-time watermark trails the latest hour seen by the lateness bound;
-    hours ending at or before it are final.  Each is appended to ``closed`` the
-    first time it qualifies (an anti join on ``window_start`` keeps replays from
-    appending it twice).
-    """
+def run_hourly_job(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly volumes of the log read as a stream; a micro-batch counts the days anew that it has rows of."""
+    landed, live, closed = (os.path.join(out_dir, x) for x in ("landed", "table", "closed"))
 
-    def step(spark: SparkSession, batch_id: int) -> None:
-        table = read_table(spark, live, _struct(HOURLY_SCHEMA))
-        latest = table.agg(F.max("window_start").alias("m")).collect()[0]["m"]
-        if latest is None:
-            return
-        # Never ahead of the stream's own watermark (latest event time minus the lateness).
-        watermark = ntz(latest - _dt.timedelta(days=lateness_days))
-        final = table.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= watermark)
-        done = read_table(spark, closed, _struct(HOURLY_SCHEMA))
-        fresh = checkpoint_frame(final.join(done.select("window_start"), "window_start", "left_anti"))
-        fresh.write.mode("append").parquet(closed)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        days = land(batch, batch_id, landed, "message_log")
+        write_parts(hourly_volume(_landed(batch.sparkSession, landed, "message_log").filter(_on(days))), live, "day")
+        emit_closed_hours(batch.sparkSession, live, closed)
 
-    return step
+    _run(read_stream(spark, source, "message_log", files_per_trigger), out_dir, step)
+    return read_parts(spark, live, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.names)
 
 
 def land_messages(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append each message once to a table partitioned by send date; return the landed table."""
-    stream = read_stream(spark, source, "message_log", files_per_trigger)
-    clean = _dedup(stream, "message_id", "sent_at").drop("_event_ts").withColumn("sent_date", F.to_date("sent_at"))
     table = os.path.join(out_dir, "table")
-    writer = (
-        clean.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .partitionBy("sent_date")
-        .trigger(availableNow=True)
-    )
-    _start(writer, spark, None, table).awaitTermination()
-    return spark.read.schema(INPUT_SCHEMAS["message_log"]).parquet(table).select(*INPUT_SCHEMAS["message_log"].names)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id, table, "message_log")
+
+    _run(read_stream(spark, source, "message_log", files_per_trigger), out_dir, step)
+    return _landed(spark, table, "message_log").select(*INPUT_SCHEMAS["message_log"].names)
 
 
 def _source(folder: str, name: str) -> str:
@@ -201,41 +171,40 @@ def _source(folder: str, name: str) -> str:
 
 def last_contact_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live per-customer last contact from the message log read as a stream."""
-    out = work_path(spark, "streams", "last_contact", os.urandom(6).hex())
-    return run_state_job(spark, _source(folder, "message_log"), "message_log", last_contact_state,
-                         ["customer_id"], out)
+    source = _source(folder, "message_log")
+    return run_state_job(spark, source, "message_log", last_contact_state, ["customer_id"], state_path(spark, "last_contact", source))
 
 
 def failed_templates_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live list of failing templates with first and last failure and count."""
-    out = work_path(spark, "streams", "failed_templates", os.urandom(6).hex())
-    return run_state_job(spark, _source(folder, "message_log"), "message_log", failed_template_state,
-                         ["template_name"], out)
+    source = _source(folder, "message_log")
+    return run_state_job(spark, source, "message_log", failed_template_state, ["template_name"], state_path(spark, "failed_templates", source))
 
 
 def last_purchase_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live latest valid purchase per customer from the order-line stream."""
-    out = work_path(spark, "streams", "last_purchase", os.urandom(6).hex())
-    return run_state_job(spark, _source(folder, "order_lines"), "order_lines", last_purchase_state,
-                         ["customer_id"], out)
+    source = _source(folder, "order_lines")
+    return run_state_job(spark, source, "order_lines", last_purchase_state, ["customer_id"], state_path(spark, "last_purchase", source))
 
 
 def hourly_send_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly message volume by event time, tolerating rows up to seven days late.
-
-    The live table holds every hour's current counts; ``closed/`` receives each
-    hour once, when the watermark has passed it and it can no longer change.
-    """
-    out = work_path(spark, "streams", "hourly_volume", os.urandom(6).hex())
-    step = emit_closed_hours(os.path.join(out, "table"), os.path.join(out, "closed"))
-    return run_state_job(spark, _source(folder, "message_log"), "message_log", hourly_volume_state,
-                         ["window_start"], out, after=step)
+    """Hourly message volume by event time; each hour also goes to ``closed/`` once it is final."""
+    source = _source(folder, "message_log")
+    return run_hourly_job(spark, source, state_path(spark, "hourly_volume", source))
 
 
 def message_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The message log landed as a stream, each message once, partitioned by send date."""
-    out = work_path(spark, "streams", "message_log_clean", os.urandom(6).hex())
-    return land_messages(spark, _source(folder, "message_log"), out)
+    source = _source(folder, "message_log")
+    return land_messages(spark, source, state_path(spark, "message_log_clean", source))
+
+
+def contact_state_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer contact state, merged from all days of the log."""
+    source = _source(folder, "message_log")
+    target = state_path(spark, "contact_state", source)
+    merge.merge_days(read_table(spark, source, "message_log"), target)
+    return merge.read_state(spark, target)
 
 
 # --- Reference SQL for the final state of each stream (DuckDB, views named after the tables) -----
@@ -265,21 +234,6 @@ FROM message_log GROUP BY 1"""
 MESSAGE_LOG_DEDUP_STREAM_SQL = """SELECT DISTINCT message_id, customer_id, template_name, sent_at, delivered_at, failed_at
 FROM message_log"""
 
-
-def contact_state_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the log day by day into a contact-state table, rerunning half the days to show idempotency."""
-    from petreach.sources.tables import read_table
-    from petreach.streaming import merge
-
-    log = read_table(spark, _source(folder, "message_log"), "message_log")
-    target = work_path(spark, "state", "contact", os.urandom(6).hex())
-    days = merge.log_days(log)
-    merge.merge_days(log, target, days[1::2])
-    merge.merge_days(log, target, days)
-    merge.merge_days(log, target, days[::3])
-    return merge.read_state(spark, target)
-
-
 CONTACT_STATE_MERGE_SQL = """SELECT CAST(customer_id AS VARCHAR) AS customer_id, max(sent_at) AS last_sent_at,
   max(delivered_at) AS last_delivered_at, max(failed_at) AS last_failed_at, count(DISTINCT message_id) AS messages
 FROM message_log WHERE customer_id IS NOT NULL GROUP BY 1"""

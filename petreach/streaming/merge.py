@@ -1,92 +1,48 @@
-"""Daily merge of new messages into a per-customer contact-state table.
+"""Daily merge of messages into a per-customer contact-state table.
 
-The target is a versioned table (see ``petreach.streaming.upsert``) whose
-commit log also records which days each version merged.  Merging a set of
-days skips those already merged, aggregates the rest once per customer
-(copies of a message counted once) and folds them into the previous state:
-latest times by ``greatest``, message counts by sum.  A day's copies all share
-its send date, so per-day distinct counts add up exactly, in any order of days.
+The table holds one partial state per send day.  Merging a day computes its
+part anew from all its messages, so rows that arrived late count at the next
+merge and repeating a merge changes nothing.  A message's copies share its send
+day, so the days' counts add up exactly.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from petreach.functions.ids import id_text_of
 from petreach.operators.activity import unique_messages
+from petreach.streaming.state_table import folded, read_parts, write_parts
 
 STATE_SCHEMA = (
-    "customer_id STRING, last_sent_at TIMESTAMP_NTZ, last_delivered_at TIMESTAMP_NTZ, "
-    "last_failed_at TIMESTAMP_NTZ, messages BIGINT"
+    StructType().add("customer_id", "string").add("last_sent_at", "timestamp_ntz").add("last_delivered_at", "timestamp_ntz")
+    .add("last_failed_at", "timestamp_ntz").add("messages", "long").add("day", "date")
 )
 
 
-def _commits(spark: SparkSession, target: str):
-    try:
-        return spark.read.parquet(os.path.join(target, "_commits")).collect()
-    except Exception:
-        return []
-
-
-def merged_days(spark: SparkSession, target: str) -> set[_dt.date]:
-    """Days already merged into the target."""
-    return {d for r in _commits(spark, target) for d in r["days"]}
-
-
-def read_state(spark: SparkSession, target: str) -> DataFrame:
-    commits = _commits(spark, target)
-    if not commits:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    latest = max(r["version"] for r in commits)
-    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(target, f"v={latest}"))
-
-
-def day_state(log: DataFrame, days: list[_dt.date]) -> DataFrame:
-    """Per-customer state of the messages sent on ``days``."""
-    rows = unique_messages(log.filter(F.to_date("sent_at").isin(*days) & F.col("customer_id").isNotNull()))
-    return rows.groupBy(id_text_of(rows).alias("customer_id")).agg(
+def merge_days(log: DataFrame, target: str, days: list[_dt.date] | None = None) -> None:
+    """Merge the messages sent on ``days`` (all days of ``log`` by default) into ``target``."""
+    day = F.to_date("sent_at")
+    log = log.filter(F.col("customer_id").isNotNull())
+    rows = unique_messages(log if days is None else log.filter(day.isin(*days)))
+    states = rows.groupBy(id_text_of(rows).alias("customer_id"), day.alias("day")).agg(
         F.max("sent_at").alias("last_sent_at"),
         F.max("delivered_at").alias("last_delivered_at"),
         F.max("failed_at").alias("last_failed_at"),
         F.count("*").alias("messages"),
     )
+    write_parts(states.hint("rebalance", "day"), target, "day")
 
 
-def fold(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two states per customer: latest times and summed counts."""
-    o, n = old.alias("o"), new.alias("n")
-    j = o.join(n, F.col("o.customer_id") == F.col("n.customer_id"), "full")
+def merged_days(spark: SparkSession, target: str) -> list[_dt.date]:
+    """The send days that the table holds."""
+    return sorted(r[0] for r in read_parts(spark, target, STATE_SCHEMA).select("day").distinct().collect())
 
-    def latest(c):
-        return F.greatest(F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c)
 
-    return j.select(
-        F.coalesce("o.customer_id", "n.customer_id").alias("customer_id"),
-        latest("last_sent_at"), latest("last_delivered_at"), latest("last_failed_at"),
-        (F.coalesce(F.col("o.messages"), F.lit(0)) + F.coalesce(F.col("n.messages"), F.lit(0))).alias("messages"),
-    )
-
-
-def merge_days(log: DataFrame, target: str, days: list[_dt.date]) -> list[_dt.date]:
-    """Merge the given days into ``target``; days merged before are skipped. Returns the days merged now."""
-    spark = log.sparkSession
-    todo = sorted(set(days) - merged_days(spark, target))
-    if not todo:
-        return []
-    commits = _commits(spark, target)
-    version = (max(r["version"] for r in commits) + 1) if commits else 0
-    merged = fold(read_state(spark, target), day_state(log, todo))
-    merged.write.mode("overwrite").parquet(os.path.join(target, f"v={version}"))
-    spark.createDataFrame([(version, todo)], "version LONG, days ARRAY<DATE>").write.mode("append").parquet(
-        os.path.join(target, "_commits")
-    )
-    return todo
-
-
-def log_days(log: DataFrame) -> list[_dt.date]:
-    """Distinct send dates of the log (one value per calendar day)."""
-    return sorted(r[0] for r in log.select(F.to_date("sent_at")).distinct().collect())
+def read_state(spark: SparkSession, target: str) -> DataFrame:
+    """The contact state of every customer over all merged days."""
+    return folded(read_parts(spark, target, STATE_SCHEMA), ["customer_id"])

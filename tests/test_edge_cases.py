@@ -124,13 +124,12 @@ def test_cutoffs_are_inclusive_and_open_ended(spark):
     assert [r.customer_id for r in selection.recent_purchasers(lines, STANDARD_REQUEST).collect()] == ["1"]
 
 
-@pytest.mark.parametrize("merge_limit", [None, 0])
 @pytest.mark.parametrize("target,expected", [(1, [1, 0, 0]), (4, [2, 2, 0]), (99, [2, 3, 4])])
-def test_cap_fills_tiers_in_order(spark, target, expected, merge_limit):
+def test_cap_fills_tiers_in_order(spark, target, expected):
     rows = [(f"c{r}{i}", f"e{r}{i}@x", r) for r, n in ((1, 2), (3, 3), (8, 4)) for i in range(n)]
     rows.append(("cz", "z@x", None))
     pool = spark.createDataFrame(rows, "customer_id STRING, email STRING, priority_rank INT").repartition(3)
-    out = cap.daily_cap(pool, target, merge_limit=merge_limit).collect()
+    out = cap.daily_cap(pool, target).collect()
     counts = [sum(1 for r in out if r.priority_rank == k) for k in (1, 3, 8)]
     assert counts == expected
     kept8 = sorted(r.email for r in out if r.priority_rank == 8)
@@ -269,3 +268,28 @@ def test_strict_checks_fail_only_on_violations(spark):
     dup = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "email STRING")
     with pytest.raises(checks.CheckFailed):
         checks.check_unique({"r": dup}, "email", "relation", "email", strict_mode=True)
+
+
+def test_rows_without_a_sku_spread_and_find_no_product(spark):
+    from petreach.operators.enrich import with_product
+
+    rows = spark.createDataFrame([("a@x", None), ("b@x", None), ("c@x", "s1"), ("d@x", "s2")], "email STRING, sku STRING")
+    products = spark.createDataFrame([("s1", "Bowl"), (None, "Nothing")], "sku STRING, title STRING")
+    found = {r.email: (r.sku, r.title) for r in with_product(rows, products).collect()}
+    assert found == {"a@x": (None, None), "b@x": (None, None), "c@x": ("s1", "Bowl"), "d@x": ("s2", None)}
+
+
+def test_funnel_and_row_cap_show_a_lookup_that_doubles_rows(spark, small_dir, monkeypatch):
+    from petreach.operators import labels
+    from petreach.plans import jobs
+
+    once = labels.monthly_cohort_by_email
+
+    def doubled(*args):
+        months = once(*args)
+        return months.unionByName(months)
+
+    honest = {r.stage: r.rows for r in jobs.audience_funnel(spark, small_dir).collect()}
+    monkeypatch.setattr(labels, "monthly_cohort_by_email", doubled)
+    funnel = {r.stage: r.rows for r in jobs.audience_funnel(spark, small_dir).collect()}
+    assert honest["cohort"] == honest["labelled"] == funnel["labelled"] < funnel["cohort"]

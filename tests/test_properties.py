@@ -53,10 +53,10 @@ def test_repartitioned_inputs_change_nothing(spark, tables):
 
 
 @pytest.mark.parametrize("target", [7, 60, 100000])
-def test_distributed_cap_equals_top_k(spark, tables, target):
+def test_cap_equals_sort_and_limit(spark, tables, target):
     from petreach.operators import cap
 
     pool = AudiencePlan(tables, STANDARD_REQUEST).pool
-    top_k = cap.daily_cap(pool, target).collect()
-    distributed = cap.daily_cap(pool, target, merge_limit=0).collect()
+    top_k = pool.filter("priority_rank IS NOT NULL").orderBy("priority_rank", "email").limit(target).collect()
+    distributed = cap.daily_cap(pool, target).collect()
     assert sorted(tuple(r) for r in top_k) == sorted(tuple(r) for r in distributed)

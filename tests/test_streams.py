@@ -1,106 +1,126 @@
-"""Streams agree with batch results over many micro-batches, survive a restart, and merge idempotently."""
+"""Streams equal batch results whatever the order of files, across replays and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from petreach.operators.activity import last_contact
+from petreach.operators.selection import last_purchase
 from petreach.schemas import INPUT_SCHEMAS
+from petreach.session import STATE_DIR
 from petreach.streaming import jobs as sj
 from petreach.streaming import merge
+from petreach.streaming.state_table import read_state, upsert
 
 
-def _split_log(spark, small_dir, parts: int) -> tuple[str, object]:
-    """Copy the log, in arrival (message id) order, into consecutive files; each file re-delivers
-    the last few messages of the one before, so copies arrive in a later micro-batch."""
-    log = spark.read.schema(INPUT_SCHEMAS["message_log"]).parquet(os.path.join(small_dir, "message_log.parquet"))
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    ids = sorted(r[0] for r in log.select("message_id").distinct().collect())
-    bounds = [ids[len(ids) * i // parts] for i in range(parts)] + [ids[-1] + 1]
-    for i in range(parts):
-        lo, hi = bounds[i], bounds[i + 1]
-        piece = log.filter((F.col("message_id") >= lo) & (F.col("message_id") < hi))
-        if i > 0:
-            prev = log.filter((F.col("message_id") >= bounds[i - 1]) & (F.col("message_id") < lo))
-            piece = piece.unionByName(prev.orderBy(F.col("message_id").desc()).limit(5))
-        piece.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
-    flat = tempfile.mkdtemp(prefix="stream-flat-")
+def _files_newest_first(spark, small_dir, name, parts, tmp_path) -> tuple[str, object]:
+    """The table as files in reverse order of time; each repeats a few rows of the one before."""
+    key, time = sj.STREAM_KEYS[name]
+    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(os.path.join(small_dir, f"{name}.parquet"))
+    rows = table.toArrow().sort_by([(time, "descending"), (key, "ascending")])
+    import pyarrow.parquet as pq
+
+    size = -(-len(rows) // parts)
+    os.makedirs(tmp_path / name)
     for i in range(parts):
-        d = os.path.join(src, f"part{i}")
-        for f in os.listdir(d):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(d, f), os.path.join(flat, f"{i:03d}-{f}"))
-    return flat, log
-
-
-def _rows(df, key):
-    return sorted(tuple(r) for r in df.select(*key).collect())
-
-
-def test_last_contact_over_micro_batches_and_restart(spark, small_dir):
-    src, log = _split_log(spark, small_dir, 4)
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    first = sj.run_state_job(spark, src, "message_log", sj.last_contact_state, ["customer_id"], out, files_per_trigger=1)
-    again = sj.run_state_job(spark, src, "message_log", sj.last_contact_state, ["customer_id"], out, files_per_trigger=1)
-    expected = last_contact(log)
-    cols = ["customer_id", "last_sent_at", "messages"]
-    assert _rows(first, cols) == _rows(expected, cols)
-    assert _rows(again, cols) == _rows(expected, cols)
-
-
-def test_landed_log_has_each_message_once(spark, small_dir):
-    src, log = _split_log(spark, small_dir, 3)
-    out = tempfile.mkdtemp(prefix="stream-land-")
-    landed = sj.land_messages(spark, src, out, files_per_trigger=1)
-    landed = sj.land_messages(spark, src, out, files_per_trigger=1)
-    assert landed.count() == log.select("message_id").distinct().count()
-    assert landed.groupBy("message_id").count().filter("count > 1").count() == 0
-
-
-def test_contact_state_merge_is_idempotent(spark, small_dir):
-    log = spark.read.schema(INPUT_SCHEMAS["message_log"]).parquet(os.path.join(small_dir, "message_log.parquet"))
-    days = merge.log_days(log)
-    a = tempfile.mkdtemp(prefix="merge-a-")
-    merge.merge_days(log, a, days)
-    b = tempfile.mkdtemp(prefix="merge-b-")
-    merge.merge_days(log, b, days[::-2])
-    merge.merge_days(log, b, days)
-    assert merge.merge_days(log, b, days) == []
-    cols = ["customer_id", "last_sent_at", "last_delivered_at", "last_failed_at", "messages"]
-    assert _rows(merge.read_state(spark, a), cols) == _rows(merge.read_state(spark, b), cols)
-
-
-def test_upsert_rewrites_only_touched_buckets_and_replays_cleanly(spark):
-    from petreach.streaming.upsert import read_table, upsert
-
-    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
-    first = spark.createDataFrame([(f"c{i}", i) for i in range(200)], "customer_id STRING, n LONG")
-    upsert(first, target, ["customer_id"], buckets=16)
-    before = {d: os.path.getmtime(os.path.join(target, d)) for d in os.listdir(target) if d.startswith("_bucket=")}
-    change = spark.createDataFrame([("c7", 700), ("new", 1)], "customer_id STRING, n LONG")
-    touched = upsert(change, target, ["customer_id"], buckets=16)
-    upsert(change, target, ["customer_id"], buckets=16)
-    after = {d: os.path.getmtime(os.path.join(target, d)) for d in os.listdir(target) if d.startswith("_bucket=")}
-    assert touched <= 2
-    assert sum(1 for d in before if before[d] != after.get(d)) <= 2
-    rows = dict(tuple(r) for r in read_table(spark, target, first.schema).collect())
-    assert len(rows) == 201 and rows["c7"] == 700 and rows["new"] == 1 and rows["c8"] == 8
-
-
-def test_closed_hours_are_emitted_once_with_final_counts(spark, small_dir):
-    src, log = _split_log(spark, small_dir, 4)
-    out = tempfile.mkdtemp(prefix="stream-hours-")
-    step = sj.emit_closed_hours(os.path.join(out, "table"), os.path.join(out, "closed"))
-    live = sj.run_state_job(spark, src, "message_log", sj.hourly_volume_state, ["window_start"], out,
-                            files_per_trigger=1, after=step)
-    closed = spark.read.parquet(os.path.join(out, "closed"))
+        path = str(tmp_path / name / f"{i:03d}.parquet")
+        pq.write_table(rows.slice(max(0, i * size - 20), size + 20), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return str(tmp_path / name), table
+
+
+def _rows(df, columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_last_contact_keeps_late_rows_and_restarts(spark, small_dir, tmp_path):
+    source, log = _files_newest_first(spark, small_dir, "message_log", 3, tmp_path)
+    columns = ["customer_id", "last_sent_at", "messages"]
+    for _ in range(2):
+        state = sj.run_state_job(spark, source, "message_log", sj.last_contact_state, ["customer_id"], str(tmp_path / "out"), 1)
+        assert _rows(state, columns) == _rows(last_contact(log), columns)
+
+
+def test_last_purchase_and_failed_templates_equal_batch_results(spark, small_dir, tmp_path):
+    source, lines = _files_newest_first(spark, small_dir, "order_lines", 2, tmp_path)
+    state = sj.run_state_job(spark, source, "order_lines", sj.last_purchase_state, ["customer_id"], str(tmp_path / "a"), 1)
+    valid = lines.filter("line_item_status = 'Valid' AND customer_id IS NOT NULL")
+    assert _rows(state, ["customer_id", "last_purchase_at"]) == _rows(last_purchase(lines), ["customer_id", "last_purchase_at"])
+    assert state.agg(F.sum("valid_lines")).first()[0] == valid.select("line_id").distinct().count()
+
+    source, log = _files_newest_first(spark, small_dir, "message_log", 2, tmp_path)
+    state = sj.run_state_job(spark, source, "message_log", sj.failed_template_state, ["template_name"], str(tmp_path / "b"), 1)
+    log.createOrReplaceTempView("failing_log")
+    expected = spark.sql("""SELECT template_name, min(failed_at), max(failed_at), count(DISTINCT message_id) FROM failing_log
+        WHERE failed_at IS NOT NULL AND trim(template_name) <> '' GROUP BY template_name""")
+    assert _rows(state, state.columns) == _rows(expected, expected.columns)
+
+
+def test_hourly_volume_equals_batch_result_and_emits_hours_once(spark, small_dir, tmp_path):
+    source, log = _files_newest_first(spark, small_dir, "message_log", 3, tmp_path)
+    live = sj.run_hourly_job(spark, source, str(tmp_path / "out"), 1)
+    log.createOrReplaceTempView("hourly_log")
+    expected = spark.sql("""SELECT date_trunc('hour', sent_at), count(DISTINCT message_id), count(DISTINCT customer_id),
+        count(DISTINCT CASE WHEN failed_at IS NOT NULL THEN message_id END) FROM hourly_log GROUP BY 1""")
+    assert [tuple(map(str, r)) for r in _rows(live, live.columns)] == [tuple(map(str, r)) for r in _rows(expected, expected.columns)]
+    closed = spark.read.parquet(str(tmp_path / "out" / "closed"))
     assert closed.count() == closed.select("window_start").distinct().count() > 0
-    cols = ["window_start", "messages", "customers", "failed"]
-    live_rows = {r[0]: tuple(r) for r in live.select(*cols).collect()}
-    for r in closed.select(*cols).collect():
-        assert live_rows[r[0]] == tuple(r)
-    latest = max(live_rows)
-    assert all(r[0] <= latest for r in closed.select("window_start").collect())
+
+
+def test_a_failure_between_landing_and_state_is_repaired(spark, small_dir, tmp_path, monkeypatch):
+    source, log = _files_newest_first(spark, small_dir, "message_log", 2, tmp_path)
+    whole = sj.upsert
+
+    def broken(changes, table, keys, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("made up: the job ends here")
+        whole(changes, table, keys, batch_id)
+
+    args = (spark, source, "message_log", sj.last_contact_state, ["customer_id"], str(tmp_path / "out"), 1)
+    monkeypatch.setattr(sj, "upsert", broken)
+    with pytest.raises(Exception, match="made up"):
+        sj.run_state_job(*args)
+    monkeypatch.setattr(sj, "upsert", whole)
+    columns = ["customer_id", "last_sent_at", "messages"]
+    assert _rows(sj.run_state_job(*args), columns) == _rows(last_contact(log), columns)
+
+
+def test_landed_log_has_each_message_once_and_resumes(spark, small_dir, tmp_path):
+    source, log = _files_newest_first(spark, small_dir, "message_log", 2, tmp_path)
+    for _ in range(2):
+        landed = sj.land_messages(spark, source, str(tmp_path / "out"), 1)
+        assert _rows(landed, landed.columns) == _rows(log.distinct(), landed.columns)
+
+
+def test_state_survives_replays_and_folding(spark, tmp_path):
+    table, keys = str(tmp_path / "t"), ["customer_id"]
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):
+        changes = spark.createDataFrame([("a", 1), (f"c{batch_id}", 10)], "customer_id STRING, messages LONG")
+        upsert(changes, table, keys, batch_id, fold_every=2)
+    state = dict(map(tuple, read_state(spark, table, changes.schema, keys).collect()))
+    assert state == {"a": 6} | {f"c{i}": 10 for i in range(6)}
+
+
+def test_contact_state_counts_late_rows_once(spark, tmp_path):
+    noon = dt.datetime(2025, 6, 1, 12)
+    log = spark.createDataFrame([(1, 7, "t", noon, None, None), (2, 7, "t", noon, noon, None), (2, 7, "t", noon, noon, None), (3, 8, "t", noon + dt.timedelta(1), None, noon)], INPUT_SCHEMAS["message_log"])
+    target = str(tmp_path / "state")
+    merge.merge_days(log.filter("message_id > 1"), target)
+    for days in (None, [noon.date()], None):
+        merge.merge_days(log, target, days)
+    assert merge.merged_days(spark, target) == [dt.date(2025, 6, 1), dt.date(2025, 6, 2)]
+    assert _rows(merge.read_state(spark, target), ["customer_id", "messages", "last_delivered_at"]) == [("7", 2, noon), ("8", 1, None)]
+
+
+def test_configured_state_folder_lets_a_job_resume(spark, small_dir, tmp_path):
+    spark.conf.set(STATE_DIR, str(tmp_path))
+    try:
+        first = sj.last_contact_stream(spark, small_dir).count()
+        assert sj.last_contact_stream(spark, small_dir).count() == first > 0
+        assert len(os.listdir(tmp_path / "last_contact")) == 1
+    finally:
+        spark.conf.unset(STATE_DIR)
