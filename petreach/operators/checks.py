@@ -33,16 +33,6 @@ def strict(violations: DataFrame, what: str) -> DataFrame:
     return violations
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values (NULL skipped) held by more than one row, with their row count."""
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("count"))
-        .filter(F.col("count") > 1)
-    )
-
-
 def check_unique(relations: Mapping[str, DataFrame], key: str, name_col: str, key_col: str,
                  strict_mode: bool = False) -> DataFrame:
     """Key values repeated within any of several named relations, in one aggregation.

@@ -198,7 +198,7 @@ def stage_category_signals(spark: SparkSession, folder: str) -> DataFrame:
 
     # Bulk read with the vectorised reader's large batches; the retry falls back to defaults.
     run_with_read_retry(spark, f"{folder}/category_signals.parquet", "category_signals", stage,
-                        options={"mergeSchema": "false", "columnarReaderBatchSize": "16384"})
+                        settings={"spark.sql.parquet.columnarReaderBatchSize": "16384"})
     return spark.read.parquet(path)
 
 

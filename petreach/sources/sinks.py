@@ -76,8 +76,3 @@ def write_sorted_by_key(df: DataFrame, path: str, key: str, buckets: int | None
     """
     ranged = df.repartitionByRange(buckets, key) if buckets else df.repartitionByRange(key)
     ranged.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-
-
-def json_records(df: DataFrame) -> DataFrame:
-    """Each row as one JSON object string, NULL fields written as null."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))

@@ -8,6 +8,7 @@ a table lives.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petreach.schemas import INPUT_SCHEMAS
 
+log = logging.getLogger("petreach")
+
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", options: Mapping | None = None) -> DataFrame:
     """Read one source with its declared schema.
@@ -60,36 +63,23 @@ def read_jdbc(
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_warehouse(spark: SparkSession, path: str, name: str, fmt: str = "parquet", options: Mapping | None = None) -> DataFrame:
-    """Bulk-read a warehouse table; when the tuned read fails, retry once with default settings.
-
-    The first attempt uses the caller's reader options (for instance a
-    vectorised batch size); a failure to open or plan the source retries with
-    none of them.
-    """
-    try:
-        df = read_table(spark, path, name, fmt, options)
-        df.schema  # resolves the relation, surfacing a failed open here
-        return df
-    except Exception:
-        if not options:
-            raise
-        return read_table(spark, path, name, fmt, None)
-
-
 def run_with_read_retry(spark: SparkSession, path: str, name: str, action, fmt: str = "parquet",
-                        options: Mapping | None = None):
+                        settings: Mapping | None = None):
     """Run ``action(df)`` over a bulk warehouse read; when it fails, rerun once with default read settings.
 
-    The retry covers failures that only show once data is read (a tuned batch
-    size or reader option the files do not support), not just opening errors.
+    ``settings`` (for instance the reader's batch size) hold in a session of the
+    first try's own, so nothing else that runs is affected.
     """
+    if not settings:
+        return action(read_table(spark, path, name, fmt))
+    tuned = spark.newSession()
+    for key, value in settings.items():
+        tuned.conf.set(key, value)
     try:
-        return action(read_table(spark, path, name, fmt, options))
+        return action(read_table(tuned, path, name, fmt))
     except Exception:
-        if not options:
-            raise
-        return action(read_table(spark, path, name, fmt, None))
+        log.warning("reading %s with tuned settings failed; trying the defaults", path, exc_info=True)
+        return action(read_table(spark, path, name, fmt))
 
 
 class SourceTables:

@@ -26,3 +26,18 @@ def test_an_impossible_month_has_no_next_one(spark):
 def test_a_table_without_bad_rows_has_no_counts(spark, tmp_path):
     tables = {"products": spark.createDataFrame([(1, "Ball", "ball")], "product_id long, title string, handle string")}
     assert quarantine(tables, ["products"], str(tmp_path), dt.date(2025, 6, 30)).collect() == []
+
+
+def test_a_failed_tuned_read_is_repeated_with_default_settings(spark, small_dir):
+    from petreach.sources.tables import run_with_read_retry
+
+    setting, seen = "spark.sql.parquet.columnarReaderBatchSize", []
+
+    def action(df):
+        seen.append(df.sparkSession.conf.get(setting))
+        if len(seen) == 1:
+            raise RuntimeError("made up: the first read fails")
+        return df.count()
+
+    assert run_with_read_retry(spark, f"{small_dir}/category_signals.parquet", "category_signals", action, settings={setting: "77"}) > 0
+    assert seen[0] == "77" and seen[1] == spark.conf.get(setting) != "77"

@@ -77,7 +77,7 @@ def test_warehouse_read_retries_with_defaults(spark, small_dir):
         return df.count()
 
     n = run_with_read_retry(spark, os.path.join(small_dir, "category_signals.parquet"), "category_signals", action,
-                            options={"mergeSchema": "false"})
+                            settings={"spark.sql.parquet.columnarReaderBatchSize": "77"})
     assert n > 0 and len(calls) == 2
 
 
