@@ -28,6 +28,8 @@ from petreach.streaming.state_table import read_parts, read_state, upsert, write
 
 #: Id and event time of the streamed tables; rows equal in the id are copies with the same time.
 STREAM_KEYS = {"message_log": ("message_id", "sent_at"), "order_lines": ("line_id", "created_at")}
+#: The day under which a row lands: its own, or the first of its month for the years of order lines.
+LANDING_DAYS = {"message_log": F.to_date, "order_lines": lambda time: F.trunc(F.to_date(time), "month")}
 #: Hours count as final when the newest message is this much younger.
 FINAL_AFTER_DAYS = 7
 HOURLY_SCHEMA = StructType().add("window_start", "timestamp_ntz").add("messages", "long").add("customers", "long").add("failed", "long")
@@ -64,7 +66,7 @@ def land(batch: DataFrame, batch_id: int, table: str, name: str) -> list[_dt.dat
     Only those days of the table are read.
     """
     key, time = STREAM_KEYS[name]
-    rows = batch.withColumns({"day": F.to_date(time), "batch": F.lit(batch_id).cast("long")})
+    rows = batch.withColumns({"day": LANDING_DAYS[name](time), "batch": F.lit(batch_id).cast("long")})
     days = [r[0] for r in rows.select("day").distinct().collect()]
     known = _landed(batch.sparkSession, table, name).filter(_on(days) & (F.col("batch") != batch_id)).select(key)
     write_parts(rows.dropDuplicates([key]).join(known, key, "left_anti").hint("rebalance", "day"), table, "day", "batch")
