@@ -1,7 +1,9 @@
 """Document fingerprints by I-Match over randomised lexicon subsets.
 
-A text counts by its distinct terms that are neither in very many documents nor
-in one alone.  The lexicon is dealt at random into many subsets; a text's terms
+A text counts by its distinct terms that are neither in very many texts nor in
+one alone; copies of a text are one text.  Where such terms are less than half of
+a text's, as within a large family of near copies, its other terms join them,
+rare ones first, until half of them count.  The lexicon is dealt at random into many subsets; a text's terms
 in one subset are sorted and hashed together.  Its fingerprint is the hashes of
 SUBSETS such subsets, so an edit changes only those that it touches.  Longer
 texts use smaller subsets, so that each hash rests on a few terms; a fingerprint
@@ -18,8 +20,8 @@ from petreach.llm.scratch import stored
 from petreach.llm.words import words
 
 SUBSETS = 32
-#: Terms count if they are in at least so many documents and at most this share of them.
-LEAST_DOCUMENTS = 2
+#: Terms count first if they are in at least so many distinct texts and at most this share of them.
+LEAST_TEXTS = 2
 MOST_SHARE = 0.1
 
 
@@ -29,10 +31,19 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(texts: DataFrame) -> DataFrame:
-    """The terms (term) of ``texts`` (text) within the band of document frequency."""
-    counted = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
-    most = F.greatest(F.lit(MOST_SHARE) * texts.count(), F.lit(LEAST_DOCUMENTS))
-    return counted.filter((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("documents") <= most)).select("term")
+    """The terms (term, rank) that several distinct ``texts`` (text_key, text) share.
+
+    Rank 0 is the band of frequency that counts first.  Terms in one text alone,
+    which are left out here, have rank 1; above the band, each doubling of the
+    frequency adds 1.
+    """
+    # The null term is in every text, so its count is that of the texts.
+    held = F.concat(F.array(F.lit(None).cast("long")), terms(F.col("text")))
+    counted = texts.dropDuplicates(["text_key"]).select(F.explode(held).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    counted = stored(counted.filter((F.col("texts") >= LEAST_TEXTS) | F.col("term").isNull()))
+    total = counted.filter("term IS NULL").agg(F.max("texts")).collect()[0][0] or 0
+    above = F.ceil(F.log2(F.col("texts") / max(MOST_SHARE * total, LEAST_TEXTS)))
+    return counted.filter("term IS NOT NULL").select("term", F.when(above > 0, above + 1).otherwise(0).cast("int").alias("rank"))
 
 
 def _parts(level: Column) -> Column:
@@ -41,10 +52,9 @@ def _parts(level: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """(text_key, fingerprint) for each distinct text of ``texts`` (text_key, text), with the terms ``known``.
+    """(text_key, fingerprint) for each distinct text of ``texts`` (text_key, text), with the lexicon ``known``.
 
-    ``text_key`` stands for the text: equal texts have equal keys.  A text with no
-    term in the lexicon has its whole set of terms as one hash; an empty text
+    ``text_key`` stands for the text: equal texts have equal keys.  An empty text
     has an empty fingerprint.
     """
     found = texts.select("text_key", terms(F.col("text")).alias("_terms"))
@@ -56,19 +66,22 @@ def fingerprints(texts: DataFrame, known: DataFrame) -> DataFrame:
         .select("text_key", "_level", chosen.alias("chosen"), F.hex(F.xxhash64(F.sort_array("_terms"))).alias("whole"), (F.size("_terms") > 0).alias("filled"))
         .dropDuplicates(["text_key"])
     )
-    placed = picked.select("text_key", "_level", F.explode("chosen").alias("term")).join(known, "term")
-    slot = F.pmod("term", F.lit(SUBSETS)).cast("int")
-    upper = F.pmod("term", _parts(F.col("_level") + 1)) < SUBSETS
-    kept = placed.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(slot.alias("slot"), "term", upper.alias("upper")))).alias("kept"))
+    # Rows of single terms are many, so they carry short keys only; a term's rank goes into the top byte of its hash.
+    short = F.xxhash64("text_key")
+    placed = picked.select(short.alias("_short"), F.explode("chosen").alias("term")).join(known, "term", "left")
+    ranked = F.shiftleft(F.coalesce("rank", F.lit(1)).cast("long"), 56).bitwiseOR(F.col("term").bitwiseAND(F.lit((1 << 56) - 1)))
+    kept = placed.groupBy("_short").agg(F.sort_array(F.collect_list(ranked)).alias("kept"))
+    middle = F.shiftright(F.element_at("kept", F.ceil(F.size("kept") / 2).cast("int")), 56)
+    kept = kept.withColumn("_rank", middle).select("_short", F.filter("kept", lambda t: F.shiftright(t, 56) <= F.col("_rank")).alias("kept"))
 
     def hashes(of: Column) -> Column:
-        own = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.filter(of, lambda t: t["slot"] == i))
-        return F.array_join(F.transform(own, lambda t: F.when(F.size(t) > 0, F.substr(F.hex(F.xxhash64(F.transform(t, lambda x: x["term"]))), F.lit(1), F.lit(8))).otherwise("")), ".")
+        own = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.filter(of, lambda t: F.pmod(t, F.lit(SUBSETS)) == i))
+        return F.array_join(F.transform(own, lambda t: F.when(F.size(t) > 0, F.substr(F.hex(F.xxhash64(t)), F.lit(1), F.lit(8))).otherwise("")), ".")
 
     lower = F.concat(F.col("_level").cast("string"), F.lit(":"), hashes(F.col("kept")))
-    higher = F.concat((F.col("_level") + 1).cast("string"), F.lit(":"), hashes(F.filter("kept", lambda t: t["upper"])))
+    higher = F.concat((F.col("_level") + 1).cast("string"), F.lit(":"), hashes(F.filter("kept", lambda t: F.pmod(t, _parts(F.col("_level") + 1)) < SUBSETS)))
     made = F.when(F.col("kept").isNotNull(), F.concat(lower, F.lit(";"), higher)).when(F.col("filled"), F.concat(F.lit("whole:"), F.col("whole"))).otherwise("")
-    return picked.join(kept, "text_key", "left").select("text_key", made.alias("fingerprint"))
+    return picked.withColumn("_short", short).join(kept, "_short", "left").select("text_key", made.alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -97,7 +110,7 @@ def compared_edits(documents: DataFrame) -> DataFrame:
     empty.  The lexicon comes from ``text`` alone.
     """
     rows = documents.select("doc_id", "next_id", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "edited")))
-    known = stored(lexicon(rows.select("text")))
+    known = stored(lexicon(rows.select(text_key(F.col("text")).alias("text_key"), "text")))
     keys = stored(
         rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), text_key(F.col("text")).alias("text_key"))
     )

@@ -28,6 +28,18 @@ def test_fingerprints_survive_edits(spark):
     assert compared_edits(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_fingerprints_of_large_families_survive_edits(spark):
+    texts = _texts(40)
+    common = _texts(1, seed=11)[0].replace("a", "x")
+    # Made up: 30 copies of one text, and 30 near copies of another that differ in one word.
+    family = [common] * 30 + [_texts(1, seed=12)[0].replace("b", "y") + f" own{i}" for i in range(30)]
+    rows = [(i, t, (i + 1) % 100, t[: len(t) * 9 // 10]) for i, t in enumerate(family + texts)]
+    found = {r.doc_id: r for r in compared_edits(spark.createDataFrame(rows, "doc_id long, text string, next_id long, edited string")).collect()}
+    assert min(found[i].near_edited for i in range(60)) > 0.4
+    assert min(found[i].near_next for i in range(30, 59)) > 0.8
+    assert sum(found[i].near_next for i in range(60, 99)) / 39 < 0.1
+
+
 def test_quality_statistics_and_outliers(spark):
     rows = [(i, t + ".", "en", "s", 1) for i, t in enumerate(_texts(80))]
     rows += [(100, None, None, None, 1), (101, "a b\na b\n\nc#", "en", "s", 1), (102, "p q r s t u " * 4, "en", "s", 1), (103, "### $$$ |||| " * 3 + _texts(1, seed=9)[0].replace(" ", " ### "), "en", "s", 1)]
