@@ -8,7 +8,8 @@ in one subset are sorted and hashed together.  Its fingerprint is the hashes of
 SUBSETS such subsets, so an edit changes only those that it touches.  Longer
 texts use smaller subsets, so that each hash rests on a few terms; a fingerprint
 holds the hashes at two neighbouring sizes, of which two texts of about equal
-length share one at least.  All of it is built-in expressions.
+length share one at least.  One more hash covers all terms of the text, so equal
+fingerprints mean equal sets of terms however long the texts are.  All of it is built-in expressions.
 """
 
 from __future__ import annotations
@@ -76,7 +77,8 @@ def fingerprints(texts: DataFrame, known: DataFrame) -> DataFrame:
 
     def hashes(of: Column) -> Column:
         own = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.filter(of, lambda t: F.pmod(t, F.lit(SUBSETS)) == i))
-        return F.array_join(F.transform(own, lambda t: F.when(F.size(t) > 0, F.substr(F.hex(F.xxhash64(t)), F.lit(1), F.lit(8))).otherwise("")), ".")
+        each = F.transform(own, lambda t: F.when(F.size(t) > 0, F.substr(F.hex(F.xxhash64(t)), F.lit(1), F.lit(8))).otherwise(""))
+        return F.concat_ws(".", each, "whole")
 
     lower = F.concat(F.col("_level").cast("string"), F.lit(":"), hashes(F.col("kept")))
     higher = F.concat((F.col("_level") + 1).cast("string"), F.lit(":"), hashes(F.filter("kept", lambda t: F.pmod(t, _parts(F.col("_level") + 1)) < SUBSETS)))
@@ -85,12 +87,12 @@ def fingerprints(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the subsets where either text has terms, at the best common size."""
+    """Share of equal hashes among the whole set and the subsets where either text has terms, at the best common size."""
     parts = F.transform(F.split(a, ";"), lambda p: F.split(p, "[:.]", -1))
     others = F.transform(F.split(b, ";"), lambda p: F.split(p, "[:.]", -1))
 
     def share(x: Column, y: Column) -> Column:
-        pairs = F.slice(F.arrays_zip(x.alias("x"), y.alias("y")), 2, SUBSETS)
+        pairs = F.slice(F.arrays_zip(x.alias("x"), y.alias("y")), 2, SUBSETS + 1)
         filled = F.filter(pairs, lambda p: (p["x"] != "") | (p["y"] != ""))
         return F.size(F.filter(filled, lambda p: p["x"] == p["y"])) / F.greatest(F.size(filled), F.lit(1))
 

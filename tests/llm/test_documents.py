@@ -40,6 +40,14 @@ def test_fingerprints_of_large_families_survive_edits(spark):
     assert sum(found[i].near_next for i in range(60, 99)) / 39 < 0.1
 
 
+def test_small_edits_of_long_texts_show(spark):
+    long = " ".join(f"w{i}" for i in range(4000))
+    rows = [(i, long, i, long.replace(f"w{700 * i + 5} ", "other ")) for i in range(5)] + [(9, long, 9, long)]
+    found = {r.doc_id: r for r in compared_edits(spark.createDataFrame(rows, "doc_id long, text string, next_id long, edited string")).collect()}
+    assert all(found[i].fingerprint != found[i].edited_fingerprint and 0.8 < found[i].near_edited < 1 for i in range(5))
+    assert found[9].near_edited == 1
+
+
 def test_quality_statistics_and_outliers(spark):
     rows = [(i, t + ".", "en", "s", 1) for i, t in enumerate(_texts(80))]
     rows += [(100, None, None, None, 1), (101, "a b\na b\n\nc#", "en", "s", 1), (102, "p q r s t u " * 4, "en", "s", 1), (103, "### $$$ |||| " * 3 + _texts(1, seed=9)[0].replace(" ", " ### "), "en", "s", 1)]
