@@ -23,8 +23,8 @@ from petreach.llm.scratch import stored
 
 #: Rows of each declared language, at most, from which trigram tables are counted.
 SAMPLE_PER_LANGUAGE = 1000
-#: Declared languages that at least this share of the rows bear are told apart.
-LEAST_SHARE = 0.001
+#: Declared languages that at least so many rows with text bear are told apart, however large the table is.
+LEAST_ROWS = 5
 UNKNOWN = "und"
 #: Rows that a suffix's or host's prior leans on its parent with.
 LEAN = 20.0
@@ -105,11 +105,11 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def fit_on(rows: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Trigram tables from about ``per_language`` rows (text, _declared) of each common declared language."""
-    counts = rows.groupBy("_declared").count().filter("_declared IS NOT NULL").orderBy(F.desc("count"), "_declared").limit(200).collect()
-    total = sum(r["count"] for r in counts)
-    shares = {r["_declared"]: min(1.0, per_language / r["count"]) for r in counts if r["count"] >= LEAST_SHARE * total}
-    drawn = rows.filter("text <> ''").sampleBy("_declared", shares, seed=7).select("text", "_declared").collect() if shares else []
+    """Trigram tables from about ``per_language`` rows (text, _declared) of each declared language with LEAST_ROWS texts."""
+    filled = rows.filter("text <> '' AND _declared IS NOT NULL")
+    counts = filled.groupBy("_declared").count().filter(F.col("count") >= LEAST_ROWS).collect()
+    shares = {r["_declared"]: min(1.0, per_language / r["count"]) for r in counts}
+    drawn = filled.sampleBy("_declared", shares, seed=7).select("text", "_declared").collect() if shares else []
     return fit([r["text"] for r in drawn], [r["_declared"] for r in drawn])
 
 
