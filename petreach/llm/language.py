@@ -196,7 +196,16 @@ def accepted_languages(documents: DataFrame) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, from its text, declared language and source."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
-    found = with_language(documents, declared="lang", address="source")
-    return found.select("doc_id", "language", "confidence", F.col("accepted").alias("kept"), F.col("lang").alias("declared"))
+    """The language of every document and every web page, told apart by ``origin``.
+
+    Documents have a doc_id, their declared language and their source; pages have
+    a page_id, the language of their markup and their URL.
+    """
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select(
+        F.lit("documents").alias("origin"), "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("address")
+    )
+    pages = page_evidence(spark.read.parquet(f"{folder}/pages.parquet")).select(
+        F.lit("pages").alias("origin"), F.lit(None).cast("long").alias("doc_id"), "page_id", "text", "declared", "address"
+    )
+    found = with_language(documents.unionByName(pages))
+    return found.select("origin", "doc_id", "page_id", "language", "confidence", F.col("accepted").alias("kept"), "declared")
