@@ -5,7 +5,9 @@ words in repeated passages.  Two plain rules reject very short and very
 repetitive texts.  The rest are judged among their like: for every language
 and source the centre and scatter of the transformed statistics are estimated
 by the minimum covariance determinant, which rests on the half of the rows
-that lie closest together, and rows at a large Mahalanobis distance go.
+that lie closest together, and rows at a large Mahalanobis distance go.  The
+search for that half starts from several robust centres and keeps the result
+with the smallest determinant.
 
 All of it is built-in expressions and grouped sums, so no group is ever
 gathered: each concentration step is one aggregation over the small table of
@@ -27,8 +29,12 @@ MOST_REPEATED_PERCENT = 20
 #: Squared distance beyond which a row is an outlier: once in a million for four normal statistics.
 CUTOFF = 33.4
 #: Share of a group's rows that the estimates rest on, and steps of concentration on them.
-CORE = 0.75
+CORE = 0.5
 STEPS = 4
+#: The closest half of four normal statistics has this much less variance than all rows.
+CORE_SHRINKS = 2.11
+#: Quartiles of the statistics that the search starts from: junk on one side moves the median, not all three.
+STARTS = [0.25, 0.5, 0.75]
 #: Variance that every statistic has at least, so that constant ones cannot make any change an outlier.
 LEAST_VARIANCE = 0.0025
 #: Rows of the whole table's estimate that each group's leans on.
@@ -88,9 +94,9 @@ def _transformed() -> dict[str, Column]:
 
 
 def _moments(rows: DataFrame, *keys: str) -> DataFrame:
-    """Row count, means and co-moments per group."""
+    """Row count, means and co-moments per group, the latter scaled from the core to all rows."""
     sums = [F.count("*").cast("double").alias("n")] + [F.avg(a).alias(f"m_{a}") for a in _STATISTICS]
-    sums += [F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(_STATISTICS) for b in _STATISTICS[: i + 1]]
+    sums += [(CORE_SHRINKS * F.covar_pop(a, b)).alias(f"c_{a}_{b}") for i, a in enumerate(_STATISTICS) for b in _STATISTICS[: i + 1]]
     return rows.groupBy(*keys).agg(*sums)
 
 
@@ -115,10 +121,45 @@ def _with_distance(rows: DataFrame, name: str) -> DataFrame:
 
 def _steadied(groups: DataFrame, whole: DataFrame) -> DataFrame:
     """Group estimates leaning on the whole table's, so that small groups have usable ones."""
-    names = [c for c in whole.columns if c != "n"]
-    all_rows = whole.select(*(F.col(c).alias(f"all_{c}") for c in names))
+    names = [c for c in whole.columns if c not in ("n", "_start")]
+    all_rows = whole.select("_start", *(F.col(c).alias(f"all_{c}") for c in names))
     steady = {c: (F.col("n") * F.col(c) + LEAN * F.coalesce(f"all_{c}", F.lit(0.0))) / (F.col("n") + LEAN) for c in names}
-    return groups.join(F.broadcast(all_rows)).withColumns(steady).drop("n", *all_rows.columns)
+    return groups.join(F.broadcast(all_rows), "_start").withColumns(steady).drop("n", *(f"all_{c}" for c in names))
+
+
+def _started(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each start, with their squared distance from its centre on robust scales."""
+    quartiles = rows.groupBy("_group").agg(*(F.percentile_approx(a, STARTS, 1000).alias(f"q_{a}") for a in _STATISTICS))
+    distance = F.lit(0.0)
+    for a in _STATISTICS:
+        q = F.col(f"q_{a}")
+        # The narrower side of the median is the one without junk; a normal quartile lies 0.67 deviations away.
+        scale = F.least(q[1] - q[0], q[2] - q[1]) / 0.67
+        distance += F.pow(F.col(a) - q[F.col("_start")], F.lit(2)) / (scale * scale + LEAST_VARIANCE)
+    starts = F.explode(F.array(*map(F.lit, range(len(STARTS))))).alias("_start")
+    return rows.join(quartiles, "_group").select("*", starts).select("_group", "_start", *_STATISTICS, distance.alias("_distance"))
+
+
+def _core(measured: DataFrame) -> DataFrame:
+    """The closest rows of each group and start."""
+    border = measured.groupBy("_group", "_start").agg(F.percentile_approx("_distance", CORE, 1000).alias("_border"))
+    return measured.join(border, ["_group", "_start"]).filter("_distance <= _border")
+
+
+def _estimates(rows: DataFrame) -> DataFrame:
+    """Centre and factored scatter of each group's core, from the start that ends at the smallest determinant."""
+    measured = _started(rows)
+    for step in range(STEPS):
+        core = _core(measured)
+        found = stored(_factored(_steadied(_moments(core, "_group", "_start"), _moments(core, "_start"))))
+        if step < STEPS - 1:
+            measured = _with_distance(rows.join(found, "_group"), "_distance").select("_group", "_start", "_distance", *_STATISTICS)
+    root = F.lit(1.0)
+    for i in range(len(_STATISTICS)):
+        root *= F.col(f"l_{i}_{i}")
+    fields = [c for c in found.columns if c not in ("_group", "_start")]
+    best = F.min_by(F.struct(*fields), F.struct(root, "_start")).alias("best")
+    return stored(found.groupBy("_group").agg(best).select("_group", "best.*"))
 
 
 def judged(documents: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
@@ -133,15 +174,7 @@ def judged(documents: DataFrame, language: str = "lang", source: str = "source")
         .withColumns(_transformed())
         .withColumn("_group", F.xxhash64("_lang", "_source"))
     )
-    sound = rows.filter("NOT base_failed").select("_group", *_STATISTICS)
-    core = sound
-    for step in range(STEPS):
-        estimates = stored(_factored(_steadied(_moments(core, "_group"), _moments(core))))
-        if step == STEPS - 1:
-            break
-        measured = _with_distance(sound.join(estimates, "_group"), "_distance").select("_group", "_distance", *_STATISTICS)
-        border = measured.groupBy("_group").agg(F.percentile_approx("_distance", CORE, 1000).alias("_border"))
-        core = measured.join(border, "_group").filter("_distance <= _border")
+    estimates = _estimates(rows.filter("NOT base_failed").select("_group", *_STATISTICS))
     return (
         _with_distance(rows.join(estimates, "_group", "left"), "distance")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))
