@@ -23,14 +23,25 @@ def _released_shuffles(spark: SparkSession):
         spark.conf.set(_CLEANUP, before)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later steps read the files, so losing an executor never recomputes what
-    lies before, and the plan stays short.
+    lies before, and the plan stays short.  The tables ``instead_of``, which
+    came from this function and which nothing reads any more, are then deleted.
     """
     spark = df.sparkSession
     path = os.path.join(work_path(spark), "table")
     with _released_shuffles(spark):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._stored_at = path
+    discard(*instead_of)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` returned; nothing may read them afterwards."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table._stored_at)
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
