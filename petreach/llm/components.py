@@ -22,13 +22,13 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = stored(larger.distinct())
+        edges = stored(larger.distinct(), instead_of=(edges,))
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         smaller = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b")
-        edges = stored(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        edges = stored(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), instead_of=(edges,))
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).collect()[0]
         if now == before:
             break
         before = now
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    return stored(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots), instead_of=(edges,))

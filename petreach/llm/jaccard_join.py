@@ -14,8 +14,10 @@ always ends within that half, so only half of the shingles ever leave the task
 that reads the text.
 
 Large groups of copies never become all their pairs.  Sets that share a
-signature are compared with one of them first; what that connects needs no
-further comparison, and only pairs that are still apart are compared.
+signature are compared with one of them first, the one with the fewest shingles
+of its own; what that connects needs no further comparison.  Sets with too many
+shingles that no other set has cannot overlap enough with anything.  Only what is
+then still apart is compared, large groups in blocks over many tasks.
 """
 
 from __future__ import annotations
@@ -25,21 +27,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petreach.llm.components import components
-from petreach.llm.scratch import stored
+from petreach.llm.scratch import discard, stored
 from petreach.llm.shingles import mixed, shingle_sets
 
 #: Shingles in at least so many sets are indexed in pairs.
 FREQUENT = 16
 #: Shingles of the first half of the order have hashes below this.
 FIRST_HALF = np.uint64(1 << 63)
-#: Groups are compared with one of their sets each, round by round, until the pairs still apart
-#: are at most this many for each distinct set of the table; then all of those are compared.
-FEW_PAIRS = 200
-STAR_ROUNDS = 6
+#: In so many rounds groups are first compared with one of their sets each.
+STAR_ROUNDS = 1
+#: After that, what is still apart meets so many sets of its group in one task.
+BLOCK = 2048
+
+
+#: Columns of bits that tell which shingles a set may have.
+MARKS = [f"marks_{i}" for i in range(16)]
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -66,13 +72,13 @@ def _needed(n: int) -> int:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, number of shingles, number in the first half, set id (null for an empty set)."""
+    """doc_id, text_key, number of shingles, number in the first half, set id (null for an empty set)."""
     for batch in batches:
         rows = [(len(s), int(np.searchsorted(s, FIRST_HALF)), _set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text").to_pylist())]
         n, first, ids = zip(*rows, strict=True) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(ids, pa.int64())],
-            names=["doc_id", "n_shingles", "n_first", "set_id"],
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(ids, pa.int64())],
+            names=["doc_id", "text_key", "n_shingles", "n_first", "set_id"],
         )
 
 
@@ -159,12 +165,35 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each remainder that a shingle of the set leaves."""
+    bits = np.zeros(64 * len(MARKS), np.uint8)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set_id, shingles) of the texts, each text once in a task."""
+    known: set[int] = set()
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text").to_pylist()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"]
-        )
+        texts = []
+        for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text"), strict=True):
+            if key not in known:
+                known.add(key)
+                texts.append(text.as_py())
+        sets = [s for s in shingle_sets(texts) if len(s)]
+        marks = np.array([_marks(s) for s in sets], np.int64).reshape(-1, len(MARKS))
+        columns = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), *map(pa.array, marks.T)]
+        yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles", *MARKS])
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, set_id, sets): in how many sets of the batch a shingle is, and one of them."""
+    for batch in batches:
+        sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column("shingles")]
+        shingles, first, count = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        owner = np.repeat(batch.column("set_id").to_numpy(), [len(s) for s in sets])[first]
+        yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(owner), pa.array(count)], names=["shingle", "set_id", "sets"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +228,13 @@ def _index(documents: DataFrame, sets: DataFrame) -> DataFrame:
         .select("set_id", "n_shingles", "n_first", "tokens", "seen")
         .mapInArrow(_signatures, "signature long, set_id long")
     )
-    signatures = stored(signatures)
+    signatures = stored(signatures, instead_of=(repeated,))
     shared = signatures.groupBy("signature").agg(
         F.count("*").alias("size"), F.expr("bit_xor(xxhash64(set_id))").alias("one"), F.expr("bit_xor(xxhash64(set_id, 1))").alias("two")
     )
     # Copies share most of their signatures: one of those with the same sets is enough.
     needed = shared.filter("size > 1").groupBy("size", "one", "two").agg(F.min("signature").alias("signature"))
-    return stored(signatures.join(needed.select("signature"), "signature"))
+    return stored(signatures.join(needed.select("signature"), "signature"), instead_of=(signatures,))
 
 
 def _links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -214,51 +243,89 @@ def _links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(_verified, "a long, b long")
 
 
-def _fits(a: str, b: str) -> str:
-    """Whether two sets are of sizes that can overlap enough."""
-    return f"4 * {a} >= 3 * {b} AND 4 * {b} >= 3 * {a}"
+#: Whether two sets can overlap enough, given their sizes and how many of their shingles other sets have too.
+_FITS = "component_a <> component_b AND 7 * least(common_a, common_b) >= 3 * (n_a + n_b)"
 
 
-def _leader(turn: int) -> Column:
-    """One set of a group, chosen by a hash: another in every round, and in each group of the same sets."""
-    fields = {"a": "set_id", "n_a": "n", "component_a": "component"}
-    leader = F.min(F.struct(F.xxhash64("set_id", "signature", F.lit(turn)).alias("by"), *(F.col(c).alias(name) for name, c in fields.items())))
-    return F.struct(*(leader[name].alias(name) for name in fields))
+def _may_overlap(a: str, b: str) -> str:
+    """Whether set ``a`` is left with enough shingles once those go whose marks ``b`` lacks."""
+    lacking = " + ".join(f"bit_count({m}_{a} & ~{m}_{b})" for m in MARKS)
+    return f"7 * (n_{a} - ({lacking})) >= 3 * (n_a + n_b)"
+
+
+def _side(placed: DataFrame, side: str, *others: str, marks: bool = False) -> DataFrame:
+    names = {"set_id": side, "n": f"n_{side}", "common": f"common_{side}", "component": f"component_{side}"} | {m: f"{m}_{side}" for m in MARKS if marks}
+    return placed.select("signature", *others, *(F.col(c).alias(name) for c, name in names.items()))
+
+
+def _groups(placed: DataFrame, turn: int) -> DataFrame:
+    """Groups of a signature whose sets are still apart, with the set that leads each.
+
+    The set with the smallest share of shingles of its own leads: of a family of
+    near copies that is the one closest to what they were made from.  All groups
+    that hold it choose it, so sets meet few leaders.
+    """
+    own = F.floor((F.col("n") - F.col("common")) * (1000 if turn == 0 else 10) / F.col("n"))
+    fields = {"a": "set_id", "n_a": "n", "common_a": "common", "component_a": "component"}
+    lead = F.min(F.struct(own.alias("own"), F.xxhash64("set_id", F.lit(turn)).alias("by"), *(F.col(c).alias(name) for name, c in fields.items())))
+    apart = placed.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"), lead.alias("lead"))
+    return apart.filter("least < most").select("signature", "size", *(F.col(f"lead.{name}").alias(name) for name in fields))
 
 
 def _set_components(index: DataFrame, sets: DataFrame, contents: DataFrame) -> DataFrame:
     """(node, component) over the ids of all sets that link with another."""
-    spark = index.sparkSession
-    sized = stored(index.join(sets.select("set_id", F.col("n_shingles").alias("n")), "set_id"))
-    n_sets = sets.count()
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, component long")
+    alone = contents.mapInArrow(_holders, "shingle long, set_id long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"), F.min("set_id").alias("set_id"))
+    alone = alone.filter("sets = 1").groupBy("set_id").agg(F.count("*").alias("own"))
+    known = sets.select("set_id", F.col("n_shingles").alias("n")).join(alone, "set_id", "left")
+    known = known.select("set_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")).join(contents.drop("shingles"), "set_id")
+    sized = stored(index.join(known, "set_id"))
+    links = labels = None
     for turn in range(STAR_ROUNDS + 1):
-        placed = sized.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        groups = stored(
-            placed.groupBy("signature")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"), _leader(turn).alias("lead"))
-            .filter("least < most")
-            .select("signature", "size", "lead.*")
-        )
-        pairs = groups.agg(F.sum(F.expr("size * (size - 1) / 2"))).collect()[0][0]
-        if not pairs:
-            break
-        last = pairs <= FEW_PAIRS * n_sets or turn == STAR_ROUNDS
-        a = groups.drop("size")
-        b = placed.select("signature", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-        if last:
-            a = placed.join(a.select("signature"), "signature").select("signature", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-        met = a.join(b, "signature").filter("component_a <> component_b AND " + _fits("n_a", "n_b"))
-        met = met.filter("a < b") if last else met
-        pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = stored(links.unionByName(_links(pairs, contents)))
-        labels = stored(components(links))
-        if last:
-            break
+        placed = sized.withColumn("component", F.col("set_id"))
+        if labels is not None:
+            placed = sized.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        groups = stored(_groups(placed, turn))
+        if turn < STAR_ROUNDS:
+            met = groups.drop("size").join(_side(placed, "b"), "signature").filter(_FITS)
+        else:
+            # Within a group, sets outside the leader's component meet all others, block by block.
+            blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+            mine = groups.select("signature", blocks.alias("blocks"), F.col("component_a").alias("main"))
+            members = placed.join(mine, "signature")
+            a = _side(members.filter("component <> main").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))), "a", "block", marks=True)
+            b = _side(members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")), "b", "block", "main", marks=True)
+            met = a.join(b, ["signature", "block"]).filter(f"{_FITS} AND (component_b = main OR a < b) AND {_may_overlap('a', 'b')} AND {_may_overlap('b', 'a')}")
+        pairs = stored(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        found = _links(pairs, contents)
+        links = stored(found if links is None else links.unionByName(found), instead_of=(pairs, groups) if links is None else (pairs, groups, links))
+        before, labels = labels, components(links)
+        if before is not None:
+            discard(before)
+    discard(sized, links)
     return labels
 
 
+def _components(documents: DataFrame) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text): doc_id, text_key, n_shingles, set_id, component (a set id)."""
+    described = stored(documents.withColumn("text_key", F.xxhash64("text")).mapInArrow(_described, "doc_id long, text_key long, n_shingles long, n_first long, set_id long"))
+    sets = stored(
+        described.filter("set_id IS NOT NULL").groupBy("set_id")
+        .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("n_first").alias("n_first"))
+    )
+    index = _index(documents, sets)
+    wanted = sets.join(index.select("set_id").distinct(), "set_id").select("text_key")
+    contents = documents.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key", "left_semi")
+    contents = stored(contents.mapInArrow(_hashed, "set_id long, shingles binary, " + ", ".join(f"{m} long" for m in MARKS)).dropDuplicates(["set_id"]))
+    labels = _set_components(index, sets, contents)
+    discard(index, contents, sets)
+    placed = described.drop("n_first").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return stored(placed.withColumn("component", F.coalesce("component", "set_id")), instead_of=(described, labels))
+
+
+def _read(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -268,30 +335,30 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Repeated rows are all returned.  A row without doc_id is returned with its
     component, and names none.  Other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(documents.mapInArrow(_described, "doc_id long, n_shingles long, n_first long, set_id long"))
-    sets = stored(
-        described.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_first").alias("n_first"))
-    )
-    index = _index(documents, sets)
-    wanted = sets.join(index.select("set_id").distinct(), "set_id").select("doc_id", F.col("set_id").alias("wanted"))
-    contents = stored(
-        documents.join(wanted, "doc_id").select("text", "wanted").select("text").mapInArrow(_hashed, "set_id long, shingles binary").dropDuplicates(["set_id"])
-    )
-    labels = _set_components(index, sets, contents)
-    placed = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
-    named = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = stored(placed.join(named, "component").select("set_id", "component_id"))
-    return described.join(by_set, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    placed = _components(_read(documents))
+    named = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows")).filter("rows > 1")
+    return placed.join(named, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` without near duplicates: of each group the row with the smallest doc_id stays.
+    """``documents`` without near duplicates: of each group one row stays, that with the smallest doc_id.
 
-    Of several rows with that doc_id all stay; rows that link with nothing stay.
+    A row without doc_id stays only if its group has no other.  Of repeated rows
+    one stays.  Rows with null or blank text link with nothing, so they all stay.
     """
-    kept = near_duplicate_groups(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.filter("doc_id IS NULL").unionByName(documents.join(kept, "doc_id", "left_semi"))
+    columns = documents.columns
+    rows = _components(_read(documents)).filter("component IS NOT NULL").groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    several = rows.groupBy("component").agg(first.alias("first"), F.sum("copies").alias("rows")).filter("rows > 1").select("component", "first")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    judged = stored(rows.join(several, "component").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.when(stays, F.col("copies")).otherwise(0).alias("_copies")))
+    # Rows of which nothing has to go are not in ``judged``; neither are those that stay as they are.
+    judged = judged.filter("_copies <> 1")
+    own = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_key"))
+    kept = documents.join(judged, own, "left_anti")
+    repeated = documents.join(judged.filter("_copies > 1"), own, "left_semi")
+    number = F.row_number().over(Window.partitionBy(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))).orderBy(F.lit(0)))
+    return kept.unionByName(repeated.withColumn("_number", number).filter("_number = 1").select(*columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

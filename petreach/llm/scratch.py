@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petreach.session import work_path
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # A finished write gives back the disk its shuffles took on the executors.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python tasks get rows by size, so long texts don't fill their memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 @contextmanager
-def _released_shuffles(spark: SparkSession):
-    """Within it, a finished write gives back the disk its shuffles took on the executors."""
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+def large_write(spark: SparkSession):
+    """The session with the settings of a large write."""
+    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
@@ -32,8 +39,8 @@ def stored(df: DataFrame, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(work_path(spark), "table")
-    with _released_shuffles(spark):
-        df.write.parquet(path)
+    with large_write(spark):
+        df.write.option("compression", "zstd").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     table._stored_at = path
     discard(*instead_of)

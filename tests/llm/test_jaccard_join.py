@@ -73,6 +73,10 @@ def test_empty_table(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(3, "a b c d e f"), (1, "a b c d e f"), (2, "x"), (4, None), (None, "a b c d e f")]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted((r.doc_id or -1) for r in one_of_each_group(frame).collect()) == [-1, 1, 2, 4]
+    copies = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (1, "A b c d e f"), (None, "a b c d e f")]
+    unnamed = [(None, "g h i"), (None, "g h i")]
+    rows = [*copies, *unnamed, (2, "x"), (4, None), (4, None)]
+    frame = spark.createDataFrame([(d, t, d, "x") for d, t in rows], "doc_id long, text string, set_id long, component string")
+    kept = one_of_each_group(frame)
+    assert kept.columns == frame.columns
+    assert sorted((r.doc_id or -1, r.text or "") for r in kept.collect()) in [[(-1, "g h i"), (1, text), (2, "x"), (4, ""), (4, "")] for text in ("a b c d e f", "A b c d e f")]
