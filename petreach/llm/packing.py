@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petreach.llm.bpe import WordEncoder, definition, one_thread, vocabulary_file
+from petreach.llm.bpe import WordEncoder, definition, vocabulary_file
 from petreach.llm.scratch import stored
 
 LENGTH = 2048
@@ -111,7 +111,6 @@ def document_pieces(documents: DataFrame, tokenizer_path: str, most: int = LENGT
     types = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one_thread()
         encoder = WordEncoder(shared.value)
         task = TaskContext.get().partitionId()
         seen = [0] * (most + 1)
