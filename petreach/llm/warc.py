@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petreach.llm.scratch import stored
+from petreach.llm.scratch import large_write, stored
 from petreach.session import work_path
 
 #: Contents of at least so many bytes are written once only.
@@ -54,26 +54,30 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST
 
     Of rows with equal html of at least ``least_revisit_bytes`` bytes, those with
     the smallest page_id are responses and the others revisits.  Null html counts
-    as empty.  Repeated rows are captures of their own.
+    as empty.  Repeated rows are captures of their own; rows equal in every column
+    share their record ids.  Files are gzipped.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", "%0A").alias("url"), html.alias("html"))
     rows = rows.withColumns({"size": F.octet_length("html").cast("long"), "digest": base32_sha1(F.col("html"))})
-    groups = stored(rows.groupBy("digest", "size").agg(F.count("*").alias("n"), F.min("page_id").alias("first")))
+    rows = rows.withColumn("code", F.hex(F.xxhash64("page_id", "url", "html")))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "code"))
+    groups = stored(rows.groupBy("digest", "size").agg(F.count("*").alias("n"), first.alias("first")))
     total = groups.agg(F.sum(F.col("n") * (F.col("size") + 1000)), F.sum("n")).collect()[0]
     per_file = max(1, int(FILE_BYTES * (total[1] or 1) // (total[0] or 1)))
     repeated = groups.filter((F.col("n") > 1) & (F.col("size") >= least_revisit_bytes)).select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
-    rows = rows.withColumns({"part": F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"), "row": F.monotonically_increasing_id()})
+    rows = rows.withColumns({"part": F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int")})
     rows = rows.join(repeated, ["digest", "part"], "left")
 
     number = F.coalesce(F.col("page_id").cast("string"), F.lit("none"))
-    name = F.concat(F.lit("urn:page:"), number, F.lit(":"), F.col("row").cast("string"))
-    own, date = F.concat(F.lit("<"), name, F.lit(">")), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    name = F.concat(F.lit("urn:page:"), number, F.lit(":"), F.col("code"))
+    utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    own, date = F.concat(F.lit("<"), name, F.lit(">")), F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
     common = {"WARC-Target-URI": F.col("url"), "WARC-Date": date}
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_BREAK}Content-Type: text/html; charset=utf-8{_BREAK}Content-Length: "), F.col("size").cast("string"), F.lit(_BREAK * 2))
     shown = common | {"WARC-Record-ID": own, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")), "Content-Type": "application/http; msgtype=response"}
     response = _record({"WARC-Type": "response"} | shown, F.concat(head, "html"))
-    refers = F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))
+    refers = F.concat(F.lit("<urn:page:"), F.col("first.page_id").cast("string"), F.lit(":"), F.col("first.code"), F.lit(">"))
     revisit = _record({"WARC-Type": "revisit", "WARC-Profile": _PROFILE, "WARC-Refers-To": refers} | shown, head)
 
     def beside(kind: str, content_type: str, block: Column) -> Column:
@@ -82,20 +86,21 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST
 
     request = beside("request", "application/http; msgtype=request", F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1" + _BREAK * 2)))
     metadata = beside("metadata", "application/warc-fields", F.concat(F.lit("page-id: "), number, F.lit(_BREAK)))
-    again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
+    again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
     records = rows.select(F.explode(F.array(F.when(again, revisit).otherwise(response), request, metadata)).alias("value"))
-    records.write.option("lineSep", _BREAK * 2).option("maxRecordsPerFile", 3 * per_file).text(path)
+    with large_write(pages.sparkSession):
+        records.write.option("lineSep", _BREAK * 2).option("maxRecordsPerFile", 3 * per_file).option("compression", "gzip").text(path)
 
 
 def _parsed(data: bytes) -> Iterator[tuple]:
-    """The records of an archive file, by their declared lengths."""
+    """The records of an archive file, by their declared lengths; one without a length has no content."""
     if data[:2] == b"\x1f\x8b":
         data = gzip.decompress(data)
     at = 0
     while (end := data.find(b"\r\n\r\n", at)) >= 0:
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")
         headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
-        stop = end + 4 + int(headers["content-length"])
+        stop = end + 4 + int(headers.get("content-length") or 0)
         block, at = data[end + 4 : stop], stop + 4
         kind = headers.get("warc-type")
         size = digest = None

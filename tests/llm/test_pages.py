@@ -17,15 +17,17 @@ def test_archives_return_every_page(spark, tmp_path):
     path = str(tmp_path / "archives")
     write_archives(spark.createDataFrame(rows, SCHEMA), path)
     found = []
-    for r in captures(read_records(spark, path)).collect():
+    rows_found = captures(read_records(spark, path)).collect()
+    page_of = {r.capture_id: int(r.metadata.split(": ")[1]) for r in rows_found}
+    for r in rows_found:
         page = int(r.metadata.split(": ")[1])
-        found.append((page, r.response.type, r.response.payload_bytes, r.response.payload_digest, r.response.refers_to, bytes(r.response.content)))
+        found.append((page, r.response.type, r.response.payload_bytes, r.response.payload_digest, page_of.get(r.response.refers_to), bytes(r.response.content)))
     expected = []
     for page, _, html, *_ in rows:
         data = (html or "").encode()
         first = {3: 1, 6: 2}.get(page)
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
-        expected.append((page, "revisit" if first else "response", len(data), digest, f"<urn:page:{first}>" if first else None, b"" if first else data))
+        expected.append((page, "revisit" if first else "response", len(data), digest, first, b"" if first else data))
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
