@@ -288,10 +288,12 @@ def _set_components(index: DataFrame, sets: DataFrame, contents: DataFrame) -> D
         if turn < STAR_ROUNDS:
             met = groups.drop("size").join(_side(placed, "b"), "signature").filter(_FITS)
         else:
-            # Within a group, sets outside the leader's component meet all others, block by block.
-            blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-            mine = groups.select("signature", blocks.alias("blocks"), F.col("component_a").alias("main"))
-            members = placed.join(mine, "signature")
+            # Groups with one leader hold much the same sets, so they count as one.  In it, sets outside
+            # the leader's component meet all others, block by block.
+            led = groups.select("signature", F.col("a").alias("lead"), F.col("component_a").alias("main"))
+            members = stored(placed.join(led, "signature").dropDuplicates(["lead", "set_id"]).drop("signature").withColumnRenamed("lead", "signature"))
+            blocks = members.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+            members = members.join(blocks, "signature")
             a = _side(members.filter("component <> main").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))), "a", "block", marks=True)
             b = _side(members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")), "b", "block", "main", marks=True)
             met = a.join(b, ["signature", "block"]).filter(f"{_FITS} AND (component_b = main OR a < b) AND {_may_overlap('a', 'b')} AND {_may_overlap('b', 'a')}")
