@@ -32,19 +32,22 @@ def phone_key(c) -> Column:
     return F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
 
 
-def identity_links(identities: DataFrame) -> DataFrame:
-    """Distinct (customer_id, key) links: non-empty emails and ten-digit phone keys."""
+def identity_links(identities: DataFrame, phones: DataFrame | None = None) -> DataFrame:
+    """Distinct (customer_id, key) links: non-empty emails and ten-digit phone keys.
+
+    ``phones`` (customer_id, phone) adds further numbers of ids that ``identities`` has.
+    """
     email = normalize_email("email")
     keys = F.array(
         F.when(email.isNotNull() & (email != ""), F.concat(F.lit("e:"), email)),
         F.when(phone_key(F.col("phone")).isNotNull(), F.concat(F.lit("p:"), phone_key(F.col("phone")))),
         F.when(phone_key(F.col("crm_phone")).isNotNull(), F.concat(F.lit("p:"), phone_key(F.col("crm_phone")))),
     )
-    return (
-        identities.select("customer_id", F.explode(keys).alias("key"))
-        .filter(F.col("key").isNotNull())
-        .distinct()
-    )
+    links = identities.select("customer_id", F.explode(keys).alias("key"))
+    if phones is not None:
+        known = phones.join(identities, "customer_id", "left_semi")
+        links = links.unionByName(known.select("customer_id", F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("key")))
+    return links.filter(F.col("key").isNotNull()).distinct()
 
 
 class _BucketedTables:
@@ -75,11 +78,11 @@ class _BucketedTables:
         self.names = [keep] if keep else []
 
 
-def identity_clusters(identities: DataFrame) -> DataFrame:
-    """Per id: the smallest id of its connected component and the component's size."""
+def identity_clusters(identities: DataFrame, phones: DataFrame | None = None) -> DataFrame:
+    """Per id: the smallest id of its connected component and the component's size; ``phones`` adds numbers."""
     spark = identities.sparkSession
     tables = _BucketedTables(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    links = identity_links(identities)
+    links = identity_links(identities, phones)
     links_by_id = tables.write(links, "links_by_id", "customer_id")
     links_by_key = tables.write(links, "links_by_key", "key")
     labels = tables.write(

@@ -18,9 +18,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from petreach.config import DEFAULT_RULES, AudienceRequest, Rules
-from petreach.operators import cap, customers, enrich, labels, segments, selection, signals
+from petreach.functions.text import normalize_email
+from petreach.operators import cap, clusters, customers, enrich, labels, segments, selection, signals
 from petreach.schemas import AUDIENCE_COLUMNS
 from petreach.session import checkpoint_frame
 
@@ -71,6 +73,45 @@ class AudiencePlan:
         """The 22 audience columns plus ``priority_rank`` for ordering."""
         return enrich.enrich_payload(self.capped, self.tables, self.request, self.rules)
 
+    @cached_property
+    def households(self) -> DataFrame:
+        """(customer_id, cluster_id): ids linked by addresses or numbers, those given for deliveries included."""
+        found = clusters.identity_clusters(self.tables["identities"], self.tables["delivery_phones"])
+        return found.select(F.col("customer_id").cast("string").alias("customer_id"), "cluster_id")
+
+    def of_households(self) -> AudiencePlan:
+        """This plan with one row of each household in its pool: the best label, then the first email."""
+        plan = AudiencePlan(self.tables, self.request, self.rules)
+        first = F.min(F.struct("priority_rank", "email", F.struct(*self.pool.columns).alias("row")))
+        plan.households = self.households
+        plan.pool = self.pool.join(self.households, "customer_id").groupBy("cluster_id").agg(first.alias("first")).select("first.row.*")
+        return plan
+
+    def decisions(self) -> DataFrame:
+        """Per account (customer_id, email) why it is or isn't in the audience, and its label.
+
+        What is known of an id, and of an email, is brought together first, so
+        accounts are joined twice however many reasons there are.
+        """
+        identities = self.tables["identities"]
+        accounts = identities.select(F.col("customer_id").cast("string").alias("customer_id"), normalize_email("email").alias("email")).distinct()
+        request, log = self.request, self.tables["message_log"]
+        ids = {
+            "eligible": customers.eligible_ids(self.tables["profiles"]).select(F.col("customer_id").cast("string")),
+            "contacted": selection.suppressed_ids(log, request, self.rules),
+            "bought": selection.recent_purchasers(self.tables["order_lines"], request),
+        }
+        flags = [df.select("customer_id", *(F.lit(name == own).alias(name) for name in ids)) for own, df in ids.items()]
+        by_id = flags[0].unionByName(flags[1]).unionByName(flags[2]).groupBy("customer_id").agg(*(F.max(name).alias(name) for name in ids))
+        chosen = self.capped.select("email", F.lit(True).alias("chosen"))
+        by_email = self.labeled.select("email", F.col("customer_id").alias("kept_id"), F.col("comms_label").alias("label")).join(chosen, "email", "left")
+        known = accounts.filter("email IS NOT NULL").join(by_id, "customer_id", "left").join(by_email, "email", "left")
+        outcome = F.expr("""CASE WHEN NOT coalesce(eligible, false) THEN 'not_eligible' WHEN NOT kept_id <=> customer_id THEN 'other_account'
+            WHEN contacted THEN 'contacted' WHEN NOT bought THEN 'no_recent_purchase' WHEN chosen THEN 'selected' ELSE 'over_budget' END""")
+        known = known.withColumn("outcome", outcome).withColumn("comms_label", F.when(~F.col("outcome").isin("not_eligible", "other_account"), F.col("label")))
+        unknown = accounts.filter("email IS NULL").withColumns({"outcome": F.lit("no_email"), "comms_label": F.lit(None).cast("string")})
+        return known.select("customer_id", "email", "outcome", "comms_label").unionByName(unknown)
+
     def final(self) -> DataFrame:
         """The audience in label-rank then email order, 22 columns."""
         return self.audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from petreach.config import DEFAULT_RULES, STANDARD_REQUEST, AudienceRequest
 from petreach.functions.ids import id_text_of
 from petreach.functions.text import normalize_email
-from petreach.operators import activity, approx, checks, customers, enrich, labels, segments, selection, signals
+from petreach.operators import activity, affinity, approx, cap, checks, customers, enrich, labels, segments, selection, signals, timelines
 from petreach.plans import reports
 from petreach.plans.audience import AudiencePlan
 from petreach.schemas import AUDIENCE_COLUMNS, LABELED_COLUMNS
@@ -544,3 +544,42 @@ def audience_household_duplicates(spark: SparkSession, folder: str) -> DataFrame
 def audience_stockout_promotions(spark: SparkSession, folder: str) -> DataFrame:
     """Per label, selected rows that promote a SKU with zero, negative or unknown stock."""
     return reports.stockout_promotions(_plan(spark, folder).audience)
+
+
+# --- What messages achieve, and who gets them ----------------------------------------------------
+
+
+def message_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited to the last message received in the week before them, per template."""
+    tables = _tables(spark, folder)
+    return timelines.message_purchase_attribution(tables["message_log"], tables["order_lines"], RULES)
+
+
+def suppression_breach_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each template reached customers whom the seven-day contact rule should have spared."""
+    return timelines.suppression_breach_audit(_tables(spark, folder)["message_log"], RULES)
+
+
+def affinity_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh candidates from what shoppers order together, one per email."""
+    tables = _tables(spark, folder)
+    return affinity.affinity_candidates(tables["order_lines"], customers.identity_map(tables["identities"]))
+
+
+def audience_cap_large_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole pool, split at a budget of half its size."""
+    pool = checkpoint_frame(_plan(spark, folder).pool)
+    # Emails of the pool are unique, so the last one that fits is one row.
+    inside, last, _ = cap.budget_cut(pool, (pool.count() + 1) // 2)
+    return pool.select(*LABELED_COLUMNS, (inside | last).alias("selected"))
+
+
+def audience_decision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each account is or isn't in today's audience."""
+    return _plan(spark, folder).decisions()
+
+
+def identity_cluster_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's audience with one message per household, written as CSV."""
+    plan = _plan(spark, folder, STANDARD_REQUEST.with_(daily_target=100_000)).of_households()
+    return _export(plan, "household_audience").join(plan.households, "customer_id").select(*AUDIENCE_COLUMNS, "cluster_id")

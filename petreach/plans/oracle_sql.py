@@ -638,3 +638,59 @@ AUDIENCE_STOCKOUT_PROMOTIONS_SQL = f"""WITH {CTE_CAPPED}
 SELECT comms_label, count(*) AS with_sku, count(*) FILTER (WHERE total_inventory <= 0) AS out_of_stock,
   count(*) FILTER (WHERE total_inventory IS NULL) AS unknown_stock
 FROM capped WHERE sku IS NOT NULL GROUP BY comms_label"""
+
+_LOG_ONCE = f"""log_once AS (
+  SELECT DISTINCT ON (message_id) * FROM message_log
+  WHERE customer_id IS NOT NULL AND (template_name IS NULL OR template_name NOT IN {EXEMPT}))"""
+_LINES_ONCE = "lines_once AS (SELECT DISTINCT ON (line_id) * FROM order_lines WHERE line_item_status = 'Valid')"
+
+MESSAGE_PURCHASE_ATTRIBUTION_SQL = f"""WITH {_LOG_ONCE}, {_LINES_ONCE},
+credited AS (
+  SELECT l.line_id, arg_max(m.message_id, (m.delivered_at, m.message_id)) AS message_id
+  FROM lines_once l JOIN log_once m ON m.customer_id = l.customer_id
+    AND m.delivered_at <= l.created_at AND m.delivered_at >= l.created_at - INTERVAL 168 HOURS
+  GROUP BY l.line_id)
+SELECT m.template_name, count(DISTINCT m.message_id) AS messages, count(DISTINCT l.customer_id) AS buyers,
+  count(DISTINCT l.order_id) AS orders, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units
+FROM log_once m LEFT JOIN credited c ON c.message_id = m.message_id LEFT JOIN lines_once l ON l.line_id = c.line_id
+WHERE m.delivered_at IS NOT NULL GROUP BY m.template_name"""
+
+SUPPRESSION_BREACH_AUDIT_SQL = f"""WITH {_LOG_ONCE},
+judged AS (
+  SELECT template_name, customer_id, coalesce(max(sent_at) OVER (
+    PARTITION BY customer_id ORDER BY sent_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+    >= date_trunc('day', sent_at) - INTERVAL 7 DAYS, false) AS breach
+  FROM log_once)
+SELECT template_name, count(*) AS messages, count(*) FILTER (breach) AS breaches,
+  count(DISTINCT customer_id) FILTER (breach) AS customers
+FROM judged GROUP BY template_name"""
+
+AFFINITY_CANDIDATES_SQL = f"""WITH {CTE_IDMAP}, {_LINES_ONCE},
+held AS (SELECT DISTINCT order_id, sku FROM lines_once WHERE sku IS NOT NULL),
+orders AS (SELECT sku, count(*) AS n FROM held GROUP BY sku),
+shared AS (SELECT a.sku, b.sku AS partner, count(*) AS both_n FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku <> b.sku GROUP BY ALL),
+best AS (
+  SELECT s.sku, s.partner, s.both_n / (a.n + b.n - s.both_n) AS affinity
+  FROM shared s JOIN orders a ON a.sku = s.sku JOIN orders b ON b.sku = s.partner
+  QUALIFY row_number() OVER (PARTITION BY s.sku ORDER BY affinity DESC, s.partner) = 1),
+latest AS (
+  SELECT i.email, l.sku FROM lines_once l JOIN idmap i ON i.customer_id = CAST(l.customer_id AS VARCHAR)
+  WHERE i.email IS NOT NULL AND l.sku IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY i.email ORDER BY l.created_at DESC, l.line_id DESC) = 1)
+SELECT l.email, 'Affinity Product' AS segment, b.partner AS sku, b.affinity FROM latest l JOIN best b ON b.sku = l.sku"""
+
+AUDIENCE_CAP_LARGE_BUDGET_SQL = f"""WITH {CTE_SUPPRESSED}, {CTE_BUYERS},
+pool AS (SELECT * FROM suppressed s WHERE customer_id IN (SELECT customer_id FROM buyers))
+SELECT *, row_number() OVER (ORDER BY priority_rank, email) <= ceil(count(*) OVER () / 2) AS selected FROM pool"""
+
+AUDIENCE_DECISION_LOG_SQL = f"""WITH {CTE_CAPPED},
+accounts AS (SELECT DISTINCT CAST(customer_id AS VARCHAR) AS customer_id, {NORM_EMAIL('email')} AS email FROM identities),
+reasons AS (
+  SELECT a.*, l.comms_label AS label, CASE WHEN a.email IS NULL THEN 'no_email'
+    WHEN a.customer_id NOT IN (SELECT CAST(customer_id AS VARCHAR) FROM profiles WHERE customer_doa IS NOT NULL) THEN 'not_eligible'
+    WHEN l.customer_id <> a.customer_id THEN 'other_account'
+    WHEN a.customer_id IN (SELECT customer_id FROM contacted) THEN 'contacted'
+    WHEN a.customer_id NOT IN (SELECT customer_id FROM buyers) THEN 'no_recent_purchase'
+    WHEN a.email NOT IN (SELECT email FROM capped) THEN 'over_budget' ELSE 'selected' END AS outcome
+  FROM accounts a LEFT JOIN labeled l ON l.email = a.email)
+SELECT customer_id, email, outcome, CASE WHEN outcome NOT IN ('no_email', 'not_eligible', 'other_account') THEN label END AS comms_label FROM reasons"""

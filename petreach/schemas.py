@@ -38,6 +38,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES = tuple(INPUT_SCHEMAS)
 
+#: Phone numbers given for deliveries; only the household jobs read them.
+INPUT_SCHEMAS["delivery_phones"] = _struct(("customer_id", _L), ("phone", _S))
+
 # Labelled pool: one row per eligible email.
 LABELED_COLUMNS = (
     "customer_id", "email", "segment", "sku", "total_inventory", "recency_category",
