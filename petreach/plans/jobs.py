@@ -11,6 +11,7 @@ under the session's shared checkpoint folder and return the written result.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,6 +29,7 @@ from petreach.session import checkpoint_frame, state_path, work_path
 from petreach.sources import sinks
 from petreach.sources.tables import SourceTables
 
+log = logging.getLogger("petreach")
 RULES = DEFAULT_RULES
 FAILED_MODE_TEMPLATES = ("promo_weekend_sale", "journey_cart")
 
@@ -48,7 +50,12 @@ def _run_id() -> str:
 
 
 def _export(plan: AudiencePlan, name: str) -> DataFrame:
-    """Write the audience as CSV with a header, in label-rank then email order, and return it.
+    """Write the audience as CSV and return it in the same order."""
+    return _exported(plan, name)[0]
+
+
+def _exported(plan: AudiencePlan, name: str) -> tuple[DataFrame, int]:
+    """Write the audience as CSV with a header, in label-rank then email order; return it and the written row count.
 
     The enriched audience (at most the daily target) is checkpointed once, so
     the CSV and the returned frame read the same materialised rows.
@@ -69,8 +76,8 @@ def _export(plan: AudiencePlan, name: str) -> DataFrame:
         for df in collapses.values():
             df.unpersist()
     path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
-    sinks.export_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS))
-    return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
+    written = sinks.publish_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS))
+    return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS), written
 
 
 def audience_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -583,3 +590,30 @@ def identity_cluster_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Today's audience with one message per household, written as CSV."""
     plan = _plan(spark, folder, STANDARD_REQUEST.with_(daily_target=100_000)).of_households()
     return _export(plan, "household_audience").join(plan.households, "customer_id").select(*AUDIENCE_COLUMNS, "cluster_id")
+
+
+def run_requests(tables: SourceTables, requests: list[tuple[str, AudienceRequest]]) -> list[tuple[str, str, str, int | None, str | None]]:
+    """Carry out (kind, request) pairs: kind, event type, status, row count, and the preview as JSON.
+
+    A request that fails gets the status ``error`` and leaves no output; the others go on.
+    """
+    results = []
+    for kind, request in requests:
+        try:
+            plan, preview = AudiencePlan(tables, request, RULES), None
+            if kind == "preview":
+                preview, rows = reports.preview_array(plan.preview())
+            else:
+                _, rows = _exported(plan, f"audience_{request.event_type}")
+            results.append((kind, request.event_type, "done", rows, preview))
+        except Exception:
+            log.exception("the %s for event type %s failed", kind, request.event_type)
+            results.append((kind, request.event_type, "error", None, None))
+    return results
+
+
+def daily_run_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's preview and three exports, with each one's status, row count and preview records."""
+    failed = STANDARD_REQUEST.with_(event_type="failed", selected_templates=FAILED_MODE_TEMPLATES)
+    requests = [("preview", STANDARD_REQUEST), ("export", STANDARD_REQUEST), ("export", STANDARD_REQUEST.with_(event_type="delivered")), ("export", failed)]
+    return spark.createDataFrame(run_requests(_tables(spark, folder), requests), "kind string, event_type string, status string, row_count long, preview string")

@@ -215,6 +215,15 @@ def audience_preview(audience: DataFrame, limit: int = 50, total: int | None = N
     return head.select(pos.alias("position"), *PREVIEW_COLUMNS, F.lit(total).cast("long").alias("total_rows"))
 
 
+def preview_array(preview: DataFrame) -> tuple[str, int]:
+    """The preview's rows as one JSON array, NULLs kept, and the size of the whole audience."""
+    from petreach.schemas import PREVIEW_COLUMNS
+
+    rows = F.sort_array(F.collect_list(F.struct("position", F.struct(*PREVIEW_COLUMNS).alias("row"))))
+    records = F.to_json(F.transform(rows, lambda r: r["row"]), {"ignoreNullFields": "false"})
+    return tuple(preview.agg(records, F.coalesce(F.max("total_rows"), F.lit(0))).collect()[0])
+
+
 def preview_json(preview: DataFrame) -> DataFrame:
     """Preview rows as JSON records with NULL fields kept."""
     cols = [c for c in preview.columns if c != "total_rows"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -44,6 +45,21 @@ def export_csv(df: DataFrame, path: str, order: list[str] | None = None, columns
     return written
 
 
+def publish_csv(df: DataFrame, path: str, **options) -> int:
+    """``export_csv`` that makes ``path`` appear only once it is complete; after an error nothing is left."""
+    pending = f"{path}.{uuid.uuid4().hex}.pending"
+    session = df.sparkSession
+    source, target = (session._jvm.org.apache.hadoop.fs.Path(p) for p in (pending, path))
+    files = target.getFileSystem(session._jsparkSession.sessionState().newHadoopConf())
+    try:
+        written = export_csv(df, pending, **options)
+        if files.exists(target) or not files.rename(source, target):
+            raise FileExistsError(f"{path} exists or cannot be written")
+    finally:
+        files.delete(source, True)
+    return written
+
+
 def append_history(df: DataFrame, path: str, partition_col: str = "as_of") -> None:
     """Write ``df`` into a table partitioned by ``partition_col``, replacing only the partitions it holds.
 

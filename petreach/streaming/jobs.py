@@ -156,6 +156,37 @@ def run_hourly_job(spark: SparkSession, source: str, out_dir: str, files_per_tri
     return read_parts(spark, live, HOURLY_SCHEMA).select(*HOURLY_SCHEMA.names)
 
 
+def run_deliveries_job(spark: SparkSession, deliveries: list[str], out_dir: str) -> DataFrame:
+    """Hourly volumes of a log that comes in ``deliveries``, each hour published once, when it is closed.
+
+    After a delivery the horizon is FINAL_AFTER_DAYS before the newest message so
+    far, and hours that ended by then close.  Messages of hours closed earlier go
+    to ``late/``.  A delivery that was read to its end is not read again, and one
+    that was interrupted replaces its own parts, so the job goes on where it stopped.
+    """
+    landed, latest, closed, late = (os.path.join(out_dir, x) for x in ("landed", "latest", "closed", "late"))
+    ended = F.date_trunc("hour", "sent_at").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+
+    def horizon(upto: int) -> Column:
+        newest = read_parts(spark, latest, StructType().add("sent_at", "timestamp_ntz").add("batch", "long"))
+        time = newest.filter(F.col("batch") <= upto).agg(F.max("sent_at")).collect()[0][0]
+        return ntz((time or _dt.datetime(1, 1, 9)) - _dt.timedelta(days=FINAL_AFTER_DAYS))
+
+    def step(batch: DataFrame, number: int) -> None:
+        land(batch, number, landed, "message_log")
+        write_parts(batch.agg(F.max("sent_at").alias("sent_at")).withColumn("batch", F.lit(number).cast("long")), latest, "batch")
+        before, now = horizon(number - 1), horizon(number)
+        rows = _landed(spark, landed, "message_log")
+        write_parts(rows.filter((F.col("batch") == number) & (ended <= before)).drop("day"), late, "batch")
+        # Late messages lie in hours closed before, so none is among these.
+        closing = rows.filter((F.col("day") >= F.date_sub(F.to_date(before), 1)) & (ended > before) & (ended <= now))
+        write_parts(hourly_volume(closing).drop("day").withColumn("closed_by", F.lit(number)), closed, "closed_by")
+
+    for number, path in enumerate(deliveries, 1):
+        _run(read_stream(spark, path, "message_log"), os.path.join(out_dir, "deliveries", str(number)), lambda batch, _, number=number: step(batch, number))
+    return read_parts(spark, closed, StructType(list(HOURLY_SCHEMA.fields)).add("closed_by", "integer"))
+
+
 def land_messages(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append each message once to a table partitioned by send date; return the landed table."""
     table = os.path.join(out_dir, "table")
@@ -201,6 +232,12 @@ def message_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     return land_messages(spark, source, state_path(spark, "message_log_clean", source))
 
 
+def hourly_send_volume_closed(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly message volume from four deliveries of the log, each hour published once and never changed."""
+    deliveries = [_source(folder, f"message_feed_{i}") for i in range(1, 5)]
+    return run_deliveries_job(spark, deliveries, state_path(spark, "closed_hours", folder))
+
+
 def contact_state_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer contact state, merged from all days of the log."""
     source = _source(folder, "message_log")
@@ -239,3 +276,12 @@ FROM message_log"""
 CONTACT_STATE_MERGE_SQL = """SELECT CAST(customer_id AS VARCHAR) AS customer_id, max(sent_at) AS last_sent_at,
   max(delivered_at) AS last_delivered_at, max(failed_at) AS last_failed_at, count(DISTINCT message_id) AS messages
 FROM message_log WHERE customer_id IS NOT NULL GROUP BY 1"""
+
+HOURLY_SEND_VOLUME_CLOSED_SQL = """WITH feed AS (
+  SELECT 1 AS n, * FROM message_feed_1 UNION ALL SELECT 2, * FROM message_feed_2
+  UNION ALL SELECT 3, * FROM message_feed_3 UNION ALL SELECT 4, * FROM message_feed_4),
+horizons AS (SELECT n, max(max(sent_at)) OVER (ORDER BY n) - INTERVAL 7 DAYS AS horizon FROM feed GROUP BY n),
+once AS (SELECT DISTINCT ON (message_id) *, date_trunc('hour', sent_at) AS window_start FROM feed ORDER BY message_id, n),
+placed AS (SELECT o.*, (SELECT min(h.n) FROM horizons h WHERE o.window_start + INTERVAL 1 HOUR <= h.horizon) AS closed_by FROM once o)
+SELECT window_start, count(*) AS messages, count(DISTINCT customer_id) AS customers, count(failed_at) AS failed, closed_by
+FROM placed WHERE closed_by >= n GROUP BY window_start, closed_by"""

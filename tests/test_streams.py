@@ -124,3 +124,19 @@ def test_configured_state_folder_lets_a_job_resume(spark, small_dir, tmp_path):
         assert len(os.listdir(tmp_path / "last_contact")) == 1
     finally:
         spark.conf.unset(STATE_DIR)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01"])
+def test_closed_hours_after_a_stop_at_each_delivery(spark, data_root, tmp_path, folder_name):
+    import duckdb
+
+    folder = os.path.join(data_root, folder_name)
+    paths = [os.path.join(folder, f"message_feed_{i}.parquet") for i in range(1, 5)]
+    con = duckdb.connect()
+    for i, path in enumerate(paths, 1):
+        con.execute(f"CREATE VIEW message_feed_{i} AS SELECT * FROM read_parquet('{path}')")
+    expected = con.execute(sj.HOURLY_SEND_VOLUME_CLOSED_SQL).fetchall()
+    for upto in (1, 2, 2, 3, 4):
+        found = sj.run_deliveries_job(spark, paths[:upto], str(tmp_path / "out")).collect()
+        assert sorted(map(tuple, found)) == sorted(r for r in expected if r[4] <= upto)
+    assert expected
