@@ -7,7 +7,7 @@ up the tree and down again, which gives each text's exact marginal.
 
 How much each of these says is counted on labelled pages: pages whose markup
 declares the article.  A made-up page that shows the common kinds of clutter
-counts as one of them, so there is a model for any table.
+counts as ten of them, so there is a model for any table.
 """
 
 from __future__ import annotations
@@ -27,20 +27,23 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 500
 SAMPLE_CHARS = 200_000
 _CLUTTER = frozenset(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus"
+    "ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments consent cookie cookies copyright disqus"
     " footer form header legal login masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies search share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " related replies search select share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-_ARTICLE = frozenset("article articlebody main story entry post".split())
+_ARTICLE = frozenset("article articlebody content main story entry post".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr br"
+    " math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
-_SILENT = frozenset("button canvas datalist head iframe math noscript object script select style svg template textarea title".split())
+_SILENT = frozenset("annotation canvas datalist iframe noscript object script style svg template textarea title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "button": {"button"}}
+_HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
+#: What an element's name speaks for.
+_NEITHER, _FOR, _AGAINST, _BOTH = range(4)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Clutter by name stays clutter however much text it holds.
-_CERTAIN = 1e4
+_EXAMPLE_WEIGHT = 10
 _EXAMPLE = (
     "<body><header><a href=/>Home</a></header><nav><ul><li><a href=/a>News</a><li><a href=/b>Sport</a></ul></nav><div class=cookie-notice>We use cookies.</div>"
     "<article><h1>A walk by the river</h1><p>The path begins behind the old mill and follows the water for an hour, past gardens, two bridges and a weir.</p>"
@@ -57,6 +60,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.name, self.text, self.features = [-1], [0], [None], [None]
         self._open, self._tags, self._count = [0], ["#root"], Counter()
+        self._in_article = [False]
         self._silent: str | None = None
         self._run: list[str] = []
         self._linked, self._in_link = 0, False
@@ -86,17 +90,16 @@ class Page(HTMLParser):
         self._end_text()
         for tag in self._tags[at:]:
             self._count[tag] -= 1
-        del self._tags[at:], self._open[at:]
+        del self._tags[at:], self._open[at:], self._in_article[at:]
 
     def _named(self, tag: str, attrs: list) -> int:
-        """-1 for clutter, 1 for an article, 0 for neither."""
-        told = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))[:1000]
+        told = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
         parts = {tag, *(w.lower() for w in _NAME_PARTS.findall(told)), *told.lower().split()}
         # An article's own header holds its title.
-        inside = any(self.name[i] == 1 for i in self._open[-20:])
-        if parts & _CLUTTER and not (tag == "header" and inside and not told):
-            return -1
-        return int(bool(parts & _ARTICLE))
+        against = bool(parts & _CLUTTER) and not (tag == "header" and self._in_article[-1] and not told)
+        if against:
+            return _BOTH if parts & _ARTICLE or tag in _HEADINGS else _AGAINST
+        return _FOR if parts & _ARTICLE else _NEITHER
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body":
@@ -117,8 +120,9 @@ class Page(HTMLParser):
         closes = _CLOSES.get(tag, ())
         while self._tags[-1] == "p" or self._tags[-1] in closes:
             self._close_to(len(self._tags) - 1)
-        node = self._add(self._named(tag, attrs) if tag not in ("html", "body") else 0)
-        self._open.append(node)
+        name = self._named(tag, attrs) if tag not in ("html", "head", "body") else _NEITHER
+        self._open.append(self._add(name))
+        self._in_article.append(self._in_article[-1] or name == _FOR)
         self._tags.append(tag)
         self._count[tag] += 1
 
@@ -147,19 +151,20 @@ class ContentModel:
     """Potentials of names, text features and parent-child pairs, counted on labelled pages."""
 
     def __init__(self, pages: list[str]):
-        names = np.full((3, 2), 0.5)
+        names = np.full((4, 2), 0.5)
         edges = np.full((2, 2), 1.0)
         features = [np.ones((n, 2)) for n in (4, 3, 2, 5)]
-        for html in [_EXAMPLE, *pages]:
+        for html in [_EXAMPLE] * _EXAMPLE_WEIGHT + pages:
             page = Page(html)
             label, buried = [0], [False]
             # Alike texts of a page count once, so long comment lists do not make clutter of all paragraphs.
             texts = set()
             for i in range(1, len(page.parent)):
-                label.append({-1: 0, 1: 1}.get(page.name[i], label[page.parent[i]]))
-                # What lies within named clutter is decided by the name.
-                buried.append(buried[page.parent[i]] or page.name[page.parent[i]] == -1)
-                if not buried[i]:
+                label.append({_AGAINST: 0, _FOR: 1}.get(page.name[i], label[page.parent[i]]))
+                # What lies within named clutter says nothing about other places.
+                buried.append(buried[page.parent[i]] or page.name[page.parent[i]] == _AGAINST)
+                # A named element's kind follows from its name, not from its parent.
+                if not buried[i] and page.name[i] == _NEITHER:
                     edges[label[page.parent[i]], label[i]] += 1
                 if page.text[i] is None:
                     names[page.name[i], label[i]] += not buried[i]
@@ -170,28 +175,30 @@ class ContentModel:
                     table[value, kind] += 1
         names = names / names.sum(axis=0)
         self.names = [math.log(p[1] / p[0]) for p in names]
-        self.names[-1] = -_CERTAIN
+        # Few labelled pages would make too much of elements without a telling name.
+        self.names[_NEITHER] = min(self.names[_NEITHER], 0.6)
         odds = [np.log((t / t.sum(axis=0))[:, 1] / (t / t.sum(axis=0))[:, 0]) for t in features]
         self.features = [np.clip(o, -1, 1).tolist() for o in odds]
-        self.edges = np.clip(edges / edges.sum(axis=1, keepdims=True), 0.02, 0.98).tolist()
+        self.edges = np.clip(edges / edges.sum(axis=1, keepdims=True), 0.005, 0.995).tolist()
 
     def log_odds(self, page: Page) -> list[float]:
         """Each node's log odds of being content, given the whole page."""
         (stay0, rise), (fall, stay1) = self.edges
         own = [self.names[n] if t is None else sum(table[v] for table, v in zip(self.features, f, strict=True)) for n, t, f in zip(page.name, page.text, page.features, strict=True)]
         up = [0.0] * len(own)
-        below = own
+        below, heard = own, {}
         for i in range(len(own) - 1, 0, -1):
             r = math.exp(max(-30.0, min(30.0, below[i])))
             up[i] = math.log((fall + stay1 * r) / (stay0 + rise * r))
-            below[page.parent[i]] += up[i]
+            # Alike parts side by side, such as long lists of comments, speak once.
+            like = hash((page.name[i], page.features[i], frozenset(heard.pop(i, ()))))
+            beside = heard.setdefault(page.parent[i], set())
+            if like not in beside:
+                beside.add(like)
+                below[page.parent[i]] += up[i]
         total = below
         for i in range(1, len(total)):
             above = total[page.parent[i]] - up[i]
-            if page.name[page.parent[i]] == -1:
-                total[i] = -_CERTAIN
-                page.name[i] = -1
-                continue
             r = math.exp(max(-30.0, min(30.0, above)))
             total[i] += math.log((rise + stay1 * r) / (stay0 + fall * r))
         return total
@@ -205,7 +212,11 @@ class ContentModel:
 def fit_on(pages: DataFrame, most: int = SAMPLE_PAGES) -> ContentModel:
     """A model from at most ``most`` of the ``pages`` (html) whose markup declares the article, drawn by a hash."""
     labelled = pages.select("html").filter(F.col("html").rlike(r"(?i)<article\b|articleBody") & (F.length("html") <= SAMPLE_CHARS))
-    return ContentModel([r["html"] for r in labelled.orderBy(F.xxhash64("html")).limit(most).collect()])
+    # Only the hashes are sorted; then the chosen pages are fetched.
+    key = F.xxhash64("html").alias("key")
+    drawn = labelled.select(key).distinct().orderBy("key").limit(most)
+    chosen = labelled.select("html", key).join(F.broadcast(drawn), "key").dropDuplicates(["key"]).orderBy("key")
+    return ContentModel([r["html"] for r in chosen.collect()])
 
 
 def with_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:

@@ -192,7 +192,8 @@ def with_language(rows: DataFrame, text: str = "text", declared: str = "declared
 
 def accepted_languages(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` (text, lang, source) in a known language, with their own columns."""
-    return with_language(documents, declared="lang", address="source").filter("accepted").select(*documents.columns)
+    whole = documents.select(F.struct(*documents.columns).alias("_document"), "text", "lang", "source")
+    return with_language(whole, declared="lang", address="source").filter("accepted").select("_document.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

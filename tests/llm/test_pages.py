@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from petreach.llm.html_content import fit_on, with_main_text
+import pytest
+
+from petreach.llm.html_content import ContentModel, fit_on, with_main_text
 from petreach.llm.warc import captures, read_records, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest int, part string"
@@ -51,3 +53,23 @@ def test_main_text_leaves_clutter_out(spark):
     assert {r.url: r.text for r in with_main_text(pages, fit_on(pages)).collect()} == {"a": text, "b": text, None: "", "d": ""}
     none = pages.limit(0)
     assert with_main_text(none, fit_on(none)).collect() == []
+
+
+ARTICLE = "<h1>Tea time</h1><p>One long paragraph about tea, with words that go on for a while, until the end of it.</p><p>Short.</p>"
+NAV = "<nav><a href=/>Home</a></nav>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<body><form>{NAV}<article>{ARTICLE}</article></form></body>",
+        f"<body><div class='content has-sidebar'>{NAV}<article>{ARTICLE}</article><aside>More walks</aside></div></body>",
+        f"<article>{ARTICLE.replace('<h1>', '<h1 class=page-header>')}</article>",
+        f"<html><head><title>x</title><article>{ARTICLE}</article>",
+        f"<body>{NAV}<button>Menu<article>{ARTICLE}</article></body>",
+        f"<article>{ARTICLE.replace('about tea', 'about <math><mi>tea</mi></math>')}</article>",
+    ],
+)
+def test_no_name_alone_discards_an_article(html):
+    model = ContentModel([f"<body>{NAV}<article>{ARTICLE}</article><footer>All rights reserved</footer></body>"] * 50)
+    assert model.main_text(html).split("\n") == ["Tea time", "One long paragraph about tea, with words that go on for a while, until the end of it.", "Short."]
