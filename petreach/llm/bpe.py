@@ -19,17 +19,18 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from petreach.llm.scratch import stored
+from petreach.llm.scratch import stored, stored_apart
 
 #: Text of the documents that share a word list; a longer document has its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 #: A block's word list is dealt to so many slices.
-SLICES = 1024
+SLICES = 256
 #: Words whose ids a task remembers before starting anew.
 _REMEMBERED = 500_000
 
@@ -133,7 +134,7 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     names = ["block", "slice", "words", "numbers", "doc_ids", "sizes", "places"]
-    types = [pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
@@ -155,7 +156,7 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
             rows = [(task + n, None, None, None, ids, [len(f) for f in found], _planes(rank[own]))]
             for i in np.flatnonzero(np.diff(ends)):
                 chosen = by_slice[ends[i] : ends[i + 1]]
-                rows.append((task + n, int(i), "\n".join(words[chosen]), _planes(rank[chosen]), None, None, None))
+                rows.append((task + n, int(i), zstandard.compress("\n".join(words[chosen]).encode()), _planes(rank[chosen]), None, None, None))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
         for batch in batches:
@@ -177,7 +178,7 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
             yield from block()
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(split, "block long, slice int, words string, numbers binary, doc_ids array<long>, sizes array<long>, places binary")
+    return rows.mapInArrow(split, "block long, slice int, words binary, numbers binary, doc_ids array<long>, sizes array<long>, places binary")
 
 
 def _quoted(text: str) -> str:
@@ -186,12 +187,12 @@ def _quoted(text: str) -> str:
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers, then the next ones."""
-    return np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """The lowest bytes of all numbers, then the next ones, compressed; shuffles alone would hardly shrink them."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _encoded_slices(slices: DataFrame, tokenizer: str) -> DataFrame:
@@ -206,8 +207,8 @@ def _encoded_slices(slices: DataFrame, tokenizer: str) -> DataFrame:
         known: dict[str, bytes] = {}
         for batch in batches:
             lengths, ids = [], []
-            for text in batch.column("words").to_pylist():
-                words = text.split("\n")
+            for packed in batch.column("words").to_pylist():
+                words = zstandard.decompress(packed).decode().split("\n")
                 if len(known) > _REMEMBERED:
                     known.clear()
                 new = [w for w in words if w not in known]
@@ -237,10 +238,10 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str, digests: bool =
     rows are all returned; other columns are ignored.
     """
     spark, tokenizer = documents.sparkSession, definition(tokenizer_path)
-    blocks = stored(_blocks(documents, tokenizer))
-    words = stored(_encoded_slices(blocks.filter("slice IS NOT NULL"), tokenizer))
+    blocks, slices = stored_apart(_blocks(documents, tokenizer), F.col("slice").isNotNull())
+    words = stored(_encoded_slices(slices, tokenizer), instead_of=(slices,))
     table = words.groupBy("block").agg(F.collect_list(F.struct("numbers", "lengths", "ids")).alias("table"))
-    rows = blocks.filter("slice IS NULL").join(table, "block", "left").select("doc_ids", "sizes", "places", "table")
+    rows = blocks.join(table, "block", "left").select("doc_ids", "sizes", "places", "table")
     # The vocabulary's size bounds the broadcast table that ids are joined with.
     shared = spark.sparkContext.broadcast({r["id"]: r["piece"] for r in pieces_of(spark, tokenizer).collect()})
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from petreach.session import work_path
 
@@ -47,6 +47,27 @@ def stored(df: DataFrame, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
     return table
 
 
+def stored_apart(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """``df`` written once as two tables: the rows that fail ``condition``, and those that meet it."""
+    path = os.path.join(work_path(df.sparkSession), "table")
+    with large_write(df.sparkSession):
+        df.withColumn("_part", condition.cast("int")).write.option("compression", "zstd").partitionBy("_part").parquet(path)
+    tables = []
+    for part in (0, 1):
+        own = os.path.join(path, f"_part={part}")
+        found = path_exists(df.sparkSession, own)
+        table = df.sparkSession.read.schema(df.schema).parquet(own) if found else df.sparkSession.createDataFrame([], df.schema)
+        table._stored_at = own
+        tables.append(table)
+    return tuple(tables)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, wherever Spark can reach it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that ``stored`` returned; nothing may read them afterwards."""
     for table in tables:
