@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petreach.config import DEFAULT_RULES, Rules
@@ -29,31 +29,38 @@ def segment_domain(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def collapse_segments(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per email: best-ranked segment, then most stock, then smallest SKU.
+def preference() -> list[Column]:
+    """Which of an email's candidates comes first, on rows of ``ranked_candidates``."""
+    return [F.col("_rank").asc(), F.col("total_inventory").desc_nulls_last(), F.col("sku").asc_nulls_last()]
+
+
+def ranked_candidates(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Candidates with an email, their email and segment normalised, with the segment's rank as ``_rank``.
 
     Every row with an email must carry a known segment; an unknown one fails
     the job through ``raise_error`` inside the rank that the ordering reads, so
-    it is checked on every row, not just the winners.  Exact repeats cannot
-    change a winner, so they need no separate distinct pass.
+    it is checked on every row, not just the winners.
     """
     seg = normalize_segment("segment")
     rank = F.coalesce(
         lookup(rules.raw_segment_ranks, seg),
         F.raise_error(F.concat(F.lit("unknown segment with an email: "), F.coalesce(seg, F.lit("NULL")))),
     )
-    rows = candidates.filter(F.col("email").isNotNull()).select(
+    return candidates.filter(F.col("email").isNotNull()).select(
         normalize_email("email").alias("email"),
         seg.alias("segment"),
         "sku",
         "total_inventory",
         rank.alias("_rank"),
     )
-    best = top1(
-        rows,
-        ["email"],
-        [F.col("_rank").asc(), F.col("total_inventory").desc_nulls_last(), F.col("sku").asc_nulls_last()],
-    )
+
+
+def collapse_segments(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per email: best-ranked segment, then most stock, then smallest SKU.
+
+    Exact repeats cannot change a winner, so they need no separate distinct pass.
+    """
+    best = top1(ranked_candidates(candidates, rules), ["email"], preference())
     return best.select("email", "segment", "sku", "total_inventory")
 
 

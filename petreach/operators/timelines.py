@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +17,19 @@ CONTACT_DAYS = 7
 _LAST = (1 << 63) - 1
 
 
-def with_latest_mark(rows: DataFrame) -> DataFrame:
-    """``rows`` (customer_id, at, turn, mark, ...) with ``latest``, the last mark before each row.
+def with_latest_mark(rows: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """``rows`` (keys, at, turn, mark, ...) with ``latest``, the last mark before each row.
 
-    Rows of a customer are ordered by ``at``, then ``turn``; a null mark is none.
+    Rows of a key are ordered by ``at``, then ``turn``; a null mark is none.
     Each day is a group of its own, and the days' last marks are carried over
     apart, so a customer with a tenth of all rows is many small groups.
     """
     rows = rows.withColumn("_day", F.to_date("at"))
-    before = Window.partitionBy("customer_id", "_day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("customer_id", "_day").agg(F.max(F.struct(F.col("mark").isNotNull().alias("marked"), "at", "turn", "mark")).alias("top"))
-    earlier = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("customer_id", "_day", F.last(F.when(F.col("top.marked"), F.col("top.mark")), ignorenulls=True).over(earlier).alias("_carried"))
-    found = rows.withColumn("_own", F.last("mark", ignorenulls=True).over(before)).join(days, ["customer_id", "_day"])
+    before = Window.partitionBy(*keys, "_day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*keys, "_day").agg(F.max(F.struct(F.col("mark").isNotNull().alias("marked"), "at", "turn", "mark")).alias("top"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*keys, "_day", F.last(F.when(F.col("top.marked"), F.col("top.mark")), ignorenulls=True).over(earlier).alias("_carried"))
+    found = rows.withColumn("_own", F.last("mark", ignorenulls=True).over(before)).join(days, [*keys, "_day"])
     return found.withColumn("latest", F.coalesce("_own", "_carried")).drop("_day", "_own", "_carried")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from petreach.config import DEFAULT_RULES, STANDARD_REQUEST, AudienceRequest
 from petreach.functions.ids import id_text_of
 from petreach.functions.text import normalize_email
-from petreach.operators import activity, affinity, approx, cap, checks, customers, enrich, labels, segments, selection, signals, timelines
+from petreach.operators import activity, affinity, allocation, approx, cap, checks, customers, enrich, labels, refills, segments, selection, signals, timelines
 from petreach.plans import reports
 from petreach.plans.audience import AudiencePlan
 from petreach.schemas import AUDIENCE_COLUMNS, LABELED_COLUMNS
@@ -617,3 +617,18 @@ def daily_run_results(spark: SparkSession, folder: str) -> DataFrame:
     failed = STANDARD_REQUEST.with_(event_type="failed", selected_templates=FAILED_MODE_TEMPLATES)
     requests = [("preview", STANDARD_REQUEST), ("export", STANDARD_REQUEST), ("export", STANDARD_REQUEST.with_(event_type="delivered")), ("export", failed)]
     return spark.createDataFrame(run_requests(_tables(spark, folder), requests), "kind string, event_type string, status string, row_count long, preview string")
+
+
+# --- Stock and refills ---------------------------------------------------------------------------
+
+
+def promotion_stock_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """A product for each customer of the pool, none promised more often than there is stock."""
+    plan = _plan(spark, folder)
+    return allocation.allocate_stock(plan.pool, plan.tables["segment_candidates"], RULES)
+
+
+def refill_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """When each customer runs out of each product they bought."""
+    tables = _tables(spark, folder)
+    return refills.refill_calendar(tables["order_lines"], customers.identity_map(tables["identities"]))

@@ -694,3 +694,16 @@ reasons AS (
     WHEN a.email NOT IN (SELECT email FROM capped) THEN 'over_budget' ELSE 'selected' END AS outcome
   FROM accounts a LEFT JOIN labeled l ON l.email = a.email)
 SELECT customer_id, email, outcome, CASE WHEN outcome NOT IN ('no_email', 'not_eligible', 'other_account') THEN label END AS comms_label FROM reasons"""
+
+REFILL_CALENDAR_SQL = f"""WITH {CTE_IDMAP}, {_LINES_ONCE},
+bought AS (
+  SELECT i.email, l.sku, l.order_id, min(l.created_at) AS bought_at, CAST(sum(l.quantity) AS BIGINT) AS units
+  FROM lines_once l JOIN idmap i ON i.customer_id = CAST(l.customer_id AS VARCHAR)
+  WHERE i.email IS NOT NULL AND l.sku IS NOT NULL GROUP BY ALL HAVING sum(l.quantity) >= 1),
+paced AS (
+  SELECT *, date_diff('microsecond', bought_at, lead(bought_at) OVER w) // (1000000 * units) AS pace, lead(order_id) OVER w IS NULL AS is_last
+  FROM bought WINDOW w AS (PARTITION BY email, sku ORDER BY bought_at, order_id)),
+own AS (SELECT email, sku, quantile_disc(pace, 0.5) AS pace FROM paced WHERE pace IS NOT NULL GROUP BY ALL),
+usual AS (SELECT sku, quantile_disc(pace, 0.5) AS pace FROM paced WHERE pace IS NOT NULL GROUP BY sku)
+SELECT p.email, p.sku, p.bought_at, p.units, p.bought_at + to_seconds(p.units * coalesce(o.pace, u.pace)) AS runs_out_at
+FROM paced p JOIN usual u ON u.sku = p.sku LEFT JOIN own o ON o.email = p.email AND o.sku = p.sku WHERE p.is_last"""
