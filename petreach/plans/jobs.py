@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from petreach.config import DEFAULT_RULES, STANDARD_REQUEST, AudienceRequest
 from petreach.functions.ids import id_text_of
 from petreach.functions.text import normalize_email
-from petreach.operators import activity, affinity, allocation, approx, cap, checks, customers, enrich, labels, refills, segments, selection, signals, timelines
+from petreach.operators import activity, affinity, allocation, approx, calendar, cap, checks, customers, enrich, labels, refills, segments, selection, signals, timelines
 from petreach.plans import reports
 from petreach.plans.audience import AudiencePlan
 from petreach.schemas import AUDIENCE_COLUMNS, LABELED_COLUMNS
@@ -632,3 +632,11 @@ def refill_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """When each customer runs out of each product they bought."""
     tables = _tables(spark, folder)
     return refills.refill_calendar(tables["order_lines"], customers.identity_map(tables["identities"]))
+
+
+def campaign_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Two weeks of audiences ahead; each day may take a fiftieth of all labelled emails."""
+    plan = _plan(spark, folder)
+    labeled = checkpoint_frame(plan.labeled.select("customer_id", "email", "comms_label", "comms_cohort", "priority_rank"))
+    target = -(-labeled.count() // 50)
+    return calendar.campaign_calendar(labeled, plan.tables["message_log"], plan.tables["order_lines"], STANDARD_REQUEST, 14, target, RULES)

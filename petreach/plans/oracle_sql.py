@@ -707,3 +707,23 @@ own AS (SELECT email, sku, quantile_disc(pace, 0.5) AS pace FROM paced WHERE pac
 usual AS (SELECT sku, quantile_disc(pace, 0.5) AS pace FROM paced WHERE pace IS NOT NULL GROUP BY sku)
 SELECT p.email, p.sku, p.bought_at, p.units, p.bought_at + to_seconds(p.units * coalesce(o.pace, u.pace)) AS runs_out_at
 FROM paced p JOIN usual u ON u.sku = p.sku LEFT JOIN own o ON o.email = p.email AND o.sku = p.sku WHERE p.is_last"""
+
+
+def _cte_planned(number: int) -> str:
+    """The plan of day ``number``, given those of the days before."""
+    day = f"(DATE '2025-06-30' + {number})"
+    rested = "".join(f" AND email NOT IN (SELECT email FROM day_{n})" for n in range(max(0, number - 7), number))
+    return f"""day_{number} AS MATERIALIZED (
+  SELECT CAST({day} AS DATE) AS day, l.* FROM labeled_once l LEFT JOIN last_times t USING (customer_id)
+  WHERE (t.sent_at IS NULL OR t.sent_at < {day} - INTERVAL 7 DAYS) AND t.bought_at >= {day} - INTERVAL 365 DAYS{rested}
+  ORDER BY priority_rank, email LIMIT (SELECT CAST(ceil(count(*) / 50) AS BIGINT) FROM labeled_once))"""
+
+
+CAMPAIGN_CALENDAR_SQL = f"""WITH {CTE_LABELED}, labeled_once AS MATERIALIZED (SELECT * FROM labeled),
+last_times AS MATERIALIZED (
+  SELECT CAST(customer_id AS VARCHAR) AS customer_id, max(sent_at) AS sent_at, max(bought_at) AS bought_at FROM (
+    SELECT customer_id, sent_at, NULL AS bought_at FROM message_log WHERE template_name IS NULL OR template_name NOT IN {EXEMPT}
+    UNION ALL SELECT customer_id, NULL, created_at FROM order_lines WHERE line_item_status = 'Valid')
+  WHERE customer_id IS NOT NULL GROUP BY ALL),
+{", ".join(map(_cte_planned, range(14)))}
+{" UNION ALL ".join(f"SELECT day, customer_id, email, comms_label, comms_cohort, priority_rank FROM day_{n}" for n in range(14))}"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("petreach")
@@ -45,19 +47,24 @@ def export_csv(df: DataFrame, path: str, order: list[str] | None = None, columns
     return written
 
 
-def publish_csv(df: DataFrame, path: str, **options) -> int:
-    """``export_csv`` that makes ``path`` appear only once it is complete; after an error nothing is left."""
+@contextmanager
+def complete_or_absent(session: SparkSession, path: str) -> Iterator[str]:
+    """A place to write to that becomes ``path`` once all is written; after an error nothing is left."""
     pending = f"{path}.{uuid.uuid4().hex}.pending"
-    session = df.sparkSession
     source, target = (session._jvm.org.apache.hadoop.fs.Path(p) for p in (pending, path))
     files = target.getFileSystem(session._jsparkSession.sessionState().newHadoopConf())
     try:
-        written = export_csv(df, pending, **options)
+        yield pending
         if files.exists(target) or not files.rename(source, target):
             raise FileExistsError(f"{path} exists or cannot be written")
     finally:
         files.delete(source, True)
-    return written
+
+
+def publish_csv(df: DataFrame, path: str, **options) -> int:
+    """``export_csv`` that makes ``path`` appear only once it is complete; after an error nothing is left."""
+    with complete_or_absent(df.sparkSession, path) as pending:
+        return export_csv(df, pending, **options)
 
 
 def append_history(df: DataFrame, path: str, partition_col: str = "as_of") -> None:

@@ -1,4 +1,4 @@
-"""Limited stock, refill dates and exact medians, on made-up rows and against plain Python."""
+"""Limited stock, refill dates, planned days and exact medians, on made-up rows and against plain Python."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from petreach.config import DEFAULT_RULES
+from petreach.config import DEFAULT_RULES, STANDARD_REQUEST
 from petreach.operators import allocation
+from petreach.operators.calendar import campaign_calendar
 from petreach.operators.keys import lower_medians
 from petreach.operators.refills import refill_calendar
 from petreach.schemas import INPUT_SCHEMAS
@@ -74,3 +75,17 @@ def test_refills_follow_the_pace_of_the_buyer_or_of_all(spark):
     found = refill_calendar(spark.createDataFrame(lines, INPUT_SCHEMAS["order_lines"]), ids).collect()
     pace = 4.5 * DAY
     assert sorted(map(tuple, found)) == [("a", "food", T0 + 9 * DAY, 3, T0 + 9 * DAY + 3 * pace), ("b", "food", T0, 4, T0 + 4 * pace)]
+
+
+def test_planned_customers_rest_for_seven_days(spark):
+    labeled = spark.createDataFrame([(str(i), f"{i}@x", 1 + i // 3) for i in range(5)], POOL)
+    bought = [(i, i, i, T0 - (DAY if i == 4 else -DAY), "Valid", "food", 1) for i in range(5)]
+    sent = [(1, 1, "promo", T0 + DAY, None, None), (2, 2, "order_confirmation", T0 + DAY, None, None)]
+    lines, log = (spark.createDataFrame(rows, INPUT_SCHEMAS[name]) for rows, name in ((bought, "order_lines"), (sent, "message_log")))
+    # Customer 1 was contacted on the second day, and is spared until the tenth.
+    request = STANDARD_REQUEST.with_(as_of=dt.date(2026, 2, 28), purchase_days=365)
+    found = campaign_calendar(labeled, log, lines, request.with_(as_of=T0.date()), 11, 1).collect()
+    assert [(r.day - T0.date()).days for r in sorted(found)] == [0, 1, 2, 3, 8, 9, 10]
+    assert [r.email for r in sorted(found)] == ["0@x", "2@x", "3@x", "4@x", "0@x", "1@x", "2@x"]
+    late = campaign_calendar(labeled, log, lines, request, 2, 9).collect()
+    assert sorted((r.day.day, r.email) for r in late) == [(28, f"{i}@x") for i in range(5)]
