@@ -46,11 +46,13 @@ def state_path(spark: SparkSession, job: str, source: str = "") -> str:
     """The folder of what ``job`` keeps from run to run for one source.
 
     It lies in the folder that ``spark.petreach.state.dir`` names, and is the same
-    in every application.  Without that setting each call gets a fresh folder, so
-    the job starts anew.
+    in every application.  A cluster must have that setting; without it a local
+    session gets a fresh folder on each call, so the job starts anew.
     """
     base = spark.conf.get(STATE_DIR, None)
     if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {STATE_DIR} to a lasting folder that every executor can reach")
         return os.path.join(work_path(spark), job)
     return os.path.join(base, job, hashlib.sha256(source.encode()).hexdigest()[:16])
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from types import SimpleNamespace
+
+import pytest
 
 from petreach.config import STANDARD_REQUEST
 from petreach.plans import reports
 from petreach.plans.audience import AudiencePlan
+from petreach.session import STATE_DIR, state_path
 from petreach.sources import sinks
 from petreach.sources.tables import SourceTables
 
@@ -81,10 +85,20 @@ def test_warehouse_read_retries_with_defaults(spark, small_dir):
     assert n > 0 and len(calls) == 2
 
 
-def test_history_job_reruns_leave_one_copy(spark, small_dir):
+def test_history_job_reruns_leave_one_copy(spark, small_dir, tmp_path):
     from petreach.plans import jobs
 
-    first = jobs.audience_history_append(spark, small_dir).count()
-    again = jobs.audience_history_append(spark, small_dir)
-    assert again.count() == first > 0
-    assert again.groupBy("email").count().filter("count > 1").count() == 0
+    spark.conf.set(STATE_DIR, str(tmp_path))
+    try:
+        first = jobs.audience_history_append(spark, small_dir).count()
+        again = jobs.audience_history_append(spark, small_dir)
+        assert again.count() == first > 0
+        assert again.groupBy("email").count().filter("count > 1").count() == 0
+    finally:
+        spark.conf.unset(STATE_DIR)
+
+
+def test_a_cluster_without_a_state_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://somewhere:7077"))
+    with pytest.raises(RuntimeError, match="petreach.state.dir"):
+        state_path(cluster, "history")

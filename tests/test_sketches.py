@@ -55,9 +55,9 @@ def test_delivery_latency_counts(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     got = {r.template_name: r for r in jobs.approx_delivery_latency(spark, folder).collect()}
     _, exact = duck_rows(folder, "SELECT template_name, count(DISTINCT message_id), "
-                                 "quantile_cont(epoch_us(delivered_at) - epoch_us(sent_at), 0.5) / 1e6 "
+                                 "quantile_disc((epoch_us(delivered_at) - epoch_us(sent_at)) / 1e6, [0.49, 0.51, 0.94, 0.96]) "
                                  "FROM message_log WHERE delivered_at IS NOT NULL AND delivered_at >= sent_at GROUP BY 1")
     assert set(got) == {t for t, _, _ in exact}
-    for t, n, _ in exact:
+    for t, n, (low, high, low95, high95) in exact:
         assert got[t].delivered == n
-        assert got[t].p50 <= got[t].p95
+        assert low <= got[t].p50 <= high and low95 <= got[t].p95 <= high95
