@@ -29,6 +29,8 @@ from petreach.llm.scratch import stored, stored_apart
 
 #: Text of the documents that share a word list; a longer document has its own.
 BLOCK_BYTES = 32 << 20
+#: How hard words and places are compressed; beyond this, little is won for much time.
+LEVEL = 9
 #: A block's word list is dealt to so many slices.
 SLICES = 256
 #: Words whose ids a task remembers before starting anew.
@@ -156,7 +158,7 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
             rows = [(task + n, None, None, None, ids, [len(f) for f in found], _planes(rank[own]))]
             for i in np.flatnonzero(np.diff(ends)):
                 chosen = by_slice[ends[i] : ends[i + 1]]
-                rows.append((task + n, int(i), zstandard.compress("\n".join(words[chosen]).encode()), _planes(rank[chosen]), None, None, None))
+                rows.append((task + n, int(i), zstandard.compress("\n".join(words[chosen]).encode(), LEVEL), _planes(rank[chosen]), None, None, None))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
         for batch in batches:
@@ -188,7 +190,7 @@ def _quoted(text: str) -> str:
 
 def _planes(numbers: np.ndarray) -> bytes:
     """The lowest bytes of all numbers, then the next ones, compressed; shuffles alone would hardly shrink them."""
-    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes())
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(), LEVEL)
 
 
 def _numbers(planes: bytes) -> np.ndarray:
