@@ -102,3 +102,20 @@ def test_a_cluster_without_a_state_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://somewhere:7077"))
     with pytest.raises(RuntimeError, match="petreach.state.dir"):
         state_path(cluster, "history")
+
+
+#: Jobs that keep something from run to run.
+LASTING = [
+    "audience_history_append",
+]
+
+
+@pytest.mark.parametrize("name", LASTING)
+def test_lasting_jobs_need_only_the_shared_folder_on_a_cluster(spark, small_dir, monkeypatch, caplog, name):
+    from petreach.plans import jobs
+    from petreach.streaming import jobs as stream_jobs
+
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://somewhere:7077")
+    run = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    assert run(spark, small_dir).count() > 0
+    assert STATE_DIR in caplog.text
