@@ -107,6 +107,7 @@ def test_a_cluster_without_a_state_folder_is_refused():
 #: Jobs that keep something from run to run.
 LASTING = [
     "audience_history_append",
+    "contact_state_merge",
 ]
 
 
