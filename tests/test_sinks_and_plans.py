@@ -108,6 +108,7 @@ def test_a_cluster_without_a_state_folder_is_refused():
 LASTING = [
     "audience_history_append",
     "contact_state_merge",
+    "failed_templates_stream",
 ]
 
 
