@@ -109,6 +109,7 @@ LASTING = [
     "audience_history_append",
     "contact_state_merge",
     "failed_templates_stream",
+    "hourly_send_volume_closed",
 ]
 
 
