@@ -110,6 +110,7 @@ LASTING = [
     "contact_state_merge",
     "failed_templates_stream",
     "hourly_send_volume_closed",
+    "hourly_send_volume_stream",
 ]
 
 
