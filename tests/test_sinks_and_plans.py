@@ -112,6 +112,7 @@ LASTING = [
     "hourly_send_volume_closed",
     "hourly_send_volume_stream",
     "last_contact_stream",
+    "last_purchase_stream",
 ]
 
 
