@@ -113,6 +113,7 @@ LASTING = [
     "hourly_send_volume_stream",
     "last_contact_stream",
     "last_purchase_stream",
+    "message_log_dedup_stream",
 ]
 
 
