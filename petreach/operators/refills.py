@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petreach.operators.keys import lower_medians
 from petreach.operators.selection import valid_lines
 from petreach.operators.timelines import with_latest_mark
+from petreach.session import stored_frame
 
 _ITEM = ["email", "sku"]
 
@@ -30,11 +31,14 @@ def refill_calendar(order_lines: DataFrame, identity_map: DataFrame) -> DataFram
     email's next purchase of the SKU.  The median of the email's own paces
     counts; an email that bought once gets the median over all emails.  SKUs
     that nobody bought twice have no pace and no rows.
+
+    Purchases and paces are stored, since each median reads its rows more than once.
     """
-    bought = purchases(order_lines, identity_map)
+    bought = stored_frame(purchases(order_lines, identity_map))
     marked = bought.select(*_ITEM, "at", F.col("order_id").alias("turn"), F.struct("at", "units").alias("mark"))
     seconds = "CAST(CAST(at - latest.at AS INTERVAL SECOND) AS DECIMAL(18, 6))"
     paces = with_latest_mark(marked, _ITEM).filter("latest IS NOT NULL").select(*_ITEM, F.expr(f"CAST(floor({seconds} / latest.units) AS BIGINT)").alias("pace"))
+    paces = stored_frame(paces)
     last = bought.groupBy(*_ITEM).agg(F.max(F.struct("at", "order_id", "units")).alias("last"))
     found = last.join(lower_medians(paces, _ITEM, "pace"), _ITEM, "left").join(lower_medians(paces.withColumnRenamed("pace", "usual"), ["sku"], "usual"), "sku")
     runs_out = F.expr("last.at + make_dt_interval(0, 0, 0, last.units * coalesce(pace, usual))")

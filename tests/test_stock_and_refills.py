@@ -77,6 +77,15 @@ def test_refills_follow_the_pace_of_the_buyer_or_of_all(spark):
     assert sorted(map(tuple, found)) == [("a", "food", T0 + 9 * DAY, 3, T0 + 9 * DAY + 3 * pace), ("b", "food", T0, 4, T0 + 4 * pace)]
 
 
+def test_refills_read_the_order_lines_once(spark, tmp_path):
+    lines = [(i, i, 1, T0 + i * DAY, "Valid", "food", 1) for i in range(3)]
+    spark.createDataFrame(lines, INPUT_SCHEMAS["order_lines"]).write.parquet(str(tmp_path / "lines"))
+    ids = spark.createDataFrame([("1", "a")], "customer_id string, email string")
+    found = refill_calendar(spark.read.parquet(str(tmp_path / "lines")), ids)
+    assert not [file for file in found.inputFiles() if str(tmp_path) in file]
+    assert found.count() == 1
+
+
 def test_planned_customers_rest_for_seven_days(spark):
     labeled = spark.createDataFrame([(str(i), f"{i}@x", 1 + i // 3) for i in range(5)], POOL)
     bought = [(i, i, i, T0 - (DAY if i == 4 else -DAY), "Valid", "food", 1) for i in range(5)]
