@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 
+from petreach.operators import clusters
 from petreach.operators.clusters import identity_clusters
 from petreach.schemas import INPUT_SCHEMAS
 from petreach.functions.text import WHITESPACE
@@ -80,3 +81,13 @@ def test_long_chain_converges(spark):
     ident = spark.createDataFrame(rows, INPUT_SCHEMAS["identities"])
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(ident).collect()}
     assert got == {i: (1, 40) for i in range(1, 41)}
+
+
+def test_only_shared_keys_take_part_in_the_search(spark, monkeypatch):
+    # Made-up identities: 1, 2 and 3 share an address, the other 50 share nothing.
+    rows = [(i, "one@x" if i < 4 else f"{i}@x", None, None, None) for i in range(1, 54)]
+    searched, search = [], clusters.components
+    monkeypatch.setattr(clusters, "components", lambda edges: searched.append({tuple(r) for r in edges.collect()}) or search(edges))
+    found = identity_clusters(spark.createDataFrame(rows, INPUT_SCHEMAS["identities"])).collect()
+    assert searched == [{(1, 1), (2, 1), (3, 1)}]
+    assert {tuple(r) for r in found} == {(i, 1, 3) if i < 4 else (i, i, 1) for i in range(1, 54)}
