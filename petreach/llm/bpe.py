@@ -131,8 +131,9 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     A block has one row with doc_ids, sizes (words of each document) and places,
     and a row for each slice: the slice's number, its words, and their numbers in
-    the block.  Equal words are in equal slices.  Frequent words have small numbers,
-    and the bytes of all numbers lie side by side, so that they compress well.
+    the block, as steps from one word to the next.  Equal words are in equal slices.
+    Frequent words have small numbers, and the bytes of all numbers lie side by side,
+    so that they compress well.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     names = ["block", "slice", "words", "numbers", "doc_ids", "sizes", "places"]
@@ -153,12 +154,12 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
             rank[order] = np.arange(len(order))
             words = np.array(list(numbers), object)
             at = np.fromiter((zlib.crc32(w.encode()) % SLICES for w in numbers), np.int32, len(numbers))
-            by_slice = np.argsort(at, kind="stable")
+            by_slice = np.lexsort((rank, at))
             ends = np.searchsorted(at[by_slice], np.arange(SLICES + 1))
             rows = [(task + n, None, None, None, ids, [len(f) for f in found], _planes(rank[own]))]
             for i in np.flatnonzero(np.diff(ends)):
                 chosen = by_slice[ends[i] : ends[i + 1]]
-                rows.append((task + n, int(i), zstandard.compress("\n".join(words[chosen]).encode(), LEVEL), _planes(rank[chosen]), None, None, None))
+                rows.append((task + n, int(i), zstandard.compress("\n".join(words[chosen]).encode(), LEVEL), _planes(np.diff(rank[chosen], prepend=np.int32(0))), None, None, None))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
         for batch in batches:
@@ -253,7 +254,8 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str, digests: bool =
         for batch in batches:
             for i in range(batch.num_rows):
                 slices = batch.column("table")[i].as_py() or []
-                numbers, lengths, ids = (np.concatenate([np.zeros(0, np.int32), *(_numbers(s[c]) for s in slices)]) for c in ("numbers", "lengths", "ids"))
+                lengths, ids = (np.concatenate([np.zeros(0, np.int32), *(_numbers(s[c]) for s in slices)]) for c in ("lengths", "ids"))
+                numbers = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_numbers(s["numbers"])) for s in slices)])
                 starts, sizes = np.zeros((2, len(numbers)), np.int64)
                 starts[numbers], sizes[numbers] = np.cumsum(lengths) - lengths, lengths
                 places = _numbers(batch.column("places")[i].as_py())

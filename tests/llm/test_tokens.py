@@ -8,9 +8,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import zstandard
 from tokenizers import Tokenizer
 
-from petreach.llm.bpe import encoded_documents, vocabulary_file
+from petreach.llm.bpe import _blocks, definition, encoded_documents, vocabulary_file
 from petreach.llm.packing import packed, plan
 
 SCHEMA = "doc_id long, text string, ids int, length string, word string"
@@ -68,3 +69,12 @@ def test_plan_uses_every_piece_and_few_sequences():
         assert not any(left.values())
     # The longest that fits leaves a gap; two others fill it.
     assert plan({6: 1, 3: 1, 2: 2}, 10) == [([6, 2, 2], 1), ([3], 1)]
+
+
+def test_word_lists_number_their_words_in_little_space(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"{rng.randrange(60_000):x}" for _ in range(2_000)) for _ in range(100)]
+    slices = _blocks(_rows(spark, texts).coalesce(1), definition(vocabulary_file())).filter("slice IS NOT NULL").collect()
+    words = sum(len(zstandard.decompress(r.words).split(b"\n")) for r in slices)
+    assert words > 50_000
+    assert sum(len(r.numbers) for r in slices) < 1.6 * words
