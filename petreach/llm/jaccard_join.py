@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from petreach.llm.components import components
 from petreach.llm.scratch import discard, stored
 from petreach.llm.shingles import mixed, shingle_sets
+from petreach.llm.sieve import may_be_among
 
 #: Shingles in at least so many sets are indexed in pairs.
 FREQUENT = 16
@@ -315,11 +316,11 @@ def _components(documents: DataFrame) -> DataFrame:
         .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("n_first").alias("n_first"))
     )
     index = _index(documents, sets)
-    wanted = sets.join(index.select("set_id").distinct(), "set_id").select("text_key")
-    contents = documents.select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key", "left_semi")
+    wanted = stored(sets.join(index.select("set_id").distinct(), "set_id").select("text_key"))
+    contents = documents.select("text", F.xxhash64("text").alias("text_key")).filter(may_be_among(wanted)("text_key")).join(wanted, "text_key", "left_semi")
     contents = stored(contents.mapInArrow(_hashed, "set_id long, shingles binary, " + ", ".join(f"{m} long" for m in MARKS)).dropDuplicates(["set_id"]))
     labels = _set_components(index, sets, contents)
-    discard(index, contents, sets)
+    discard(index, contents, sets, wanted)
     placed = described.drop("n_first").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
     return stored(placed.withColumn("component", F.coalesce("component", "set_id")), instead_of=(described, labels))
 
@@ -356,9 +357,12 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     judged = stored(rows.join(several, "component").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.when(stays, F.col("copies")).otherwise(0).alias("_copies")))
     # Rows of which nothing has to go are not in ``judged``; neither are those that stay as they are.
     judged = judged.filter("_copies <> 1")
-    own = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_key"))
-    kept = documents.join(judged, own, "left_anti")
-    repeated = documents.join(judged.filter("_copies > 1"), own, "left_semi")
+    key = F.xxhash64(F.col("text").cast("string"))
+    own = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (key == F.col("_key"))
+    # Most texts equal none of these, so they need not be shuffled.
+    judged_too = may_be_among(judged.select("_key"))(key)
+    kept = documents.filter(~judged_too).unionByName(documents.filter(judged_too).join(judged, own, "left_anti"))
+    repeated = documents.filter(judged_too).join(judged.filter("_copies > 1"), own, "left_semi")
     number = F.row_number().over(Window.partitionBy(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))).orderBy(F.lit(0)))
     return kept.unionByName(repeated.withColumn("_number", number).filter("_number = 1").select(*columns))
 

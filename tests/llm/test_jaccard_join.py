@@ -6,6 +6,7 @@ import random
 import re
 
 from petreach.llm.jaccard_join import near_duplicate_groups, one_of_each_group
+from petreach.llm.sieve import may_be_among
 
 
 def _shingles(text):
@@ -80,3 +81,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_of_each_group(frame)
     assert kept.columns == frame.columns
     assert sorted((r.doc_id or -1, r.text or "") for r in kept.collect()) in [[(-1, "g h i"), (1, text), (2, "x"), (4, ""), (4, "")] for text in ("a b c d e f", "A b c d e f")]
+
+
+def test_sieve_lets_all_keys_pass_and_few_others(spark):
+    keys = spark.range(20_000).selectExpr("xxhash64(id) AS key")
+    test = may_be_among(keys)
+    assert keys.filter(~test("key")).count() == 0
+    assert spark.range(20_000, 60_000).selectExpr("xxhash64(id) AS key").filter(test("key")).count() < 4_000
+    assert keys.filter(may_be_among(keys.limit(0))("key")).count() == 0
