@@ -52,11 +52,12 @@ def _parts(level: Column) -> Column:
     return F.call_function("shiftleft", F.lit(SUBSETS).cast("long"), level)
 
 
-def fingerprints(texts: DataFrame, known: DataFrame) -> DataFrame:
+def fingerprints(texts: DataFrame, known: DataFrame, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
     """(text_key, fingerprint) for each distinct text of ``texts`` (text_key, text), with the lexicon ``known``.
 
     ``text_key`` stands for the text: equal texts have equal keys.  An empty text
-    has an empty fingerprint.
+    has an empty fingerprint.  The stored tables ``instead_of`` are deleted once
+    ``texts`` has been read.
     """
     found = texts.select("text_key", terms(F.col("text")).alias("_terms"))
     # Subsets are 1 / (SUBSETS * 2 ** level) of the lexicon each.
@@ -65,7 +66,8 @@ def fingerprints(texts: DataFrame, known: DataFrame) -> DataFrame:
     picked = stored(
         found.withColumn("_level", level)
         .select("text_key", "_level", chosen.alias("chosen"), F.hex(F.xxhash64(F.sort_array("_terms"))).alias("whole"), (F.size("_terms") > 0).alias("filled"))
-        .dropDuplicates(["text_key"])
+        .dropDuplicates(["text_key"]),
+        instead_of=instead_of,
     )
     # Rows of single terms are many, so they carry short keys only; a term's rank goes into the top byte of its hash.
     short = F.xxhash64("text_key")
@@ -105,19 +107,27 @@ def text_key(text: Column) -> Column:
     return F.substr(F.sha2(text.cast("binary"), 256), F.lit(1), F.lit(32))
 
 
-def compared_edits(documents: DataFrame) -> DataFrame:
+def stored_lexicon(documents: DataFrame) -> DataFrame:
+    """The lexicon of ``documents`` (text), stored; null texts count as empty."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return stored(lexicon(documents.select(text_key(text).alias("text_key"), text.alias("text"))))
+
+
+def compared_edits(documents: DataFrame, known: DataFrame | None = None, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
     """Fingerprints of texts and their edited forms, and how alike they and the next documents' are.
 
     ``documents`` has doc_id, text, edited and next_id; null texts count as
-    empty.  The lexicon comes from ``text`` alone.
+    empty.  The lexicon ``known`` comes from ``text`` alone; who makes it before
+    storing edited texts needs less disk at once.  The stored tables
+    ``instead_of``, which only ``documents`` reads, are deleted on the way.
     """
     rows = documents.select("doc_id", "next_id", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "edited")))
-    known = stored(lexicon(rows.select(text_key(F.col("text")).alias("text_key"), "text")))
+    known = stored_lexicon(rows) if known is None else known
     keys = stored(
         rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), text_key(F.col("text")).alias("text_key"))
     )
     both = rows.select(F.explode(F.array("text", "edited")).alias("text")).select(text_key(F.col("text")).alias("text_key"), "text")
-    made = stored(fingerprints(both, known))
+    made = stored(fingerprints(both, known, instead_of))
     edited = made.select(F.col("text_key").alias("edited_key"), F.col("fingerprint").alias("edited_fingerprint"))
     own = stored(keys.withColumn("edited_key", F.substr("edited_sha256", F.lit(1), F.lit(32))).join(made, "text_key").join(edited, "edited_key"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next")).dropDuplicates(["next_id"])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+from petreach.llm import imatch
 from petreach.llm.imatch import compared_edits
 from petreach.llm.language import with_language
 from petreach.llm.outliers import judged
+from petreach.llm.scratch import path_exists, stored
 from petreach.llm.toxicity import fit, with_toxicity, without_toxic
 
 
@@ -85,3 +87,13 @@ def test_toxicity_tolerates_inserted_letters(spark):
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a", 5), (None, None, 6)], "doc_id long, text string, score int")
     assert without_toxic(docs, spark.createDataFrame([], "doc_id long, toxic int")).count() == 2
+
+
+def test_edited_texts_take_disk_only_while_they_are_read(spark):
+    texts = _texts(6)
+    rows = spark.createDataFrame([(i, t, (i + 1) % 6, t[: len(t) // 2]) for i, t in enumerate(texts)], "doc_id long, text string, next_id long, edited string")
+    expected = sorted(compared_edits(rows).collect())
+    known = imatch.stored_lexicon(rows.select("text"))
+    table = stored(rows)
+    assert sorted(compared_edits(table, known, instead_of=(table,)).collect()) == expected
+    assert not path_exists(spark, table._stored_at)
