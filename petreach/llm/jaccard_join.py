@@ -23,7 +23,7 @@ then still apart is compared, large groups in blocks over many tasks.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from petreach.llm.components import components
 from petreach.llm.scratch import discard, stored
 from petreach.llm.shingles import mixed, shingle_sets
-from petreach.llm.sieve import may_be_among
+from petreach.llm.sieve import may_be_among, sieve
 
 #: Shingles in at least so many sets are indexed in pairs.
 FREQUENT = 16
@@ -173,19 +173,24 @@ def _marks(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set_id, shingles) of the texts, each text once in a task."""
-    known: set[int] = set()
-    for batch in batches:
-        texts = []
-        for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text"), strict=True):
-            if key not in known:
-                known.add(key)
-                texts.append(text.as_py())
-        sets = [s for s in shingle_sets(texts) if len(s)]
-        marks = np.array([_marks(s) for s in sets], np.int64).reshape(-1, len(MARKS))
-        columns = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), *map(pa.array, marks.T)]
-        yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles", *MARKS])
+def _hashed(wanted: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(set_id, shingles, marks) of the texts whose keys pass ``wanted``, each text once in a task."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted(batch.column("text_key").to_numpy())))
+            texts = []
+            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text"), strict=True):
+                if key not in known:
+                    known.add(key)
+                    texts.append(text.as_py())
+            sets = [s for s in shingle_sets(texts) if len(s)]
+            marks = np.array([_marks(s) for s in sets], np.int64).reshape(-1, len(MARKS))
+            columns = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), *map(pa.array, marks.T)]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles", *MARKS])
+
+    return hashed
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,9 +321,11 @@ def _components(documents: DataFrame) -> DataFrame:
         .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("n_first").alias("n_first"))
     )
     index = _index(documents, sets)
-    wanted = stored(sets.join(index.select("set_id").distinct(), "set_id").select("text_key"))
-    contents = documents.select("text", F.xxhash64("text").alias("text_key")).filter(may_be_among(wanted)("text_key")).join(wanted, "text_key", "left_semi")
-    contents = stored(contents.mapInArrow(_hashed, "set_id long, shingles binary, " + ", ".join(f"{m} long" for m in MARKS)).dropDuplicates(["set_id"]))
+    wanted = stored(sets.join(index.select("set_id").distinct(), "set_id").select("set_id", "text_key"))
+    # Texts are sifted where they are hashed: a task then needs one Python worker, not two.
+    hashed = _hashed(sieve(wanted.select("text_key")))
+    contents = documents.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(hashed, "set_id long, shingles binary, " + ", ".join(f"{m} long" for m in MARKS))
+    contents = stored(contents.dropDuplicates(["set_id"]).join(wanted.select("set_id"), "set_id", "left_semi"))
     labels = _set_components(index, sets, contents)
     discard(index, contents, sets, wanted)
     placed = described.drop("n_first").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")

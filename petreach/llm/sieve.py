@@ -18,8 +18,8 @@ MOST_BITS = 1 << 30
 _PIECE = 1 << 15
 
 
-def may_be_among(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test of hashes against the only column of ``keys``, hashes too.
+def sieve(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of hashes, for use in tasks, against the only column of ``keys``, hashes too.
 
     It is true for every hash that is among them, and for few others.
     """
@@ -31,8 +31,18 @@ def may_be_among(keys: DataFrame) -> Callable[[Column], Column]:
         bitmap[piece - 1] = np.frombuffer(held, np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
-    def test(hashes: pd.Series) -> pd.Series:
-        place = hashes.to_numpy(np.int64) & (bits - 1)
-        return pd.Series((shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1)
+    def test(hashes: np.ndarray) -> np.ndarray:
+        place = hashes & (bits - 1)
+        return (shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+    return test
+
+
+def may_be_among(keys: DataFrame) -> Callable[[Column], Column]:
+    """The test of ``sieve`` for a column of hashes."""
+    test = sieve(keys)
+
+    def tested(hashes: pd.Series) -> pd.Series:
+        return pd.Series(test(hashes.to_numpy(np.int64)))
 
-    return F.pandas_udf(test, "boolean")
+    return F.pandas_udf(tested, "boolean")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from petreach.llm import components as graph
+from petreach.llm import jaccard_join
 from petreach.llm.jaccard_join import near_duplicate_groups, one_of_each_group
 from petreach.llm.sieve import may_be_among
 
@@ -89,3 +91,30 @@ def test_sieve_lets_all_keys_pass_and_few_others(spark):
     assert keys.filter(~test("key")).count() == 0
     assert spark.range(20_000, 60_000).selectExpr("xxhash64(id) AS key").filter(test("key")).count() < 4_000
     assert keys.filter(may_be_among(keys.limit(0))("key")).count() == 0
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    plans = []
+
+    def noted(df, *args, store=jaccard_join.stored, **more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, *args, **more)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    assert _found(spark, [(1, "a b c d e f"), (2, "A b c d e f"), (3, "x")]) == [(1, 2, 1), (2, 2, 1), (3, 1, 3)]
+    assert max(len(re.findall(r"\b(?:MapInArrow|ArrowEvalPython) ", plan.split("== Initial Plan ==")[0])) for plan in plans) == 1
+
+
+def test_stars_need_no_rounds(spark, monkeypatch):
+    tables = []
+
+    def noted(df, *args, store=graph.stored, **more):
+        tables.append(df)
+        return store(df, *args, **more)
+
+    monkeypatch.setattr(graph, "stored", noted)
+    stars = spark.createDataFrame([(1, 5), (7, 1), (2, 3), (3, 2), (4, 4)], "a long, b long")
+    assert sorted(map(tuple, graph.components(stars).collect())) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
+    assert len(tables) == 2
+    path = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 32), (31, 32)], "a long, b long")
+    assert sorted(map(tuple, graph.components(path).collect())) == [(i, 0) for i in range(21)] + [(30, 30), (31, 30), (32, 30)]
