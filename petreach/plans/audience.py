daily_run_results: make the stages that requests share only once

Symptom: a run of one preview and three exports read every table for each of them and labelled all customers four times.
Evidence: over tables ten times sf0.1 the job read 23.0 million rows in 92 Parquet scans, although only the recent messages that suppress differ between the requests.
Fix: requests with the same date and purchase lookback share the labelled recent purchasers, the recent part of the message log and the lookup of message columns; a preview and an export of the same request share their selection. A request that fails still leaves the others alone.
Effect: at 1 GB of input CPU 1623 -> 772 s, shuffle 2.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.48 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4628 -> 1672 s, shuffle 18.75 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 23.38 -> 9.28 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1532 -> 800 s, shuffle 2.93 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.55 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -15,16 +15,20 @@ the same plan pieces instead of re-implementing them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petreach.config import DEFAULT_RULES, AudienceRequest, Rules
+from petreach.config import DEFAULT_RULES, EVENT_TYPES, AudienceRequest, Rules
 from petreach.functions.text import normalize_email
-from petreach.operators import cap, clusters, customers, enrich, labels, segments, selection, signals
+from petreach.functions.times import ntz
+from petreach.operators import cap, checks, clusters, customers, enrich, labels, segments, selection, signals
 from petreach.schemas import AUDIENCE_COLUMNS
-from petreach.session import checkpoint_frame
+from petreach.session import checkpoint_frame, stored_frame
 
 
 class AudiencePlan:
@@ -55,6 +59,18 @@ class AudiencePlan:
     def labeled(self) -> DataFrame:
         return labels.labeled_base(self.eligible, self.collapsed, self.signals, self.rules)
 
+    @contextmanager
+    def cached_collapses(self) -> Iterator[DataFrame]:
+        """Emails that are not unique after some collapse; the collapses are cached meanwhile, for all that reads them."""
+        collapses = {"eligible_customers": self.eligible, "collapse_segments": self.collapsed, "customer_signals": self.signals}
+        for df in collapses.values():
+            df.persist()
+        try:
+            yield checks.check_unique({**collapses, "labeled_base": self.labeled}, "email", "relation", "email")
+        finally:
+            for df in collapses.values():
+                df.unpersist()
+
     @cached_property
     def suppressed(self) -> DataFrame:
         return selection.suppress_contacted(self.labeled, self.tables["message_log"], self.request, self.rules)
@@ -127,3 +143,62 @@ class AudiencePlan:
         return enrich.enrich_payload(self.labeled, self.tables, self.request, self.rules, restrict=False).select(
             *AUDIENCE_COLUMNS
         )
+
+
+class SharedPlans:
+    """Plans of several requests with the same date and purchase lookback, which share what they have in common.
+
+    The labelled recent purchasers and the recent messages are stored once, and
+    the selections of all requests get their message columns together.
+    """
+
+    def __init__(self, tables, requests: Sequence[AudienceRequest], rules: Rules = DEFAULT_RULES):
+        self.tables = tables
+        self.requests = list(dict.fromkeys(requests))
+        self.rules = rules
+
+    @cached_property
+    def labeled_buyers(self) -> tuple[DataFrame, DataFrame]:
+        """The labelled recent purchasers, and the emails that are not unique after some collapse."""
+        plan = AudiencePlan(self.tables, self.requests[0], self.rules)
+        with plan.cached_collapses() as repeated, ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(checkpoint_frame, repeated)
+            buyers = stored_frame(selection.keep_recent_purchasers(plan.labeled, self.tables["order_lines"], plan.request))
+            return buyers, pending.result()
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The part of the message log that some request looks back on."""
+        since = ntz(min(request.message_cutoff for request in self.requests))
+        events = [f"{event}_at" for event in EVENT_TYPES]
+        recent = reduce(lambda a, b: a | b, (F.col(event) >= since for event in events))
+        return stored_frame(self.tables["message_log"].filter(recent).select("customer_id", "template_name", *events))
+
+    @cached_property
+    def selections(self) -> dict[AudienceRequest, DataFrame | Exception]:
+        """Who each request selects, or why it failed."""
+        found = {}
+        for request in self.requests:
+            try:
+                plan = AudiencePlan(self.tables, request, self.rules)
+                plan.pool = selection.suppress_contacted(self.labeled_buyers[0], self.messages, request, self.rules)
+                found[request] = plan.capped
+            except Exception as error:
+                found[request] = error
+        return found
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """All selected customers with their message columns."""
+        selected = reduce(DataFrame.unionByName, (x for x in self.selections.values() if isinstance(x, DataFrame))).distinct()
+        return checkpoint_frame(enrich.enrich_payload(checkpoint_frame(selected), self.tables, self.requests[0], self.rules))
+
+    def plan(self, request: AudienceRequest) -> AudiencePlan:
+        """The plan of one of the requests, its audience being ready; raises the error that its selection met."""
+        selected = self.selections[request]
+        if isinstance(selected, Exception):
+            raise selected
+        plan = AudiencePlan(self.tables, request, self.rules)
+        plan.capped = selected
+        plan.audience = self.enriched.join(selected.select("email"), "email", "left_semi")
+        return plan

@@ -23,7 +23,7 @@ from petreach.functions.ids import id_text_of
 from petreach.functions.text import normalize_email
 from petreach.operators import activity, affinity, allocation, approx, calendar, cap, checks, customers, enrich, labels, refills, segments, selection, signals, timelines
 from petreach.plans import reports
-from petreach.plans.audience import AudiencePlan
+from petreach.plans.audience import AudiencePlan, SharedPlans
 from petreach.schemas import AUDIENCE_COLUMNS, LABELED_COLUMNS
 from petreach.session import checkpoint_frame, state_path, work_path
 from petreach.sources import sinks
@@ -50,34 +50,29 @@ def _run_id() -> str:
 
 
 def _export(plan: AudiencePlan, name: str) -> DataFrame:
-    """Write the audience as CSV and return it in the same order."""
-    return _exported(plan, name)[0]
-
-
-def _exported(plan: AudiencePlan, name: str) -> tuple[DataFrame, int]:
-    """Write the audience as CSV with a header, in label-rank then email order; return it and the written row count.
+    """Write the audience as CSV with a header, in label-rank then email order, and return it in the same order.
 
     The enriched audience (at most the daily target) is checkpointed once, so
     the CSV and the returned frame read the same materialised rows.
     """
     # The collapses feed both the uniqueness check and the cap: cached once, and the check runs
     # as a concurrent job while the audience is built; nothing is written unless it passes.
-    collapses = {"eligible_customers": plan.eligible, "collapse_segments": plan.collapsed,
-                 "customer_signals": plan.signals}
-    for df in collapses.values():
-        df.persist()
-    try:
-        violations = checks.check_unique({**collapses, "labeled_base": plan.labeled}, "email", "relation", "email")
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            pending = pool.submit(checks.strict, violations, "emails must be unique after each collapse")
-            audience = checkpoint_frame(plan.audience)
-            pending.result()
-    finally:
-        for df in collapses.values():
-            df.unpersist()
-    path = work_path(audience.sparkSession, "exports", f"{name}_{plan.request.as_of:%Y%m%d}_{_run_id()}")
-    written = sinks.publish_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS))
-    return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS), written
+    with plan.cached_collapses() as repeated, ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(_require_unique, repeated)
+        audience = checkpoint_frame(plan.audience)
+        pending.result()
+    _write_csv(audience, plan.request, name)
+    return audience.orderBy("priority_rank", "email").select(*AUDIENCE_COLUMNS)
+
+
+def _require_unique(repeated: DataFrame) -> None:
+    checks.strict(repeated, "emails must be unique after each collapse")
+
+
+def _write_csv(audience: DataFrame, request: AudienceRequest, name: str) -> int:
+    """Write the audience under a fresh path; the number of rows written."""
+    path = work_path(audience.sparkSession, "exports", f"{name}_{request.as_of:%Y%m%d}_{_run_id()}")
+    return sinks.publish_csv(audience, path, order=["priority_rank", "email"], columns=list(AUDIENCE_COLUMNS))
 
 
 def audience_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -596,15 +591,22 @@ def run_requests(tables: SourceTables, requests: list[tuple[str, AudienceRequest
     """Carry out (kind, request) pairs: kind, event type, status, row count, and the preview as JSON.
 
     A request that fails gets the status ``error`` and leaves no output; the others go on.
+    Requests with the same date and purchase lookback read the tables together.
     """
+    alike = {}
+    for _, request in requests:
+        alike.setdefault((request.as_of, request.purchase_days), []).append(request)
+    shared = {key: SharedPlans(tables, own, RULES) for key, own in alike.items()}
     results = []
     for kind, request in requests:
         try:
-            plan, preview = AudiencePlan(tables, request, RULES), None
+            plans, preview = shared[request.as_of, request.purchase_days], None
+            plan = plans.plan(request)
             if kind == "preview":
                 preview, rows = reports.preview_array(plan.preview())
             else:
-                _, rows = _exported(plan, f"audience_{request.event_type}")
+                _require_unique(plans.labeled_buyers[1])
+                rows = _write_csv(plan.audience, request, f"audience_{request.event_type}")
             results.append((kind, request.event_type, "done", rows, preview))
         except Exception:
             log.exception("the %s for event type %s failed", kind, request.event_type)

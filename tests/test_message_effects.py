@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
 from petreach.config import STANDARD_REQUEST
-from petreach.operators import cap
+from petreach.operators import cap, enrich, segments, selection
 from petreach.operators.affinity import sku_partners
 from petreach.operators.timelines import message_purchase_attribution, suppression_breach_audit
 from petreach.plans import jobs
+from petreach.plans.audience import AudiencePlan
 from petreach.schemas import INPUT_SCHEMAS
 from petreach.sources.tables import SourceTables
 
@@ -76,3 +78,26 @@ def test_a_failed_request_does_not_stop_the_others(spark, small_dir, data_root):
     assert found[0].preview.startswith('[{"email":') and found[1].preview is None
     odd = SourceTables(spark, os.path.join(data_root, "odd"))
     assert jobs.run_requests(odd, [("export", STANDARD_REQUEST)]) == [("export", "sent", "error", None, None)]
+
+
+def test_requests_of_one_run_share_their_stages(spark, small_dir, monkeypatch):
+    calls = Counter()
+
+    def counted(module, name):
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, **kwargs: calls.update([name]) or original(*args, **kwargs))
+
+    def capped(pool, target, original=cap.daily_cap):
+        return original(pool, target) if target != 7 else 1 / 0
+
+    tables = SourceTables(spark, small_dir)
+    short, delivered = STANDARD_REQUEST.with_(purchase_days=60), STANDARD_REQUEST.with_(event_type="delivered", days=30, daily_target=20)
+    alone = {request: AudiencePlan(tables, request).audience.count() for request in (STANDARD_REQUEST, short, delivered)}
+    monkeypatch.setattr(cap, "daily_cap", capped)
+    for module, name in ((segments, "collapse_segments"), (selection, "recent_purchasers"), (enrich, "enrich_payload")):
+        counted(module, name)
+    broken = STANDARD_REQUEST.with_(daily_target=7)
+    found = jobs.run_requests(tables, [("preview", STANDARD_REQUEST), ("export", broken), ("export", STANDARD_REQUEST), ("export", delivered)])
+    assert calls == {"collapse_segments": 1, "recent_purchasers": 1, "enrich_payload": 1}
+    assert [r[2:4] for r in found] == [("done", alone[STANDARD_REQUEST]), ("error", None), ("done", alone[STANDARD_REQUEST]), ("done", alone[delivered])]
+    assert [r[2:4] for r in jobs.run_requests(tables, [("export", short), ("export", delivered)])] == [("done", alone[short]), ("done", alone[delivered])]
