affinity_candidates: store which SKUs each order holds instead of finding them twelve times

Symptom: the job shuffled 330 MB for 20 MB of order lines and identities.
Evidence: in the event log twelve stages each wrote the same 681,072 distinct rows of order and SKU, as every count and both sides of the pairs worked them out again, and a union made all pairs twice.
Fix: the distinct rows are stored once and read from there; an order's size is counted beside its rows instead of being joined to them; each pair is turned both ways where it stands.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1042 -> 493 s, shuffle 3.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 3355 -> 1439 s, shuffle 19.76 -> 7.82 GB, spill 0.10 -> 0.00 GB, read 1.40 -> 1.97 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 7972 -> 5566 s, shuffle 31.19 -> 15.30 GB, spill 8.79 -> 13.45 GB, read 0.23 -> 3.01 GB, longest task 263 -> 263 s, peak JVM execution memory of a task 1896 -> 3734 MB.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petreach.session import stored_frame
+
 #: A larger order's SKUs meet in blocks of about so many, dealt over several tasks.
 BLOCK = 1000
 SEGMENT = "Affinity Product"
@@ -15,18 +17,19 @@ def sku_partners(lines: DataFrame) -> DataFrame:
 
     The affinity is the number of orders with both over that of orders with either.
     """
-    held = lines.filter("order_id IS NOT NULL").select("order_id", "sku").distinct()
+    # Stored, as the orders of a SKU, the size of an order and both sides of the pairs all read it.
+    held = stored_frame(lines.filter("order_id IS NOT NULL").select("order_id", "sku").distinct())
     orders = held.groupBy("sku").agg(F.count("*").alias("orders"))
-    sized = held.join(held.groupBy("order_id").agg(F.count("*").alias("skus")).filter("skus > 1"), "order_id")
+    sized = held.withColumn("skus", F.count("*").over(Window.partitionBy("order_id"))).filter("skus > 1")
     blocks = F.ceil(F.col("skus") / BLOCK).cast("int")
     one = sized.select("order_id", F.col("sku").alias("sku"), F.pmod(F.xxhash64("sku"), blocks).cast("int").alias("block"))
     other = sized.select("order_id", F.col("sku").alias("partner"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     pairs = one.join(other, ["order_id", "block"]).filter("sku < partner").groupBy("sku", "partner").agg(F.count("*").alias("both"))
     pairs = pairs.join(orders, "sku").join(orders.select(F.col("sku").alias("partner"), F.col("orders").alias("others")), "partner")
-    pairs = pairs.select("sku", "partner", (F.col("both") / (F.col("orders") + F.col("others") - F.col("both"))).alias("affinity"))
-    both_ways = pairs.unionByName(pairs.select(F.col("partner").alias("sku"), F.col("sku").alias("partner"), "affinity"))
+    affinity = (F.col("both") / (F.col("orders") + F.col("others") - F.col("both"))).alias("affinity")
+    both_ways = F.inline(F.array(F.struct("sku", "partner", affinity), F.struct(F.col("partner").alias("sku"), F.col("sku").alias("partner"), affinity)))
     best = F.min(F.struct((-F.col("affinity")).alias("by"), "partner"))
-    return both_ways.groupBy("sku").agg(best.alias("best")).select("sku", "best.partner", (-F.col("best.by")).alias("affinity"))
+    return pairs.select(both_ways).groupBy("sku").agg(best.alias("best")).select("sku", "best.partner", (-F.col("best.by")).alias("affinity"))
 
 
 def affinity_candidates(order_lines: DataFrame, identity_map: DataFrame) -> DataFrame:
