@@ -56,17 +56,20 @@ def fingerprints(texts: DataFrame, known: DataFrame, instead_of: tuple[DataFrame
     """(text_key, fingerprint) for each distinct text of ``texts`` (text_key, text), with the lexicon ``known``.
 
     ``text_key`` stands for the text: equal texts have equal keys.  An empty text
-    has an empty fingerprint.  The stored tables ``instead_of`` are deleted once
-    ``texts`` has been read.
+    has an empty fingerprint.  Further columns of ``texts`` are marks: a text has
+    those that any of its rows has.  The stored tables ``instead_of`` are deleted
+    once ``texts`` has been read.
     """
-    found = texts.select("text_key", terms(F.col("text")).alias("_terms"))
+    marks = [c for c in texts.columns if c not in ("text_key", "text")]
+    found = texts.select("text_key", terms(F.col("text")).alias("_terms"), *marks)
     # Subsets are 1 / (SUBSETS * 2 ** level) of the lexicon each.
     level = F.greatest(F.floor(F.log2(F.greatest(F.size("_terms"), F.lit(1)) / SUBSETS)), F.lit(0)).cast("int")
     chosen = F.filter("_terms", lambda t: F.pmod(t, _parts(F.col("_level"))) < SUBSETS)
     picked = stored(
         found.withColumn("_level", level)
-        .select("text_key", "_level", chosen.alias("chosen"), F.hex(F.xxhash64(F.sort_array("_terms"))).alias("whole"), (F.size("_terms") > 0).alias("filled"))
-        .dropDuplicates(["text_key"]),
+        .select("text_key", "_level", chosen.alias("chosen"), F.hex(F.xxhash64(F.sort_array("_terms"))).alias("whole"), (F.size("_terms") > 0).alias("filled"), *marks)
+        .groupBy("text_key")
+        .agg(*(F.first(c).alias(c) for c in ("_level", "chosen", "whole", "filled")), *(F.max(c).alias(c) for c in marks)),
         instead_of=instead_of,
     )
     # Rows of single terms are many, so they carry short keys only; a term's rank goes into the top byte of its hash.
@@ -85,7 +88,7 @@ def fingerprints(texts: DataFrame, known: DataFrame, instead_of: tuple[DataFrame
     lower = F.concat(F.col("_level").cast("string"), F.lit(":"), hashes(F.col("kept")))
     higher = F.concat((F.col("_level") + 1).cast("string"), F.lit(":"), hashes(F.filter("kept", lambda t: F.pmod(t, _parts(F.col("_level") + 1)) < SUBSETS)))
     made = F.when(F.col("kept").isNotNull(), F.concat(lower, F.lit(";"), higher)).when(F.col("filled"), F.concat(F.lit("whole:"), F.col("whole"))).otherwise("")
-    return picked.withColumn("_short", short).join(kept, "_short", "left").select("text_key", made.alias("fingerprint"))
+    return picked.withColumn("_short", short).join(kept, "_short", "left").select("text_key", made.alias("fingerprint"), *marks)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -126,13 +129,20 @@ def compared_edits(documents: DataFrame, known: DataFrame | None = None, instead
     keys = stored(
         rows.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), text_key(F.col("text")).alias("text_key"))
     )
-    both = rows.select(F.explode(F.array("text", "edited")).alias("text")).select(text_key(F.col("text")).alias("text_key"), "text")
+    forms = (F.struct(F.col(c).alias("text"), F.lit(c == "text").alias("original"), F.lit(c == "edited").alias("edit")) for c in ("text", "edited"))
+    both = rows.select(F.inline(F.array(*forms))).select(text_key(F.col("text")).alias("text_key"), "text", "original", "edit")
     made = stored(fingerprints(both, known, instead_of))
-    edited = made.select(F.col("text_key").alias("edited_key"), F.col("fingerprint").alias("edited_fingerprint"))
-    own = stored(keys.withColumn("edited_key", F.substr("edited_sha256", F.lit(1), F.lit(32))).join(made, "text_key").join(edited, "edited_key"))
+    own = stored(keys.join(made.filter("original").select("text_key", "fingerprint"), "text_key").drop("text_key"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next")).dropDuplicates(["next_id"])
-    return own.join(following, "next_id", "left").select(
+    # Fingerprints are long, so those of the edited texts come last and move only once.
+    compared = own.join(following, "next_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint",
+        F.substr("edited_sha256", F.lit(1), F.lit(32)).alias("edited_key"),
+        F.coalesce(likeness(F.col("fingerprint"), F.col("_next")), F.lit(0.0)).alias("near_next"),
+    )
+    edited = made.filter("edit").select(F.col("text_key").alias("edited_key"), F.col("fingerprint").alias("edited_fingerprint"))
+    return compared.join(edited, "edited_key").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        F.coalesce(likeness(F.col("fingerprint"), F.col("_next")), F.lit(0.0)).alias("near_next"),
+        "near_next",
     )

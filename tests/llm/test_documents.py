@@ -97,3 +97,18 @@ def test_edited_texts_take_disk_only_while_they_are_read(spark):
     table = stored(rows)
     assert sorted(compared_edits(table, known, instead_of=(table,)).collect()) == expected
     assert not path_exists(spark, table._stored_at)
+
+
+def test_originals_and_edits_are_looked_up_apart(spark):
+    # Made up: one text is the edit of another, one is its own edit, and a row comes twice.
+    rows = [(0, "a b c", 1, "d e f"), (1, "d e f", 0, ""), (2, "g h", None, "g h"), (2, "g h", None, "g h"), (3, None, 2, None)]
+    compared = compared_edits(spark.createDataFrame(rows, "doc_id long, text string, next_id long, edited string"))
+    plan = compared._jdf.queryExecution().optimizedPlan().toString()
+    assert "edit#" in plan and plan.count("Join") == 2
+    found = sorted(compared.collect())
+    assert [r.doc_id for r in found] == [0, 1, 2, 2, 3]
+    assert found[0].edited_fingerprint == found[1].fingerprint != found[0].fingerprint and found[1].edited_fingerprint == ""
+    assert found[2] == found[3] and found[2].near_edited == found[4].near_edited == 1.0 and found[2].near_next == 0.0
+    texts = spark.createDataFrame([("k", "a b", True, False), ("k", "a b", False, True), ("m", "c", False, True)], "text_key string, text string, original boolean, edit boolean")
+    marked = imatch.fingerprints(texts, imatch.stored_lexicon(texts.select("text")))
+    assert sorted((r.text_key, r.original, r.edit) for r in marked.collect()) == [("k", True, True), ("m", False, True)]
