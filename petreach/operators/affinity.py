affinity_candidates: store the product pairs before they are read both ways

Symptom: the task that turned each pair both ways sorted twice the rows, so on larger tables it took more memory than before the pairs were turned there.
Evidence: over 8 million order lines the largest task took 195 MB, and 152 MB while a union made all pairs twice.
Fix: the pairs with their affinity are stored once, and a union reads them from there in either direction.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1042 -> 493 s, shuffle 3.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 3355 -> 1439 s, shuffle 19.76 -> 7.82 GB, spill 0.10 -> 0.00 GB, read 1.40 -> 1.97 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 7972 -> 5566 s, shuffle 31.19 -> 15.30 GB, spill 8.79 -> 13.45 GB, read 0.23 -> 3.01 GB, longest task 263 -> 263 s, peak JVM execution memory of a task 1896 -> 3734 MB.

@@ -26,10 +26,10 @@ def sku_partners(lines: DataFrame) -> DataFrame:
     other = sized.select("order_id", F.col("sku").alias("partner"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     pairs = one.join(other, ["order_id", "block"]).filter("sku < partner").groupBy("sku", "partner").agg(F.count("*").alias("both"))
     pairs = pairs.join(orders, "sku").join(orders.select(F.col("sku").alias("partner"), F.col("orders").alias("others")), "partner")
-    affinity = (F.col("both") / (F.col("orders") + F.col("others") - F.col("both"))).alias("affinity")
-    both_ways = F.inline(F.array(F.struct("sku", "partner", affinity), F.struct(F.col("partner").alias("sku"), F.col("sku").alias("partner"), affinity)))
+    pairs = stored_frame(pairs.select("sku", "partner", (F.col("both") / (F.col("orders") + F.col("others") - F.col("both"))).alias("affinity")))
+    both_ways = pairs.unionByName(pairs.select(F.col("partner").alias("sku"), F.col("sku").alias("partner"), "affinity"))
     best = F.min(F.struct((-F.col("affinity")).alias("by"), "partner"))
-    return pairs.select(both_ways).groupBy("sku").agg(best.alias("best")).select("sku", "best.partner", (-F.col("best.by")).alias("affinity"))
+    return both_ways.groupBy("sku").agg(best.alias("best")).select("sku", "best.partner", (-F.col("best.by")).alias("affinity"))
 
 
 def affinity_candidates(order_lines: DataFrame, identity_map: DataFrame) -> DataFrame:

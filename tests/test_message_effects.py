@@ -69,7 +69,7 @@ def test_partners_come_from_lines_that_are_read_once(spark):
     lines = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "b"), (2, "c"), (None, "a"), (None, "d"), (3, "d"), (3, "d")]
     partners = sku_partners(spark.createDataFrame(lines * 2, "order_id long, sku string"))
     plan = partners._jdf.queryExecution().executedPlan().toString()
-    assert "ExistingRDD" not in plan and "Union" not in plan and plan.count("Exchange") <= 10
+    assert "ExistingRDD" not in plan and "Join" not in plan and plan.count("Exchange") == 1
     assert sorted(map(tuple, partners.collect())) == [("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 0.5)]
     assert sku_partners(spark.createDataFrame([], "order_id long, sku string")).collect() == []
 
